@@ -23,11 +23,22 @@ def max_key(table: DataFrame, key: str) -> DataFrame:
     return table.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_base"))
 
 
+# Buckets for rows without a sequence number, spread by a hash of their order.
+HASH_BUCKETS = 4096
+
+
 def assign_keys(rows: DataFrame, key: str, existing: DataFrame | None, existing_key: str | None = None,
-                order: list[str | Column] | None = None, seq: str = "seq") -> DataFrame:
-    """Add column ``key`` with new, unique keys above every key of ``existing``."""
+                order: list[str | Column] | None = None, seq: str | None = "seq") -> DataFrame:
+    """Add column ``key`` with new, unique keys above every key of ``existing``.
+
+    With ``seq=None`` rows are bucketed by a hash of the ``order`` columns
+    instead of by sequence number; keys stay unique and reproducible.
+    """
     order = order or [seq]
-    bucket = F.floor(F.col(seq) / F.lit(SEQ_BUCKET)).cast("long")
+    if seq is None:
+        bucket = F.pmod(F.xxhash64(*order), F.lit(HASH_BUCKETS)).cast("long")
+    else:
+        bucket = F.floor(F.col(seq) / F.lit(SEQ_BUCKET)).cast("long")
     with_bucket = rows.withColumn("_bucket", bucket)
     counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
