@@ -276,3 +276,103 @@ def create_staff(requests: DataFrame, staff: DataFrame, stores: DataFrame) -> St
                      F.col("employee").cast(staff.schema["employee"].dataType).alias("employee")))
     return StaffCreates(results.select(*CREATE_COLUMNS), users,
                         checked.filter(~ok).select("seq", "reason"))
+
+
+@dataclass
+class StaffChanges:
+    staff: DataFrame      # the whole new staff table (employee record as a struct)
+    rejects: DataFrame    # (seq, reason)
+
+
+def apply_staff_changes(requests: DataFrame, staff: DataFrame, stores: DataFrame,
+                        invoices: DataFrame, ledger: DataFrame) -> StaffChanges:
+    """Creates, edits, toggles and deletes of staff accounts, in seq order.
+
+    Edits overwrite role (required), email and phone (checked), store, SSN
+    and the active flag, never the user name, under the Manager own-store
+    rule. A non-Admin with a store gets their employee record upserted, an
+    Admin loses it, anyone else keeps theirs. Toggles flip the active flag
+    left by the last accepted edit. Requests naming a user deleted earlier in
+    the call are 'unknown user'.
+    """
+    creates = create_staff(requests.filter(F.col("kind") == "staff_create"), staff, stores)
+    deletes = delete_staff(requests.filter(F.col("kind") == "staff_delete"), staff, invoices, ledger)
+    deleted_at = (deletes.results.filter(F.col("status") == ACCEPTED)
+                  .select("target_id", F.col("seq").alias("_deleted_at")))
+    known = staff.select(F.col("user_id").alias("target_id"), F.lit(True).alias("_known"),
+                         F.col("store_id").alias("_old_store"))
+    gone = F.col("_known").isNull() | (F.col("seq") > F.coalesce("_deleted_at", F.lit(2 ** 62)))
+
+    a = "account"
+    edits = (requests.filter(F.col("kind") == "staff_update")
+             .select("seq", "ts", "target_id", "actor_role", F.col("store_id").alias("actor_store_id"),
+                     *[blank_to_null(F.col(f"{a}.{c}")).alias(c) for c in
+                       ("user_role", "user_email", "user_phone", "ssn", "employment_type", "shift",
+                        "position")],
+                     F.col(f"{a}.store_id").alias("store_id"), F.col(f"{a}.is_active").alias("is_active"),
+                     F.col(f"{a}.hire_date").alias("hire_date"),
+                     F.col(f"{a}.can_process_returns").alias("can_process_returns"))
+             .join(known, "target_id", "left").join(deleted_at, "target_id", "left")
+             .join(stores.select("store_id", F.lit(True).alias("_store")), "store_id", "left"))
+    edit_reason = (F.when(gone, F.lit("unknown user"))
+                   .when(F.col("user_role").isNull(), F.lit("no role"))
+                   .when(F.col("store_id").isNotNull() & F.col("_store").isNull(), F.lit("bad store"))
+                   .when(~email_ok(F.col("user_email")) | ~phone_ok(F.col("user_phone")),
+                         F.lit("bad contact"))
+                   .when((F.col("actor_role") == "Manager")
+                         & ~F.col("store_id").eqNullSafe(F.col("actor_store_id")), F.lit("other store")))
+    edits = edits.withColumn("reason", edit_reason)
+    fields = ["user_role", "user_email", "user_phone", "store_id", "ssn", "is_active", "hire_date",
+              "employment_type", "shift", "position", "can_process_returns"]
+    last_edit = (edits.filter(F.col("reason").isNull()).groupBy(F.col("target_id").alias("user_id"))
+                 .agg(F.max(F.struct("seq", "ts", *fields)).alias("_e")))
+
+    toggles = (requests.filter(F.col("kind") == "staff_toggle").select("seq", "target_id", "actor_role")
+               .join(known, "target_id", "left").join(deleted_at, "target_id", "left"))
+    toggles = toggles.withColumn("reason", F.when(
+        ~F.coalesce(F.col("actor_role").isin("Admin", "Manager"), F.lit(False)), F.lit("not allowed"))
+        .when(gone, F.lit("unknown user")))
+    flips = (toggles.filter(F.col("reason").isNull())
+             .join(last_edit.select(F.col("user_id").alias("target_id"), F.col("_e.seq").alias("_edit_seq")),
+                   "target_id", "left")
+             .filter(F.col("_edit_seq").isNull() | (F.col("seq") > F.col("_edit_seq")))
+             .groupBy(F.col("target_id").alias("user_id")).agg(F.count(F.lit(1)).alias("_flips")))
+
+    edited = F.col("_e").isNotNull()
+    role = F.when(edited, F.col("_e.user_role")).otherwise(F.col("user_role"))
+    store = F.when(edited, F.col("_e.store_id")).otherwise(F.col("store_id"))
+    active = F.when(edited, F.col("_e.is_active")).otherwise(F.col("is_active"))
+    flipped = F.when(F.coalesce(F.col("_flips"), F.lit(0)) % 2 == 1, ~active).otherwise(active)
+    emp_type = staff.schema["employee"].dataType
+    upserted = F.struct(
+        F.coalesce(F.col("employee.employee_id"), F.col("_new_employee_id")).alias("employee_id"),
+        F.col("_e.store_id").alias("store_id"),
+        F.coalesce(F.col("_e.hire_date"), F.col("employee.hire_date"), F.col("_e.ts")).alias("hire_date"),
+        F.col("_e.employment_type").alias("employment_type"), F.col("_e.shift").alias("shift"),
+        F.col("_e.position").alias("position"),
+        F.coalesce(F.col("_e.can_process_returns"), F.lit(False)).alias("can_process_returns"),
+        F.coalesce(F.col("employee.created_at"), F.col("_e.ts")).alias("created_at")).cast(emp_type)
+    employee = (F.when(~edited, F.col("employee"))
+                .when(F.col("_e.user_role") == "Admin", F.lit(None).cast(emp_type))
+                .when(F.col("_e.store_id").isNotNull(), upserted)
+                .otherwise(F.col("employee")))
+    survivors = (staff.join(deleted_at.select(F.col("target_id").alias("user_id")), "user_id", "left_anti")
+                 .join(last_edit, "user_id", "left").join(flips, "user_id", "left"))
+    needs_id = survivors.filter(edited & F.col("employee").isNull() & (F.col("_e.user_role") != "Admin")
+                                & F.col("_e.store_id").isNotNull()).select("user_id")
+    emp_base = staff.select(F.col("employee.employee_id").alias("employee_id")).unionByName(
+        creates.users.select(F.col("employee.employee_id").alias("employee_id")))
+    new_ids = assign_keys(needs_id.withColumn("seq", F.col("user_id")), "_new_employee_id", emp_base,
+                          "employee_id").select("user_id", "_new_employee_id")
+    table = (survivors.join(new_ids, "user_id", "left")
+             .select("user_id", "user_name", role.alias("user_role"),
+                     F.when(edited, F.col("_e.user_email")).otherwise(F.col("user_email")).alias("user_email"),
+                     F.when(edited, F.col("_e.user_phone")).otherwise(F.col("user_phone")).alias("user_phone"),
+                     store.alias("store_id"),
+                     F.when(edited, F.col("_e.ssn")).otherwise(F.col("ssn")).alias("ssn"),
+                     flipped.alias("is_active"), "created_at", employee.alias("employee")))
+    rejects = (creates.rejects
+               .unionByName(deletes.results.filter(F.col("status") == REJECTED).select("seq", "reason"))
+               .unionByName(edits.filter(F.col("reason").isNotNull()).select("seq", "reason"))
+               .unionByName(toggles.filter(F.col("reason").isNotNull()).select("seq", "reason")))
+    return StaffChanges(table.unionByName(creates.users), rejects)

@@ -43,14 +43,16 @@ def parse_items(orders: DataFrame) -> DataFrame:
     # case, so each spelling gets its own parse; both arrays align by position.
     pascal = F.when(is_array, F.from_json(text, _item_schema(PASCAL_KEYS)))
     camel = F.when(is_array, F.from_json(text, _item_schema(CAMEL_KEYS)))
+    # Zip first so each parse runs once per order, not once per item.
+    pairs = F.arrays_zip(pascal.alias("p"), camel.alias("c"))
 
-    def pick(x, i):
-        y = camel[i]
+    def pick(pc):
+        x, y = pc["p"], pc["c"]
         return F.when(x.isNotNull(), F.struct(
-            *[F.coalesce(x[p], y[c]).alias(name) for p, c, name in
+            *[F.coalesce(x[a], y[b]).alias(name) for a, b, name in
               zip(PASCAL_KEYS, CAMEL_KEYS, ("pid_text", "qty_text", "cost_text"))]))
 
-    out = orders.withColumn("_items", F.transform(pascal, pick))
+    out = orders.withColumn("_items", F.transform(pairs, pick))
     n = F.size("_items")
     bad_items = (F.col("_items").isNull() | (n <= 0)
                  | F.exists("_items", lambda x: x.isNull()))

@@ -94,3 +94,20 @@ def toggle_staff(spark: SparkSession, base: str) -> DataFrame:
 def delete_staff(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return M.delete_staff(requests_of(t.requests, "staff_delete"), t.staff, t.invoices, t.ledger).results
+
+
+STAFF_KINDS = ("staff_create", "staff_update", "staff_toggle", "staff_delete")
+
+
+def apply_staff_changes(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return M.apply_staff_changes(requests_of(t.requests, *STAFF_KINDS), t.staff, t.stores,
+                                 t.invoices, t.ledger).staff
+
+
+def write_staff_changes(spark: SparkSession, base: str, out_dir: str) -> None:
+    t = Tables(spark, base)
+    ch = M.apply_staff_changes(requests_of(t.requests, *STAFF_KINDS), t.staff, t.stores,
+                               t.invoices, t.ledger)
+    write_table(ch.staff, f"{out_dir}/staff")
+    write_table(ch.rejects, f"{out_dir}/rejects")

@@ -65,3 +65,27 @@ def write_ledger_by_day(spark: SparkSession, base: str, out_dir: str) -> None:
     after a stop leaves each transaction exactly once.
     """
     write_table(export_ledger_by_day(spark, base), out_dir, partition_by=["created_date"])
+
+
+def shop_of(t: Tables):
+    from stockflow.operators.replay import Shop
+    return Shop(t.stores, t.categories, t.suppliers, t.products, t.customers, t.staff, t.inventory,
+                t.batches, t.invoices, t.ledger)
+
+
+def replay_request_log(spark: SparkSession, base: str) -> DataFrame:
+    """Every reject of a full replay of the request log (seq, kind, reason)."""
+    from stockflow.operators.replay import replay
+    t = Tables(spark, base)
+    _, rejects = replay(t.requests, shop_of(t))
+    return rejects
+
+
+def write_replay(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Replay the log and write the final inventory, batches, customers, products and rejects."""
+    from stockflow.operators.replay import replay
+    t = Tables(spark, base)
+    shop, rejects = replay(t.requests, shop_of(t))
+    for name in ("inventory", "batches", "customers", "products", "staff", "suppliers"):
+        write_table(getattr(shop, name), f"{out_dir}/{name}")
+    write_table(rejects, f"{out_dir}/rejects")
