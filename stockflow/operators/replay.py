@@ -55,9 +55,10 @@ def _cut(df: DataFrame, enabled: bool) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _rejects(df: DataFrame, kind: str | F.Column) -> DataFrame:
+def _rejects(df: DataFrame, kind: str | F.Column, cut: bool = True) -> DataFrame:
+    """A stage's rejects as (seq, kind, reason), checkpointed so the final union stays small."""
     k = kind if isinstance(kind, F.Column) else F.lit(kind)
-    return df.select("seq", k.alias("kind"), "reason")
+    return _cut(df.select("seq", k.alias("kind"), "reason"), cut)
 
 
 def replay_stock(reqs: DataFrame, shop: Shop, cut: bool = True) -> tuple[Shop, list[DataFrame]]:
@@ -72,40 +73,41 @@ def replay_stock(reqs: DataFrame, shop: Shop, cut: bool = True) -> tuple[Shop, l
                    batches=shop.batches.unionByName(_cut(p.batches, cut)),
                    invoices=shop.invoices.unionByName(_cut(p.invoices, cut)),
                    ledger=shop.ledger.unionByName(_cut(p.ledger, cut)))
-    rej.append(_rejects(p.rejects, "purchase"))
+    rej.append(_rejects(p.rejects, "purchase", cut))
 
     s = checkout.post_checkouts(of("sale"), shop.products, shop.customers, shop.stores,
                                 shop.inventory, shop.invoices, shop.ledger)
     shop = replace(shop, inventory=_cut(s.inventory, cut), customers=_cut(s.customers, cut),
                    invoices=shop.invoices.unionByName(_cut(s.invoices, cut)),
                    ledger=shop.ledger.unionByName(_cut(s.ledger, cut)))
-    rej.append(_rejects(s.rejects, "sale"))
+    rej.append(_rejects(s.rejects, "sale", cut))
 
     r = returns.post_returns(of("return"), shop.invoices, shop.inventory, shop.ledger)
     shop = replace(shop, inventory=_cut(r.inventory, cut),
                    ledger=shop.ledger.unionByName(_cut(r.ledger, cut)))
-    rej.append(_rejects(r.rejects, "return"))
+    rej.append(_rejects(r.rejects, "return", cut))
 
     b = M.apply_batch_status_changes(of("batch_expire", "batch_deplete"), shop.batches)
     shop = replace(shop, batches=_cut(b.table.drop("changed"), cut))
-    rej.append(_rejects(b.rejects, "batch status"))
+    rej.append(_rejects(b.rejects, "batch status", cut))
 
     t = transfers.post_shelf_transfers(of("transfer"), shop.inventory, shop.batches, shop.ledger)
     shop = replace(shop, inventory=_cut(t.inventory, cut), batches=_cut(t.batches, cut),
                    ledger=shop.ledger.unionByName(_cut(t.ledger, cut)))
-    rej.append(_rejects(t.rejects, "transfer"))
+    rej.append(_rejects(t.rejects, "transfer", cut))
 
     c = returns.post_stock_counts(of("stock_count"), shop.inventory)
     shop = replace(shop, inventory=_cut(c.inventory.drop("counted"), cut))
-    rej.append(_rejects(c.rejects, "stock_count"))
+    rej.append(_rejects(c.rejects, "stock_count", cut))
     return shop, rej
 
 
 def replay(requests: DataFrame, shop: Shop, cut: bool = True) -> tuple[Shop, DataFrame]:
     """Apply every request kind; return the final tables and all rejects (seq, kind, reason)."""
     reqs = requests.dropDuplicates(["seq"])
-    rej: list[DataFrame] = [reqs.filter(~F.col("kind").isin(*REQUEST_KINDS) | F.col("kind").isNull())
-                            .select("seq", "kind", F.lit(UNKNOWN_KIND).alias("reason"))]
+    unknown = (reqs.filter(~F.col("kind").isin(*REQUEST_KINDS) | F.col("kind").isNull())
+               .withColumn("reason", F.lit(UNKNOWN_KIND)))
+    rej: list[DataFrame] = [_rejects(unknown, F.col("kind"), cut)]
 
     def of(*kinds):
         return reqs.filter(F.col("kind").isin(*kinds))
@@ -115,31 +117,33 @@ def replay(requests: DataFrame, shop: Shop, cut: bool = True) -> tuple[Shop, Dat
                                  shop.inventory)
     shop = replace(shop, products=_cut(pc.products, cut),
                    inventory=shop.inventory.unionByName(_cut(pc.new_inventory, cut)))
-    rej.append(_rejects(pc.rejects, "product change"))
+    rej.append(_rejects(pc.rejects, "product change", cut))
 
     cc = C.apply_customer_changes(of("customer_create", "customer_update", "customer_deactivate"),
                                   shop.customers)
     shop = replace(shop, customers=_cut(cc.customers, cut))
-    rej.append(_rejects(cc.rejects, "customer change"))
+    rej.append(_rejects(cc.rejects, "customer change", cut))
 
     sc = M.apply_supplier_changes(of("supplier_update", "supplier_delete"), shop.suppliers, shop.invoices)
     shop = replace(shop, suppliers=_cut(sc.table, cut))
-    rej.append(_rejects(sc.rejects, "supplier change"))
+    rej.append(_rejects(sc.rejects, "supplier change", cut))
 
     st = M.apply_staff_changes(of("staff_create", "staff_update", "staff_toggle", "staff_delete"),
                                shop.staff, shop.stores, shop.invoices, shop.ledger)
     shop = replace(shop, staff=_cut(st.staff, cut))
-    rej.append(_rejects(st.rejects, "staff change"))
+    rej.append(_rejects(st.rejects, "staff change", cut))
 
     dl = M.apply_delivery_updates(of("delivery_status"), shop.invoices)
-    rej.append(_rejects(dl.rejects, "delivery_status"))
+    rej.append(_rejects(dl.rejects, "delivery_status", cut))
 
     shop, stock_rej = replay_stock(reqs.filter(F.col("kind").isin(*STOCK_KINDS)), shop, cut)
     rej.extend(stock_rej)
 
     rd = M.apply_record_deletes(of("inventory_delete", "ledger_delete"), shop.inventory, shop.ledger)
-    shop = replace(shop, inventory=_cut(rd.inventory, cut), ledger=_cut(rd.ledger, cut))
-    rej.append(rd.results.filter(F.col("status") == M.REJECTED).select("seq", "kind", "reason"))
+    # The ledger is the largest table: it stays the original scan plus
+    # checkpointed new rows, minus deleted ids, and is never rewritten here.
+    shop = replace(shop, inventory=_cut(rd.inventory, cut), ledger=rd.ledger)
+    rej.append(_rejects(rd.results.filter(F.col("status") == M.REJECTED), F.col("kind"), cut))
 
     out = rej[0]
     for r in rej[1:]:
