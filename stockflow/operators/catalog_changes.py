@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from stockflow.functions.expressions import is_blank
 from stockflow.functions.keys import assign_keys
 from stockflow.functions.validation import phone_ok
-from stockflow.operators.masterdata import _first_per_key
 
 DEFAULT_REORDER_LEVEL = 10
 PRODUCT_FIELDS = ["product_name", "barcode", "category_id", "manufacturer", "unit_cost",
@@ -39,8 +38,7 @@ def apply_product_changes(requests: DataFrame, products: DataFrame, categories:
     req = requests.select(
         "seq", "ts", "kind", "target_id", "user_id",
         *[F.col(f"{p}.{c}").alias(c) for c in PRODUCT_FIELDS if c != "reorder_level"],
-        F.coalesce(F.col(f"{p}.reorder_level"), F.lit(DEFAULT_REORDER_LEVEL)).alias("reorder_level"),
-        F.col(f"{p}.reorder_level").alias("_raw_reorder"))
+        F.coalesce(F.col(f"{p}.reorder_level"), F.lit(DEFAULT_REORDER_LEVEL)).alias("reorder_level"))
     is_write = F.col("kind").isin("product_create", "product_update")
     is_update = F.col("kind") == "product_update"
     known = products.select(F.col("product_id").alias("target_id"), F.lit(True).alias("_known"))
@@ -64,9 +62,17 @@ def apply_product_changes(requests: DataFrame, products: DataFrame, categories:
                              | (F.col("reorder_level") < 0)), F.lit("bad amount"))
            .when(is_write & (F.col("unit_price") < F.col("unit_cost")), F.lit("price below cost"))
            .when(is_write & conflict, F.lit("barcode taken")))
-    checked = _first_per_key(checked.withColumn("_pre", pre), "_bkey",
-                             F.col("_pre").isNull() & is_write & F.col("_bkey").isNotNull())
-    reason = F.coalesce(F.col("_pre"), F.when(is_write & F.col("_bkey").isNotNull() & ~F.col("_first"),
+    # Within the call the lowest valid seq claims a barcode for its product;
+    # later edits of that same product may keep it, anyone else is refused.
+    checked = checked.withColumn("_pre", pre)
+    owner = F.when(is_update, F.col("target_id"))
+    claims = (checked.filter(F.col("_pre").isNull() & is_write & F.col("_bkey").isNotNull())
+              .groupBy("_bkey").agg(F.min(F.struct(F.col("seq"), owner.alias("owner"))).alias("_claim")))
+    checked = checked.join(claims, "_bkey", "left")
+    holds = ((F.col("seq") == F.col("_claim.seq"))
+             | (is_update & (F.col("target_id") == F.col("_claim.owner"))))
+    reason = F.coalesce(F.col("_pre"), F.when(is_write & F.col("_bkey").isNotNull()
+                                              & ~F.coalesce(holds, F.lit(False)),
                                               F.lit("barcode taken")))
     checked = checked.withColumn("reason", reason)
     ok = checked.filter(F.col("reason").isNull())
