@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.expressions import is_blank
 from stockflow.functions.keys import assign_keys
+from stockflow.functions.stages import Materialize, lazy
 from stockflow.functions.validation import phone_ok
 
 DEFAULT_REORDER_LEVEL = 10
@@ -32,7 +33,8 @@ class ProductChanges:
 
 
 def apply_product_changes(requests: DataFrame, products: DataFrame, categories: DataFrame,
-                          stores: DataFrame, inventory: DataFrame) -> ProductChanges:
+                          stores: DataFrame, inventory: DataFrame,
+                          materialize: Materialize = lazy) -> ProductChanges:
     """Creates, edits, soft deletes and restores of products, in seq order."""
     p = "product"
     req = requests.select(
@@ -74,7 +76,7 @@ def apply_product_changes(requests: DataFrame, products: DataFrame, categories:
     reason = F.coalesce(F.col("_pre"), F.when(is_write & F.col("_bkey").isNotNull()
                                               & ~F.coalesce(holds, F.lit(False)),
                                               F.lit("barcode taken")))
-    checked = checked.withColumn("reason", reason)
+    checked = materialize(checked.withColumn("reason", reason))
     ok = checked.filter(F.col("reason").isNull())
 
     created = assign_keys(ok.filter(F.col("kind") == "product_create"), "product_id", products)
@@ -87,6 +89,7 @@ def apply_product_changes(requests: DataFrame, products: DataFrame, categories:
         "category_id", "manufacturer", "unit_cost", "unit_price",
         F.col("reorder_level").cast("int").alias("reorder_level"), F.lit(False).alias("is_deleted"),
         "ts")
+    created = materialize(created)
 
     edits = ok.filter(is_update)
     last_edit = (edits.groupBy(F.col("target_id").alias("product_id"))

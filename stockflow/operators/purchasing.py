@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from stockflow.functions.expressions import MONEY
 from stockflow.functions.keys import assign_keys
+from stockflow.functions.stages import Materialize, lazy
 
 # Item keys in the two accepted spellings; PascalCase wins when both appear.
 PASCAL_KEYS = ("ProductId", "Quantity", "UnitCost")
@@ -102,15 +103,19 @@ class PurchasePosting:
 
 def post_purchase_orders(purchases: DataFrame, suppliers: DataFrame, stores: DataFrame,
                          products: DataFrame, inventory: DataFrame, invoices: DataFrame,
-                         batches: DataFrame, ledger: DataFrame) -> PurchasePosting:
-    """Post de-duplicated purchase requests (one row per seq)."""
-    orders = parse_items(purchases.select("seq", "ts", "user_id", "supplier_id", "store_id",
-                                          "payment_method", "items_json"))
+                         batches: DataFrame, ledger: DataFrame,
+                         materialize: Materialize = lazy) -> PurchasePosting:
+    """Post de-duplicated purchase requests (one row per seq).
+
+    ``materialize`` is applied to the intermediates every output shares.
+    """
+    orders = materialize(parse_items(purchases.select("seq", "ts", "user_id", "supplier_id",
+                                                      "store_id", "payment_method", "items_json")))
     items = _item_rows(orders.filter(F.col("_parse").isNull()))
     unknown_product = (items.select("seq", "product_id")
                        .join(products.select("product_id"), "product_id", "left_anti")
                        .select("seq").distinct().withColumn("_bad_product", F.lit(True)))
-    merged = merge_items(items)
+    merged = materialize(merge_items(items))
     counts = merged.groupBy("seq").agg(F.count(F.lit(1)).cast("int").alias("_lines"),
                                        F.sum("subtotal").cast(MONEY).alias("_total"))
     checked = (orders
@@ -126,7 +131,7 @@ def post_purchase_orders(purchases: DataFrame, suppliers: DataFrame, stores: Dat
               .when(F.col("_sup").isNull() | F.col("_store").isNull()
                     | F.coalesce("_bad_product", F.lit(False)), F.lit("unknown key"))
               .when(F.coalesce("_lines", F.lit(0)) == 0, F.lit("bad items")))
-    checked = checked.withColumn("reason", reason)
+    checked = materialize(checked.withColumn("reason", reason))
 
     accepted = assign_keys(checked.filter(F.col("reason").isNull()), "invoice_id", invoices)
     accepted = accepted.select(
@@ -135,6 +140,7 @@ def post_purchase_orders(purchases: DataFrame, suppliers: DataFrame, stores: Dat
         F.col("_lines").alias("line_count"), F.col("_total").alias("total_amount"),
         F.concat(F.lit("PO-"), F.date_format("ts", "yyyyMMddHHmmss"), F.lit("-"),
                  F.col("invoice_id").cast("string")).alias("invoice_number"))
+    accepted = materialize(accepted)
     results = (checked.select("seq", "reason", "supplier_id", "store_id")
                .join(accepted.select("seq", "invoice_id", "payment_method", "line_count",
                                      "total_amount"), "seq", "left")
@@ -155,7 +161,7 @@ def post_purchase_orders(purchases: DataFrame, suppliers: DataFrame, stores: Dat
         F.lit(None).cast(MONEY).alias("total_tax"), "lines",
         F.lit(None).cast(invoices.schema["delivery"].dataType).alias("delivery"))
 
-    batch_rows = assign_keys(lines, "batch_id", batches, order=["seq", "line_no"])
+    batch_rows = materialize(assign_keys(lines, "batch_id", batches, order=["seq", "line_no"]))
     batches_out = batch_rows.select(
         "batch_id", "product_id", "store_id",
         F.concat(F.lit("BATCH-"), F.date_format("ts", "yyyyMMddHHmmss"), F.lit("-"),

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import catalog_changes as C
 from stockflow.operators import checkout, masterdata as M, purchasing, returns, transfers
+from stockflow.functions.stages import lazy, reliable
 from stockflow.session import checkpoint_dir
 from stockflow.sources.requests import REQUEST_KINDS, UNKNOWN_KIND
 
@@ -67,8 +68,10 @@ def replay_stock(reqs: DataFrame, shop: Shop, cut: bool = True) -> tuple[Shop, l
         return reqs.filter(F.col("kind").isin(*kinds))
 
     rej: list[DataFrame] = []
+    keep = reliable if cut else lazy
     p = purchasing.post_purchase_orders(of("purchase"), shop.suppliers, shop.stores, shop.products,
-                                        shop.inventory, shop.invoices, shop.batches, shop.ledger)
+                                        shop.inventory, shop.invoices, shop.batches, shop.ledger,
+                                        materialize=keep)
     shop = replace(shop, inventory=_cut(p.inventory, cut),
                    batches=shop.batches.unionByName(_cut(p.batches, cut)),
                    invoices=shop.invoices.unionByName(_cut(p.invoices, cut)),
@@ -76,13 +79,14 @@ def replay_stock(reqs: DataFrame, shop: Shop, cut: bool = True) -> tuple[Shop, l
     rej.append(_rejects(p.rejects, "purchase", cut))
 
     s = checkout.post_checkouts(of("sale"), shop.products, shop.customers, shop.stores,
-                                shop.inventory, shop.invoices, shop.ledger)
+                                shop.inventory, shop.invoices, shop.ledger, materialize=keep)
     shop = replace(shop, inventory=_cut(s.inventory, cut), customers=_cut(s.customers, cut),
                    invoices=shop.invoices.unionByName(_cut(s.invoices, cut)),
                    ledger=shop.ledger.unionByName(_cut(s.ledger, cut)))
     rej.append(_rejects(s.rejects, "sale", cut))
 
-    r = returns.post_returns(of("return"), shop.invoices, shop.inventory, shop.ledger)
+    r = returns.post_returns(of("return"), shop.invoices, shop.inventory, shop.ledger,
+                             materialize=keep)
     shop = replace(shop, inventory=_cut(r.inventory, cut),
                    ledger=shop.ledger.unionByName(_cut(r.ledger, cut)))
     rej.append(_rejects(r.rejects, "return", cut))
@@ -91,7 +95,8 @@ def replay_stock(reqs: DataFrame, shop: Shop, cut: bool = True) -> tuple[Shop, l
     shop = replace(shop, batches=_cut(b.table.drop("changed"), cut))
     rej.append(_rejects(b.rejects, "batch status", cut))
 
-    t = transfers.post_shelf_transfers(of("transfer"), shop.inventory, shop.batches, shop.ledger)
+    t = transfers.post_shelf_transfers(of("transfer"), shop.inventory, shop.batches, shop.ledger,
+                                       materialize=keep)
     shop = replace(shop, inventory=_cut(t.inventory, cut), batches=_cut(t.batches, cut),
                    ledger=shop.ledger.unionByName(_cut(t.ledger, cut)))
     rej.append(_rejects(t.rejects, "transfer", cut))
@@ -114,7 +119,7 @@ def replay(requests: DataFrame, shop: Shop, cut: bool = True) -> tuple[Shop, Dat
 
     pc = C.apply_product_changes(of("product_create", "product_update", "product_delete",
                                     "product_restore"), shop.products, shop.categories, shop.stores,
-                                 shop.inventory)
+                                 shop.inventory, materialize=reliable if cut else lazy)
     shop = replace(shop, products=_cut(pc.products, cut),
                    inventory=shop.inventory.unionByName(_cut(pc.new_inventory, cut)))
     rej.append(_rejects(pc.rejects, "product change", cut))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.expressions import MONEY
 from stockflow.functions.keys import assign_keys
+from stockflow.functions.stages import Materialize, lazy
 
 DEFAULT_RETURN_STORE = 1
 DEFAULT_RETURN_USER = 0
@@ -46,7 +47,8 @@ def original_line_prices(requests: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def post_returns(returns_req: DataFrame, invoices: DataFrame, inventory: DataFrame,
-                 ledger: DataFrame, existing_returns: DataFrame | None = None) -> ReturnPosting:
+                 ledger: DataFrame, existing_returns: DataFrame | None = None,
+                 materialize: Materialize = lazy) -> ReturnPosting:
     """Post de-duplicated return requests (one row per seq)."""
     req = returns_req.select(
         "seq", "ts", "invoice_id", "product_id", "quantity", "notes",
@@ -58,11 +60,11 @@ def post_returns(returns_req: DataFrame, invoices: DataFrame, inventory: DataFra
     reason = F.when(F.col("invoice_id").isNull() | F.col("product_id").isNull()
                     | F.col("quantity").isNull() | F.col("line_price").isNull(),
                     F.lit("no matching line"))
-    checked = checked.withColumn("reason", reason)
+    checked = materialize(checked.withColumn("reason", reason))
     accepted = assign_keys(checked.filter(F.col("reason").isNull()), "return_id",
                            existing_returns, "return_id")
-    accepted = accepted.withColumn(
-        "refund_amount", (F.col("line_price") * F.col("quantity")).cast(MONEY))
+    accepted = materialize(accepted.withColumn(
+        "refund_amount", (F.col("line_price") * F.col("quantity")).cast(MONEY)))
     results = (checked.select("seq", "reason", "invoice_id", "product_id", "store_id", "quantity")
                .join(accepted.select("seq", "return_id", "refund_amount"), "seq", "left")
                .withColumn("status", F.when(F.col("reason").isNull(), "accepted")

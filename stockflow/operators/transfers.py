@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.keys import assign_keys
+from stockflow.functions.stages import Materialize, lazy
 from stockflow.operators.listings import primary_inventory
 
 FOLD_SCHEMA = ("seq long, status string, reason string, batch_id long, "
@@ -133,7 +134,7 @@ class TransferPosting:
 
 
 def post_shelf_transfers(transfers: DataFrame, inventory: DataFrame, batches: DataFrame,
-                         ledger: DataFrame) -> TransferPosting:
+                         ledger: DataFrame, materialize: Materialize = lazy) -> TransferPosting:
     """Post de-duplicated transfer requests (one row per seq)."""
     req = transfers.select("seq", "ts", "product_id", "quantity", "notes", "user_id")
     primary = primary_inventory(inventory.join(req.select("product_id").distinct(),
@@ -172,7 +173,7 @@ def post_shelf_transfers(transfers: DataFrame, inventory: DataFrame, batches: Da
                       "on_hand"))
     folded = events.mapInPandas(_fold, FOLD_SCHEMA)
 
-    results = (req.join(folded, "seq", "left")
+    results = materialize(req.join(folded, "seq", "left")
                .select("seq",
                        F.when(F.col("_pre").isNotNull(), F.lit("rejected"))
                        .otherwise(F.col("status")).alias("status"),

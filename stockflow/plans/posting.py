@@ -14,6 +14,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.functions.stages import Materialize, lazy, reliable
 from stockflow.operators import checkout, purchasing, returns, transfers
 from stockflow.sources.requests import requests_of
 from stockflow.sources.tables import Tables, write_table
@@ -27,9 +28,10 @@ def write_outputs(posting, out_dir: str) -> None:
 
 # --- checkouts --------------------------------------------------------------------------
 
-def checkout_posting(t: Tables) -> checkout.CheckoutPosting:
+def checkout_posting(t: Tables, materialize: Materialize = lazy) -> checkout.CheckoutPosting:
     return checkout.post_checkouts(requests_of(t.requests, "sale"), t.products, t.customers,
-                                   t.stores, t.inventory, t.invoices, t.ledger)
+                                   t.stores, t.inventory, t.invoices, t.ledger,
+                                   materialize=materialize)
 
 
 def post_checkouts(spark: SparkSession, base: str) -> DataFrame:
@@ -46,15 +48,15 @@ def inventory_after_sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_checkouts(spark: SparkSession, base: str, out_dir: str) -> None:
-    write_outputs(checkout_posting(Tables(spark, base)), out_dir)
+    write_outputs(checkout_posting(Tables(spark, base), reliable), out_dir)
 
 
 # --- purchase orders --------------------------------------------------------------------
 
-def purchase_posting(t: Tables) -> purchasing.PurchasePosting:
+def purchase_posting(t: Tables, materialize: Materialize = lazy) -> purchasing.PurchasePosting:
     return purchasing.post_purchase_orders(requests_of(t.requests, "purchase"), t.suppliers,
                                            t.stores, t.products, t.inventory, t.invoices,
-                                           t.batches, t.ledger)
+                                           t.batches, t.ledger, materialize=materialize)
 
 
 def post_purchase_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -70,13 +72,14 @@ def inventory_after_receipts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_purchase_orders(spark: SparkSession, base: str, out_dir: str) -> None:
-    write_outputs(purchase_posting(Tables(spark, base)), out_dir)
+    write_outputs(purchase_posting(Tables(spark, base), reliable), out_dir)
 
 
 # --- returns ----------------------------------------------------------------------------
 
-def return_posting(t: Tables) -> returns.ReturnPosting:
-    return returns.post_returns(requests_of(t.requests, "return"), t.invoices, t.inventory, t.ledger)
+def return_posting(t: Tables, materialize: Materialize = lazy) -> returns.ReturnPosting:
+    return returns.post_returns(requests_of(t.requests, "return"), t.invoices, t.inventory, t.ledger,
+                                materialize=materialize)
 
 
 def post_returns(spark: SparkSession, base: str) -> DataFrame:
@@ -84,14 +87,14 @@ def post_returns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_returns(spark: SparkSession, base: str, out_dir: str) -> None:
-    write_outputs(return_posting(Tables(spark, base)), out_dir)
+    write_outputs(return_posting(Tables(spark, base), reliable), out_dir)
 
 
 # --- shelf transfers --------------------------------------------------------------------
 
-def transfer_posting(t: Tables) -> transfers.TransferPosting:
+def transfer_posting(t: Tables, materialize: Materialize = lazy) -> transfers.TransferPosting:
     return transfers.post_shelf_transfers(requests_of(t.requests, "transfer"), t.inventory,
-                                          t.batches, t.ledger)
+                                          t.batches, t.ledger, materialize=materialize)
 
 
 def post_shelf_transfers(spark: SparkSession, base: str) -> DataFrame:
@@ -99,7 +102,7 @@ def post_shelf_transfers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_shelf_transfers(spark: SparkSession, base: str, out_dir: str) -> None:
-    write_outputs(transfer_posting(Tables(spark, base)), out_dir)
+    write_outputs(transfer_posting(Tables(spark, base), reliable), out_dir)
 
 
 # --- stock counts -----------------------------------------------------------------------
