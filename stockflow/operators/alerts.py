@@ -109,8 +109,10 @@ def expiry_warnings(batches: DataFrame, alerts: DataFrame, as_of: dt.datetime |
                             & (F.col("created_at") >= lit_ts(since))
                             & F.col("message").isNotNull())
               .select("product_id", "store_id", F.lower("message").alias("_text")))
-    lengths = candidates.select(F.length("_needle").alias("_len")).distinct()
+    # One row holding the distinct needle lengths (bounded by the longest batch number).
+    lengths = candidates.agg(F.collect_set(F.length("_needle")).alias("_lens"))
     pieces = (recent.crossJoin(lengths)
+              .select("product_id", "store_id", "_text", F.explode("_lens").alias("_len"))
               .filter(F.length("_text") >= F.col("_len"))
               .select("product_id", "store_id", "_text", "_len",
                       F.explode(F.sequence(F.lit(1), F.length("_text") - F.col("_len") + 1)).alias("_i"))
