@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.expressions import as_datetime, count_where, lit_ts, whole_days_between
+from stockflow.functions.scan import running
 
 EXPIRY_WINDOW_DAYS = 30
 
@@ -88,13 +89,12 @@ def fefo_records(batches: DataFrame) -> DataFrame:
     "record" batches have strictly increasing remaining quantity, so the pick
     for ``q`` is simply the record with the smallest remaining ``>= q``.
     """
-    order = Window.partitionBy("product_id", "store_id").orderBy(
-        F.col("expiry_date").asc_nulls_first(), F.col("batch_id"))
-    prev_max = F.max("remaining_quantity").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return (batches.filter(F.col("status") == "Active")
-            .select("product_id", "store_id", "batch_id", "expiry_date", "remaining_quantity")
-            .withColumn("_prev", prev_max)
-            .filter(F.col("_prev").isNull() | (F.col("remaining_quantity") > F.col("_prev")))
+    active = (batches.filter(F.col("status") == "Active")
+              .select("product_id", "store_id", "batch_id", "expiry_date", "remaining_quantity"))
+    scanned = running(active, ["product_id", "store_id"],
+                      [F.col("expiry_date").asc_nulls_first(), F.col("batch_id")],
+                      "remaining_quantity", "max", inclusive=False, out="_prev")
+    return (scanned.filter(F.col("_prev").isNull() | (F.col("remaining_quantity") > F.col("_prev")))
             .select("product_id", "store_id", "batch_id", "remaining_quantity"))
 
 
@@ -105,8 +105,10 @@ def fefo_pick(requests: DataFrame, batches: DataFrame, key: str = "seq") -> Data
     (product, store) are ordered by quantity, largest first, and each request
     takes the last record seen (the smallest remaining that still covers it).
     No request is paired with more than one batch, so nothing grows with the
-    number of batches per product. Returns (key, batch_id), batch_id null when
-    no single batch covers the whole quantity.
+    number of batches per product, and the ordered scan is split across tasks
+    by value ranges, so a hot (product, store) is not one task's work.
+    Returns (key, batch_id), batch_id null when no single batch covers the
+    whole quantity.
     """
     want = requests.filter(F.col("store_id").isNotNull() & F.col("quantity").isNotNull())
     pairs = want.select("product_id", "store_id").distinct()
@@ -119,12 +121,10 @@ def fefo_pick(requests: DataFrame, batches: DataFrame, key: str = "seq") -> Data
                                        F.col("quantity").cast("long").alias("_v"),
                                        F.lit(0).alias("_kind"), F.col(key).cast("long").alias(key),
                                        F.lit(None).cast("long").alias("batch_id"))))
-    running = (Window.partitionBy("product_id", "store_id")
-               .orderBy(F.col("_v").desc(), F.col("_kind").desc())
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    picked = (events.withColumn("_pick", F.last("batch_id", ignorenulls=True).over(running))
-              .filter(F.col("_kind") == 0)
-              .select(key, F.col("_pick").alias("batch_id")))
+    # Largest quantity first; at equal quantity the record comes before the request.
+    scanned = running(events, ["product_id", "store_id"],
+                      [-F.col("_v"), -F.col("_kind"), F.col(key)], "batch_id", "last", out="_pick")
+    picked = scanned.filter(F.col("_kind") == 0).select(key, F.col("_pick").alias("batch_id"))
     return requests.select(key).join(picked, key, "left")
 
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.expressions import is_blank
 from stockflow.functions.keys import assign_keys
+from stockflow.functions.scan import running
 from stockflow.functions.stages import Materialize, lazy
 from stockflow.functions.validation import phone_ok
 
@@ -117,8 +118,10 @@ def apply_product_changes(requests: DataFrame, products: DataFrame, categories:
                            F.col("unit_price").alias("new_price"))
               .join(products.select("product_id", F.col("unit_price").alias("_stored")),
                     "product_id", "left"))
-    before = F.lag("new_price").over(Window.partitionBy("product_id").orderBy("seq"))
-    price_log = (prices.withColumn("old_price", F.coalesce(before, F.col("_stored")))
+    # The price just before an edit: the previous accepted edit's, else the stored one.
+    before = running(prices, ["product_id"], [F.col("seq")], "new_price", "last",
+                     inclusive=False, out="_before")
+    price_log = (before.withColumn("old_price", F.coalesce(F.col("_before"), F.col("_stored")))
                  .filter(F.col("old_price") != F.col("new_price"))
                  .select("seq", "product_id", "old_price", "new_price",
                          F.col("ts").alias("changed_at"), F.col("user_id").alias("changed_by_user_id")))
