@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.keys import assign_keys
+from stockflow.functions.stages import Materialize, lazy
 from stockflow.functions.validation import blank_to_null, email_ok, phone_ok, user_name_ok
 
 ACCEPTED = "accepted"
@@ -226,7 +227,8 @@ CREATE_COLUMNS = ["seq", "status", "reason", "user_id", "user_name", "user_role"
                   "has_employee", "hire_date"]
 
 
-def create_staff(requests: DataFrame, staff: DataFrame, stores: DataFrame) -> StaffCreates:
+def create_staff(requests: DataFrame, staff: DataFrame, stores: DataFrame,
+                 materialize: Materialize = lazy) -> StaffCreates:
     """Validate new accounts; the lowest seq claims a user name (ignoring case)."""
     a = "account"
     req = requests.select(
@@ -251,12 +253,12 @@ def create_staff(requests: DataFrame, staff: DataFrame, stores: DataFrame) -> St
            .when(F.col("_taken").isNotNull(), F.lit("name taken")))
     checked = _first_per_key(checked.withColumn("_pre", pre), "_name", F.col("_pre").isNull())
     reason = F.coalesce(F.col("_pre"), F.when(~F.col("_first"), F.lit("name taken")))
-    checked = checked.withColumn("reason", reason)
+    checked = materialize(checked.withColumn("reason", reason))
     ok = F.col("reason").isNull()
     accepted = assign_keys(checked.filter(ok), "user_id", staff)
     employee = F.col("user_role") != "Admin"
-    accepted = accepted.withColumn("has_employee", employee).withColumn(
-        "hire_date", F.when(employee, F.coalesce("hire_date", "ts")))
+    accepted = materialize(accepted.withColumn("has_employee", employee).withColumn(
+        "hire_date", F.when(employee, F.coalesce("hire_date", "ts"))))
     emp_rows = assign_keys(accepted.filter(F.col("has_employee")), "employee_id",
                            staff.select(F.col("employee.employee_id").alias("employee_id")))
     results = (checked.select("seq", "reason", "user_name", "user_role", "store_id")
@@ -285,7 +287,8 @@ class StaffChanges:
 
 
 def apply_staff_changes(requests: DataFrame, staff: DataFrame, stores: DataFrame,
-                        invoices: DataFrame, ledger: DataFrame) -> StaffChanges:
+                        invoices: DataFrame, ledger: DataFrame,
+                        materialize: Materialize = lazy) -> StaffChanges:
     """Creates, edits, toggles and deletes of staff accounts, in seq order.
 
     Edits overwrite role (required), email and phone (checked), store, SSN
@@ -295,9 +298,12 @@ def apply_staff_changes(requests: DataFrame, staff: DataFrame, stores: DataFrame
     left by the last accepted edit. Requests naming a user deleted earlier in
     the call are 'unknown user'.
     """
-    creates = create_staff(requests.filter(F.col("kind") == "staff_create"), staff, stores)
+    creates = create_staff(requests.filter(F.col("kind") == "staff_create"), staff, stores,
+                           materialize)
+    new_users = materialize(creates.users)
     deletes = delete_staff(requests.filter(F.col("kind") == "staff_delete"), staff, invoices, ledger)
-    deleted_at = (deletes.results.filter(F.col("status") == ACCEPTED)
+    delete_results = materialize(deletes.results)
+    deleted_at = (delete_results.filter(F.col("status") == ACCEPTED)
                   .select("target_id", F.col("seq").alias("_deleted_at")))
     known = staff.select(F.col("user_id").alias("target_id"), F.lit(True).alias("_known"),
                          F.col("store_id").alias("_old_store"))
@@ -321,7 +327,7 @@ def apply_staff_changes(requests: DataFrame, staff: DataFrame, stores: DataFrame
                          F.lit("bad contact"))
                    .when((F.col("actor_role") == "Manager")
                          & ~F.col("store_id").eqNullSafe(F.col("actor_store_id")), F.lit("other store")))
-    edits = edits.withColumn("reason", edit_reason)
+    edits = materialize(edits.withColumn("reason", edit_reason))
     fields = ["user_role", "user_email", "user_phone", "store_id", "ssn", "is_active", "hire_date",
               "employment_type", "shift", "position", "can_process_returns"]
     last_edit = (edits.filter(F.col("reason").isNull()).groupBy(F.col("target_id").alias("user_id"))
@@ -329,9 +335,9 @@ def apply_staff_changes(requests: DataFrame, staff: DataFrame, stores: DataFrame
 
     toggles = (requests.filter(F.col("kind") == "staff_toggle").select("seq", "target_id", "actor_role")
                .join(known, "target_id", "left").join(deleted_at, "target_id", "left"))
-    toggles = toggles.withColumn("reason", F.when(
+    toggles = materialize(toggles.withColumn("reason", F.when(
         ~F.coalesce(F.col("actor_role").isin("Admin", "Manager"), F.lit(False)), F.lit("not allowed"))
-        .when(gone, F.lit("unknown user")))
+        .when(gone, F.lit("unknown user"))))
     flips = (toggles.filter(F.col("reason").isNull())
              .join(last_edit.select(F.col("user_id").alias("target_id"), F.col("_e.seq").alias("_edit_seq")),
                    "target_id", "left")
@@ -361,7 +367,7 @@ def apply_staff_changes(requests: DataFrame, staff: DataFrame, stores: DataFrame
     needs_id = survivors.filter(edited & F.col("employee").isNull() & (F.col("_e.user_role") != "Admin")
                                 & F.col("_e.store_id").isNotNull()).select("user_id")
     emp_base = staff.select(F.col("employee.employee_id").alias("employee_id")).unionByName(
-        creates.users.select(F.col("employee.employee_id").alias("employee_id")))
+        new_users.select(F.col("employee.employee_id").alias("employee_id")))
     new_ids = assign_keys(needs_id.withColumn("seq", F.col("user_id")), "_new_employee_id", emp_base,
                           "employee_id").select("user_id", "_new_employee_id")
     table = (survivors.join(new_ids, "user_id", "left")
@@ -372,7 +378,7 @@ def apply_staff_changes(requests: DataFrame, staff: DataFrame, stores: DataFrame
                      F.when(edited, F.col("_e.ssn")).otherwise(F.col("ssn")).alias("ssn"),
                      flipped.alias("is_active"), "created_at", employee.alias("employee")))
     rejects = (creates.rejects
-               .unionByName(deletes.results.filter(F.col("status") == REJECTED).select("seq", "reason"))
+               .unionByName(delete_results.filter(F.col("status") == REJECTED).select("seq", "reason"))
                .unionByName(edits.filter(F.col("reason").isNotNull()).select("seq", "reason"))
                .unionByName(toggles.filter(F.col("reason").isNotNull()).select("seq", "reason")))
-    return StaffChanges(table.unionByName(creates.users), rejects)
+    return StaffChanges(table.unionByName(new_users), rejects)

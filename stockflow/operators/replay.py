@@ -134,7 +134,8 @@ def replay(requests: DataFrame, shop: Shop, cut: bool = True) -> tuple[Shop, Dat
     rej.append(_rejects(sc.rejects, "supplier change", cut))
 
     st = M.apply_staff_changes(of("staff_create", "staff_update", "staff_toggle", "staff_delete"),
-                               shop.staff, shop.stores, shop.invoices, shop.ledger)
+                               shop.staff, shop.stores, shop.invoices, shop.ledger,
+                               materialize=reliable if cut else lazy)
     shop = replace(shop, staff=_cut(st.staff, cut))
     rej.append(_rejects(st.rejects, "staff change", cut))
 

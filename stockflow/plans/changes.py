@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.stages import reliable
+from stockflow.functions.stages import lazy, reliable
 from stockflow.operators import catalog_changes as C
 from stockflow.operators import masterdata as M
 from stockflow.sources.requests import requests_of
@@ -20,9 +20,9 @@ PRODUCT_KINDS = ("product_create", "product_update", "product_delete", "product_
 CUSTOMER_KINDS = ("customer_create", "customer_update", "customer_deactivate")
 
 
-def _products(t: Tables, **kw) -> C.ProductChanges:
+def _products(t: Tables, materialize=lazy) -> C.ProductChanges:
     return C.apply_product_changes(requests_of(t.requests, *PRODUCT_KINDS), t.products,
-                                   t.categories, t.stores, t.inventory, **kw)
+                                   t.categories, t.stores, t.inventory, materialize=materialize)
 
 
 def apply_product_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -35,7 +35,7 @@ def price_change_log(spark: SparkSession, base: str) -> DataFrame:
 
 def write_product_changes(spark: SparkSession, base: str, out_dir: str) -> None:
     t = Tables(spark, base)
-    ch = _products(t, materialize=reliable)
+    ch = _products(t, reliable)
     write_table(ch.products, f"{out_dir}/products")
     write_table(t.inventory.unionByName(ch.new_inventory), f"{out_dir}/inventory")
     write_table(ch.price_log, f"{out_dir}/price_history")
@@ -103,12 +103,12 @@ STAFF_KINDS = ("staff_create", "staff_update", "staff_toggle", "staff_delete")
 def apply_staff_changes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return M.apply_staff_changes(requests_of(t.requests, *STAFF_KINDS), t.staff, t.stores,
-                                 t.invoices, t.ledger).staff
+                                 t.invoices, t.ledger, materialize=reliable).staff
 
 
 def write_staff_changes(spark: SparkSession, base: str, out_dir: str) -> None:
     t = Tables(spark, base)
     ch = M.apply_staff_changes(requests_of(t.requests, *STAFF_KINDS), t.staff, t.stores,
-                               t.invoices, t.ledger)
+                               t.invoices, t.ledger, materialize=reliable)
     write_table(ch.staff, f"{out_dir}/staff")
     write_table(ch.rejects, f"{out_dir}/rejects")

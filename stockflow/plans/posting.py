@@ -1,7 +1,11 @@
 """Named posting jobs: checkouts, purchase orders, returns, transfers and stock counts.
 
 Each ``post_*`` function returns the per-request outcome table; the matching
-``write_*`` job writes every output of the posting. Keys of new rows are
+``write_*`` job writes every output of the posting. Writers compute the
+validated and keyed requests every output shares once into the shared
+checkpoint folder (``functions.stages.reliable``) instead of re-deriving them
+per output; so do the purchase queries, whose parsed orders feed many
+branches. Lighter single-output queries stay lazy. Keys of new rows are
 derived from the input tables and the request order, so a job that stopped
 part way can simply run again: it recomputes the same rows and overwrites the
 same output folders, and no request is posted twice.
@@ -53,7 +57,7 @@ def write_checkouts(spark: SparkSession, base: str, out_dir: str) -> None:
 
 # --- purchase orders --------------------------------------------------------------------
 
-def purchase_posting(t: Tables, materialize: Materialize = lazy) -> purchasing.PurchasePosting:
+def purchase_posting(t: Tables, materialize: Materialize = reliable) -> purchasing.PurchasePosting:
     return purchasing.post_purchase_orders(requests_of(t.requests, "purchase"), t.suppliers,
                                            t.stores, t.products, t.inventory, t.invoices,
                                            t.batches, t.ledger, materialize=materialize)
