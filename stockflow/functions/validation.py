@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 # A trailing phone extension: optional blank, 'ext', 'ext.' or 'x' in any case,
 # optional blank, digits.
-PHONE_EXTENSION = r"(?i)[ ]?(ext\.|ext|x)[ ]?[0-9]+$"
-# What a phone may hold once the extension is removed.
-PHONE_CHARS = r"^[0-9 +\-.()]*$"
+PHONE_EXTENSION = r"(?i)[ ]?(ext\.|ext|x)[ ]?[0-9]+\z"
+# What a phone may hold once the extension is removed. Patterns end in \z,
+# not $, which would also accept a trailing line break.
+PHONE_CHARS = r"^[0-9 +\-.()]*\z"
 # Exactly one '@' with text on both sides.
-EMAIL = r"^[^@]+@[^@]+$"
+EMAIL = r"^[^@]+@[^@]+\z"
 # ASCII letters, digits and underscores only.
-USER_NAME = r"^[A-Za-z0-9_]+$"
+USER_NAME = r"^[A-Za-z0-9_]+\z"
 
 
 def phone_ok(phone: Column) -> Column:

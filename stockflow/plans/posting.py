@@ -16,7 +16,6 @@ from __future__ import annotations
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockflow.functions.stages import Materialize, lazy, reliable
 from stockflow.operators import checkout, purchasing, returns, transfers
@@ -124,5 +123,3 @@ def write_stock_counts(spark: SparkSession, base: str, out_dir: str) -> None:
     write_table(posting.inventory.drop("counted"), f"{out_dir}/inventory")
     write_table(posting.rejects, f"{out_dir}/rejects")
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F",)]

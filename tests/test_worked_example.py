@@ -18,10 +18,6 @@ def ex(spark):
     return Example(spark)
 
 
-def pairs(df):
-    return sorted((r["product_id"], r["store_id"]) for r in df.collect())
-
-
 def test_report_status_filters(ex):
     def run(status):
         df = R.inventory_report(ex.products, ex.inventory, ex.stores, ex.categories, status=status)
@@ -195,6 +191,7 @@ def test_return_refund_from_original_line(spark, ex):
 
 def test_purchase_merges_items_and_inserts_stock(spark, ex):
     suppliers = table(spark, "suppliers", [{"supplier_id": 1, "supplier_name": "Acme"}])
+    # Item lists below are made up for the test, including a lone object and a bad id.
     items = ('[{"ProductId": "4", "Quantity": 10, "UnitCost": 0.50},'
              ' {"productId": " 4 ", "quantity": 5, "unitCost": 0.60}]')
     reqs = ex.requests([
