@@ -70,8 +70,20 @@ class _MaxTree:
             i //= 2
 
 
+def _nullable(values: np.ndarray, valid: np.ndarray, dtype: str) -> pd.Series:
+    return pd.Series(values, dtype=dtype).mask(~valid)
+
+
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Apply sorted (state, batches, requests) rows of each product in order."""
+    """Apply sorted (state, batches, requests) rows of each product in order.
+
+    Rows arrive sorted by product, then kind (starting stock, batches in
+    first-expiry order, requests in seq order). Stored stock only falls, so
+    only requests that fit the stock at the start of a slice can ever be
+    accepted, and once stock is below the smallest remaining candidate all
+    later requests are rejected: rejections are settled in bulk with numpy
+    and the Python loop runs over live candidates only.
+    """
     product = None
     stored = 0
     on_hand = None
@@ -79,49 +91,64 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     balances: list[int] = []
     tree = None
     for pdf in batches:
-        out = {"seq": [], "status": [], "reason": [], "batch_id": [], "stored_after": [],
-               "on_hand_after": []}
-        for row in pdf.itertuples(index=False):
-            if row.product_id != product:
-                product, stored, on_hand = row.product_id, 0, None
+        prod = pdf["product_id"].to_numpy()
+        kind = pdf["kind"].to_numpy()
+        n = len(pdf)
+        bounds = np.r_[0, np.flatnonzero(prod[1:] != prod[:-1]) + 1, n] if n else np.array([0])
+        out = []
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            if prod[a] != product:
+                product, stored, on_hand = prod[a], 0, None
                 batch_ids, balances, tree = [], [], None
-            if row.kind == _STATE:
-                stored = int(row.stored)
-                on_hand = None if pd.isna(row.on_hand) else int(row.on_hand)
-            elif row.kind == _BATCH:
-                batch_ids.append(int(row.batch_id))
-                balances.append(int(row.remaining))
-            else:
-                q = int(row.quantity)
-                out["seq"].append(int(row.seq))
-                if q > stored:
-                    out["status"].append("rejected")
-                    out["reason"].append("too little stored")
-                    out["batch_id"].append(None)
-                    out["stored_after"].append(None)
-                    out["on_hand_after"].append(None)
-                    continue
-                if tree is None:
-                    tree = _MaxTree(balances)
-                pos = tree.first_at_least(q)
-                if pos >= 0:
-                    tree.take(pos, q)
-                stored -= q
-                if on_hand is not None:
-                    on_hand += q
-                out["status"].append("accepted")
-                out["reason"].append(None)
-                out["batch_id"].append(batch_ids[pos] if pos >= 0 else None)
-                out["stored_after"].append(stored)
-                out["on_hand_after"].append(on_hand)
-        yield pd.DataFrame({
-            "seq": pd.array(out["seq"], dtype="Int64"),
-            "status": pd.array(out["status"], dtype="object"),
-            "reason": pd.array(out["reason"], dtype="object"),
-            "batch_id": pd.array(out["batch_id"], dtype="Int64"),
-            "stored_after": pd.array(out["stored_after"], dtype="Int32"),
-            "on_hand_after": pd.array(out["on_hand_after"], dtype="Int32"),
-        })
+            seg = pdf.iloc[a:b]
+            k = kind[a:b]
+            for i in np.flatnonzero(k == _STATE):
+                stored = int(seg["stored"].iat[i])
+                on_hand = None if bool(seg["on_hand_null"].iat[i]) else int(seg["on_hand"].iat[i])
+            bi = np.flatnonzero(k == _BATCH)
+            if len(bi):
+                batch_ids.extend(seg["batch_id"].to_numpy()[bi].tolist())
+                balances.extend(seg["remaining"].to_numpy()[bi].tolist())
+                tree = None
+            ri = np.flatnonzero(k == _REQUEST)
+            if not len(ri):
+                continue
+            if tree is None:
+                tree = _MaxTree(balances)
+            q = seg["quantity"].to_numpy()[ri].astype(np.int64)
+            accepted = np.zeros(len(ri), dtype=bool)
+            picked = np.full(len(ri), -1, dtype=np.int64)
+            stored_after = np.zeros(len(ri), dtype=np.int64)
+            on_hand_after = np.zeros(len(ri), dtype=np.int64)
+            cand = np.flatnonzero(q <= stored)
+            if len(cand):
+                least_after = np.minimum.accumulate(q[cand][::-1])[::-1]
+                for j, c in enumerate(cand.tolist()):
+                    if stored < least_after[j]:
+                        break
+                    qc = int(q[c])
+                    if qc > stored:
+                        continue
+                    pos = tree.first_at_least(qc)
+                    if pos >= 0:
+                        tree.take(pos, qc)
+                        picked[c] = batch_ids[pos]
+                    stored -= qc
+                    if on_hand is not None:
+                        on_hand += qc
+                        on_hand_after[c] = on_hand
+                    accepted[c] = True
+                    stored_after[c] = stored
+            out.append(pd.DataFrame({
+                "seq": seg["seq"].to_numpy()[ri],
+                "status": np.where(accepted, "accepted", "rejected").astype(object),
+                "reason": pd.array(np.where(accepted, None, "too little stored"), dtype="object"),
+                "batch_id": _nullable(picked, picked >= 0, "Int64"),
+                "stored_after": _nullable(stored_after, accepted, "Int32"),
+                "on_hand_after": _nullable(on_hand_after, accepted & (on_hand is not None), "Int32"),
+            }))
+        if out:
+            yield pd.concat(out, ignore_index=True)
 
 
 @dataclass
@@ -169,8 +196,11 @@ def post_shelf_transfers(transfers: DataFrame, inventory: DataFrame, batches: Da
               .repartition("product_id")
               .sortWithinPartitions("product_id", "kind", F.col("expiry_date").asc_nulls_first(),
                                     "batch_id", "seq")
-              .select("product_id", "kind", "seq", "quantity", "batch_id", "remaining", "stored",
-                      "on_hand"))
+              # Non-null integers only, so pandas keeps them as int64.
+              .select("product_id", "kind",
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                        for c in ("seq", "quantity", "batch_id", "remaining", "stored", "on_hand")],
+                      F.col("on_hand").isNull().alias("on_hand_null")))
     folded = events.mapInPandas(_fold, FOLD_SCHEMA)
 
     results = materialize(req.join(folded, "seq", "left")

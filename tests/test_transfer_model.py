@@ -114,3 +114,32 @@ def test_fefo_pick_matches_first_fit(spark, seed):
     got = {r.seq: r.batch_id for r in
            B.pick_batches(req, listings.primary_inventory(inv), bat).collect()}
     assert got == first_fit(inventory, batches, requests)
+
+
+def hot_case(seed: int):
+    inventory, batches, _ = random_case(seed)
+    rng = random.Random(seed + 100)
+    for r in inventory:
+        if r["product_id"] == 1:
+            r["quantity_stored"] = rng.randint(50, 400)
+    requests = [{"seq": seq, "ts": BASE, "kind": "transfer",
+                 "product_id": 1 if rng.random() < 0.7 else rng.randint(2, 6),
+                 "quantity": rng.choice([1, 2, 3, 5, 8, 40, 90])}
+                for seq in rng.sample(range(1, 5000), 400)]
+    return inventory, batches, requests
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_hot_product_across_small_arrow_batches(spark, seed):
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        inventory, batches, requests = hot_case(seed)
+        post = transfers.post_shelf_transfers(table(spark, "requests", requests),
+                                              table(spark, "inventory", inventory),
+                                              table(spark, "batches", batches),
+                                              table(spark, "inventory_transactions", []))
+        got = {r.seq: (r.status, r.reason, r.batch_id) for r in post.results.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert got == model(inventory, batches, requests)
