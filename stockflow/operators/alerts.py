@@ -33,8 +33,8 @@ def low_stock_alerts(inventory: DataFrame, products: DataFrame, alerts: DataFram
                      as_of: dt.datetime | str) -> DataFrame:
     """One alert per inventory row at or below reorder level, unless an unread one covers it.
 
-    An unread LowStock alert covers a row when it names the same product (as
-    its reference) and the same store.
+    An unread LowStock alert covers a row when it names the same product (in
+    its reference_id) and the same store.
     """
     rows = (inventory.select("product_id", "store_id", "quantity_on_hand")
             .filter(F.col("quantity_on_hand").isNotNull())

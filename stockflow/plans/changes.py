@@ -1,6 +1,6 @@
 """Named master-data jobs: each reads the request log and the current tables.
 
-The ``apply_*`` functions return the contracted view of the new state; the
+The ``apply_*`` functions return the new state (or the view of it a screen shows); the
 ``write_*`` jobs write the new tables and the rejects. Outputs are pure
 functions of the input snapshot, so a rerun rewrites the same rows.
 """
