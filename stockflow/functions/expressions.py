@@ -16,10 +16,10 @@ MONEY = T.DecimalType(18, 2)
 
 
 def lit_ts(value: dt.datetime | str) -> Column:
-    """A ``timestamp_ntz`` literal."""
+    """A ``timestamp_ntz`` literal, built from text so no time zone is applied."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast(T.TimestampNTZType())
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
 def as_datetime(value: dt.datetime | str) -> dt.datetime:
