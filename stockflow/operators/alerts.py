@@ -30,12 +30,14 @@ WARNING_COLUMNS = ["product_id", "store_id", "message", "alert_type", "title", "
 
 
 def low_stock_alerts(inventory: DataFrame, products: DataFrame, alerts: DataFrame,
-                     as_of: dt.datetime | str) -> DataFrame:
+                     as_of: dt.datetime | str, stores: list[int] | None = None) -> DataFrame:
     """One alert per inventory row at or below reorder level, unless an unread one covers it.
 
     An unread LowStock alert covers a row when it names the same product (in
-    its reference_id) and the same store.
+    its reference_id) and the same store. ``stores`` limits the run to those stores.
     """
+    if stores is not None:
+        inventory = inventory.filter(F.col("store_id").isin(*stores))
     rows = (inventory.select("product_id", "store_id", "quantity_on_hand")
             .filter(F.col("quantity_on_hand").isNotNull())
             .join(products.select("product_id", "product_name", "reorder_level"), "product_id", "inner")
@@ -79,9 +81,10 @@ def expiry_alerts(batches: DataFrame, products: DataFrame, alerts: DataFrame,
 
 
 def refresh_alerts(inventory: DataFrame, products: DataFrame, batches: DataFrame,
-                   alerts: DataFrame, as_of: dt.datetime | str) -> DataFrame:
-    """New low-stock alerts for all stores plus new batch-expiry alerts."""
-    return (low_stock_alerts(inventory, products, alerts, as_of)
+                   alerts: DataFrame, as_of: dt.datetime | str,
+                   stores: list[int] | None = None) -> DataFrame:
+    """New low-stock alerts (for ``stores``, default all) plus batch-expiry alerts for all stores."""
+    return (low_stock_alerts(inventory, products, alerts, as_of, stores)
             .unionByName(expiry_alerts(batches, products, alerts, as_of)))
 
 

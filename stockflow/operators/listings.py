@@ -7,11 +7,12 @@ appears once however often it is asked for.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.expressions import lit_ts
-import datetime as dt
 
 
 def keys_of(requests: DataFrame, kind: str, *cols: str) -> DataFrame:
@@ -46,17 +47,27 @@ def search_products(products: DataFrame, term: str | None) -> DataFrame:
             .select("product_id", "product_name", "barcode", "category_id", "unit_price"))
 
 
-def customer_directory(customers: DataFrame) -> DataFrame:
-    """Active customers, newest first; a null address shows as ``No Address``."""
-    return (customers.filter(F.col("is_active"))
+def customer_directory(customers: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Active customers, newest first; a null address shows as ``No Address``.
+
+    With ``keys`` (a one-column table of customer ids) it is a lookup instead,
+    which also finds inactive customers.
+    """
+    rows = (customers.filter(F.col("is_active")) if keys is None else
+            customers.join(keys.select(F.col(keys.columns[0]).alias("customer_id")).distinct(),
+                           "customer_id", "left_semi"))
+    return (rows
             .select("customer_id", "full_name", "phone_number",
                     F.coalesce("address", F.lit("No Address")).alias("address"),
                     "loyalty_points", "created_at")
             .orderBy(F.col("created_at").desc(), "customer_id"))
 
 
-def supplier_directory(suppliers: DataFrame) -> DataFrame:
-    """Supplier contact records sorted by name, ignoring case."""
+def supplier_directory(suppliers: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Supplier contact records sorted by name, ignoring case; optionally only ``keys``."""
+    if keys is not None:
+        suppliers = suppliers.join(keys.select(F.col(keys.columns[0]).alias("supplier_id")).distinct(),
+                                   "supplier_id", "left_semi")
     return (suppliers.select("supplier_id", "supplier_name", "supplier_email", "supplier_phone",
                              "supplier_address", "ssn")
             .orderBy(F.lower("supplier_name"), "supplier_id"))

@@ -230,3 +230,17 @@ def test_money_rounding_half_up(spark):
     df = spark.createDataFrame([(Decimal("0.75"),)], "t decimal(18,2)")
     from stockflow.functions.expressions import money
     assert df.select(money(F.col("t") * F.lit(Decimal("0.14")))).first()[0] == Decimal("0.11")
+
+
+def test_lookups_and_store_limited_alerts(spark, ex):
+    customers = table(spark, "customers", [
+        {"customer_id": 1, "full_name": "Ann", "loyalty_points": 0, "is_active": True,
+         "created_at": T("2023-01-01 00:00:00")},
+        {"customer_id": 2, "full_name": "Ben", "loyalty_points": 0, "is_active": False,
+         "created_at": T("2023-02-01 00:00:00"), "address": ""}])
+    assert [r.customer_id for r in listings.customer_directory(customers).collect()] == [1]
+    keys = spark.createDataFrame([(2,), (2,), (9,)], "id long")
+    found = listings.customer_directory(customers, keys).collect()
+    assert [(r.customer_id, r.address) for r in found] == [(2, "")]
+    north = A.low_stock_alerts(ex.inventory, ex.products, ex.alerts, ex.AS_OF, stores=[1]).collect()
+    assert sorted((r.product_id, r.store_id) for r in north) == [(1, 1), (2, 1), (5, 1)]
