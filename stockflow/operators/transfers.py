@@ -91,64 +91,70 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     balances: list[int] = []
     tree = None
     for pdf in batches:
-        prod = pdf["product_id"].to_numpy()
-        kind = pdf["kind"].to_numpy()
         n = len(pdf)
-        bounds = np.r_[0, np.flatnonzero(prod[1:] != prod[:-1]) + 1, n] if n else np.array([0])
-        out = []
-        for a, b in zip(bounds[:-1], bounds[1:]):
+        if not n:
+            continue
+        prod, kind = pdf["product_id"].to_numpy(), pdf["kind"].to_numpy()
+        seq, qty = pdf["seq"].to_numpy(), pdf["quantity"].to_numpy().astype(np.int64)
+        bid, rem = pdf["batch_id"].to_numpy(), pdf["remaining"].to_numpy()
+        st, oh, oh_null = pdf["stored"].to_numpy(), pdf["on_hand"].to_numpy(), pdf["on_hand_null"].to_numpy()
+        is_req = kind == _REQUEST
+        accepted = np.zeros(n, dtype=bool)
+        picked = np.full(n, -1, dtype=np.int64)
+        stored_after = np.zeros(n, dtype=np.int64)
+        on_hand_after = np.zeros(n, dtype=np.int64)
+        has_on_hand = np.zeros(n, dtype=bool)
+        bounds = np.r_[0, np.flatnonzero(prod[1:] != prod[:-1]) + 1, n]
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if prod[a] != product:
                 product, stored, on_hand = prod[a], 0, None
                 batch_ids, balances, tree = [], [], None
-            seg = pdf.iloc[a:b]
             k = kind[a:b]
-            for i in np.flatnonzero(k == _STATE):
-                stored = int(seg["stored"].iat[i])
-                on_hand = None if bool(seg["on_hand_null"].iat[i]) else int(seg["on_hand"].iat[i])
-            bi = np.flatnonzero(k == _BATCH)
+            for i in np.flatnonzero(k == _STATE).tolist():
+                stored = int(st[a + i])
+                on_hand = None if oh_null[a + i] else int(oh[a + i])
+            bi = np.flatnonzero(k == _BATCH) + a
             if len(bi):
-                batch_ids.extend(seg["batch_id"].to_numpy()[bi].tolist())
-                balances.extend(seg["remaining"].to_numpy()[bi].tolist())
+                batch_ids.extend(bid[bi].tolist())
+                balances.extend(rem[bi].tolist())
                 tree = None
-            ri = np.flatnonzero(k == _REQUEST)
+            ri = np.flatnonzero(k == _REQUEST) + a
             if not len(ri):
                 continue
+            has_on_hand[ri] = on_hand is not None
+            q = qty[ri]
+            cand = np.flatnonzero(q <= stored)
+            if not len(cand):
+                continue
             if tree is None:
                 tree = _MaxTree(balances)
-            q = seg["quantity"].to_numpy()[ri].astype(np.int64)
-            accepted = np.zeros(len(ri), dtype=bool)
-            picked = np.full(len(ri), -1, dtype=np.int64)
-            stored_after = np.zeros(len(ri), dtype=np.int64)
-            on_hand_after = np.zeros(len(ri), dtype=np.int64)
-            cand = np.flatnonzero(q <= stored)
-            if len(cand):
-                least_after = np.minimum.accumulate(q[cand][::-1])[::-1]
-                for j, c in enumerate(cand.tolist()):
-                    if stored < least_after[j]:
-                        break
-                    qc = int(q[c])
-                    if qc > stored:
-                        continue
-                    pos = tree.first_at_least(qc)
-                    if pos >= 0:
-                        tree.take(pos, qc)
-                        picked[c] = batch_ids[pos]
-                    stored -= qc
-                    if on_hand is not None:
-                        on_hand += qc
-                        on_hand_after[c] = on_hand
-                    accepted[c] = True
-                    stored_after[c] = stored
-            out.append(pd.DataFrame({
-                "seq": seg["seq"].to_numpy()[ri],
-                "status": np.where(accepted, "accepted", "rejected").astype(object),
-                "reason": pd.array(np.where(accepted, None, "too little stored"), dtype="object"),
-                "batch_id": _nullable(picked, picked >= 0, "Int64"),
-                "stored_after": _nullable(stored_after, accepted, "Int32"),
-                "on_hand_after": _nullable(on_hand_after, accepted & (on_hand is not None), "Int32"),
-            }))
-        if out:
-            yield pd.concat(out, ignore_index=True)
+            least_after = np.minimum.accumulate(q[cand][::-1])[::-1]
+            for j, c in enumerate(cand.tolist()):
+                if stored < least_after[j]:
+                    break
+                qc = int(q[c])
+                if qc > stored:
+                    continue
+                row = ri[c]
+                pos = tree.first_at_least(qc)
+                if pos >= 0:
+                    tree.take(pos, qc)
+                    picked[row] = batch_ids[pos]
+                stored -= qc
+                if on_hand is not None:
+                    on_hand += qc
+                    on_hand_after[row] = on_hand
+                accepted[row] = True
+                stored_after[row] = stored
+        acc = accepted[is_req]
+        yield pd.DataFrame({
+            "seq": seq[is_req],
+            "status": np.where(acc, "accepted", "rejected").astype(object),
+            "reason": pd.array(np.where(acc, None, "too little stored"), dtype="object"),
+            "batch_id": _nullable(picked[is_req], picked[is_req] >= 0, "Int64"),
+            "stored_after": _nullable(stored_after[is_req], acc, "Int32"),
+            "on_hand_after": _nullable(on_hand_after[is_req], acc & has_on_hand[is_req], "Int32"),
+        })
 
 
 @dataclass

@@ -28,6 +28,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01"))) if v == v.quantize(decimal.Decimal("0.01")) else str(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
