@@ -50,11 +50,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
     """Persist ``df`` as Parquet.
 
-    With ``partition_by`` and the session's dynamic partition overwrite, a
-    rerun replaces exactly the partitions it writes, so a job that stopped
-    half way can simply run again.
+    With ``partition_by`` the write uses dynamic partition overwrite whatever
+    the session says: a rerun replaces exactly the partitions it writes and
+    leaves the others, so a job that stopped half way can simply run again.
     """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)

@@ -118,3 +118,16 @@ def test_stock_positions_across_micro_batches(spark, sf0001, tmp_path):
         shop, _ = replay_stock(chunk, shop, cut=True)
     assert got.count() == shop.inventory.count()
     assert got.exceptAll(shop.inventory).count() == 0
+
+
+def test_alert_runs_keep_each_other(spark, sf0001, tmp_path):
+    import datetime as dt
+    out = str(tmp_path / "alerts")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        operations.write_nightly_alert_run(spark, sf0001, out, as_of=dt.datetime(2025, 1, 1))
+        operations.write_nightly_alert_run(spark, sf0001, out, as_of=dt.datetime(2025, 1, 2))
+        runs = {r.run for r in spark.read.parquet(f"{out}/new_alerts").select("run").distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    assert runs == {"20250101T000000", "20250102T000000"}
