@@ -23,11 +23,6 @@ ALERT_TYPES = (LOW_STOCK, EXPIRY, EXPIRY_WARNING)
 # How far back an expiry warning suppresses a new one.
 WARNING_MEMORY = dt.timedelta(days=1)
 
-ALERT_COLUMNS = ["alert_type", "title", "message", "created_at", "is_read", "store_id",
-                 "product_id", "reference_id"]
-WARNING_COLUMNS = ["product_id", "store_id", "message", "alert_type", "title", "created_at",
-                   "is_read", "created_by_user_id"]
-
 
 def low_stock_alerts(inventory: DataFrame, products: DataFrame, alerts: DataFrame,
                      as_of: dt.datetime | str, stores: list[int] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.expressions import as_datetime, count_where, lit_ts, whole_days_between
+from stockflow.functions.expressions import as_datetime, lit_ts, whole_days_between
 from stockflow.functions.scan import running
 
 EXPIRY_WINDOW_DAYS = 30

@@ -7,7 +7,6 @@ coalescing), a fixed session time zone and a shared checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -64,9 +63,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint folder for a job's own state."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, name)
