@@ -244,3 +244,37 @@ def test_lookups_and_store_limited_alerts(spark, ex):
     assert [(r.customer_id, r.address) for r in found] == [(2, "")]
     north = A.low_stock_alerts(ex.inventory, ex.products, ex.alerts, ex.AS_OF, stores=[1]).collect()
     assert sorted((r.product_id, r.store_id) for r in north) == [(1, 1), (2, 1), (5, 1)]
+
+
+def test_ledger_date_range_ends_at_last_whole_second(spark, ex):
+    led = table(spark, "inventory_transactions", [
+        {"transaction_id": i, "transaction_type": "Sale", "product_id": 4, "quantity": -1,
+         "created_by_id": 1, "created_at": T(ts)}
+        for i, ts in enumerate(["2024-01-09 00:00:00", "2024-01-10 23:59:59",
+                                "2024-01-10 23:59:59.500000", "2024-01-08 23:59:59"], start=1)])
+    staff = table(spark, "staff", [])
+    rows = listings.ledger_history(led, ex.products, ex.batches, staff, ex.inventory, ex.stores,
+                                   date_from="2024-01-09", date_to="2024-01-10").collect()
+    assert sorted(r.transaction_id for r in rows) == [1, 2]
+    assert all(r.store_name is None for r in rows)
+
+
+def test_sale_leaves_null_shelf_stock_null(spark, ex):
+    inv = ex.inventory.unionByName(table(spark, "inventory", [
+        {"inventory_id": 99, "product_id": 4, "store_id": 1, "quantity_on_hand": None,
+         "quantity_stored": 3, "last_updated": ex.AS_OF}]))
+    reqs = ex.requests([{"seq": 1, "kind": "sale", "store_id": 1, "cart": [
+        {"line_no": 1, "product_id": 4, "quantity": 2, "unit_price": D("0.75")}]}])
+    post = checkout.post_checkouts(reqs, ex.products, ex.customers, ex.stores, inv, ex.invoices, ex.ledger)
+    row = post.inventory.filter("inventory_id = 99").first()
+    assert row.quantity_on_hand is None and row.quantity_stored == 3
+
+
+def test_staff_directory_for_a_viewer_without_store(spark, ex):
+    staff = table(spark, "staff", [
+        {"user_id": 1, "user_name": "a", "user_role": "Admin", "is_active": True, "created_at": ex.AS_OF},
+        {"user_id": 2, "user_name": "b", "user_role": "Cashier", "store_id": 1, "is_active": True,
+         "created_at": ex.AS_OF}])
+    assert listings.staff_directory(staff, ex.stores, "Manager", None).count() == 0
+    assert [r.user_id for r in listings.staff_directory(staff, ex.stores, "Manager", 1).collect()] == [2]
+    assert listings.staff_directory(staff, ex.stores, "Admin", None).count() == 2
