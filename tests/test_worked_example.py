@@ -215,6 +215,13 @@ def test_purchase_merges_items_and_inserts_stock(spark, ex):
     new_batches = post.batches.collect()
     assert len(new_batches) == 1 and new_batches[0].expiry_date is None
     assert new_batches[0].batch_id > 6 and new_batches[0].status == "Active"
+    b = new_batches[0]
+    assert b.batch_number == f"BATCH-20240110000000-4-{b.batch_id}"
+    inv = post.invoices.first()
+    assert inv.invoice_number == f"PO-20240110000000-{inv.invoice_id}"
+    assert (inv.invoice_type, inv.total_tax, b.supplier_invoice_id) == ("Purchase", None, inv.invoice_id)
+    notes = [r.notes for r in post.ledger.collect()]
+    assert notes == [f"Purchase from supplier - Invoice #{inv.invoice_number}"]
 
 
 def test_ledger_history_repeats_per_store(spark, ex):
