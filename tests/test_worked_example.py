@@ -185,8 +185,13 @@ def test_return_refund_from_original_line(spark, ex):
     res = {r.seq: r for r in post.results.collect()}
     assert res[1].refund_amount == D("59.97") and res[1].store_id == 2
     assert res[2].reason == "no matching line"
-    stock = {(r.product_id, r.store_id): r.quantity_on_hand for r in post.inventory.collect()}
-    assert stock[(2, 2)] == 3
+    stock = {(r.product_id, r.store_id): (r.quantity_on_hand, r.last_updated) for r in post.inventory.collect()}
+    assert stock[(2, 2)] == (3, T("2024-01-01 00:00:00"))
+    header = post.returns.first()
+    assert (header.reason, header.processed_by_user_id, header.total_refund_amount) == ("damaged", 0, D("59.97"))
+    led = post.ledger.first()
+    assert (led.transaction_type, led.quantity, led.reference_id, led.notes) == \
+        ("Return", 3, res[1].return_id, "Customer Return")
 
 
 def test_purchase_merges_items_and_inserts_stock(spark, ex):
