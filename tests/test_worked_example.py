@@ -290,3 +290,19 @@ def test_staff_directory_for_a_viewer_without_store(spark, ex):
     assert listings.staff_directory(staff, ex.stores, "Manager", None).count() == 0
     assert [r.user_id for r in listings.staff_directory(staff, ex.stores, "Manager", 1).collect()] == [2]
     assert listings.staff_directory(staff, ex.stores, "Admin", None).count() == 2
+
+
+def test_transfer_notes_and_stock_time(spark, ex):
+    reqs = ex.requests([
+        {"seq": 1, "kind": "transfer", "product_id": 1, "quantity": 2, "notes": "restock aisle 3",
+         "ts": T("2024-01-10 08:00:00")},
+        {"seq": 2, "kind": "transfer", "product_id": 1, "quantity": 1, "notes": "",
+         "ts": T("2024-01-10 09:00:00")},
+        {"seq": 3, "kind": "transfer", "product_id": 1, "quantity": 50, "ts": T("2024-01-10 10:00:00")}])
+    post = transfers.post_shelf_transfers(reqs, ex.inventory, ex.batches, ex.ledger)
+    notes = {r.quantity: r.notes for r in post.ledger.collect()}
+    assert notes == {2: "restock aisle 3", 1: "Moved 1 items from warehouse to shelf"}
+    row = post.inventory.filter("product_id = 1 and store_id = 1").first()
+    assert (row.quantity_on_hand, row.quantity_stored, row.last_updated) == (8, 7, T("2024-01-10 09:00:00"))
+    after = {r.seq: (r.stored_after, r.on_hand_after) for r in post.results.collect()}
+    assert after == {1: (8, 7), 2: (7, 8), 3: (None, None)}
