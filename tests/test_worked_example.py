@@ -158,6 +158,13 @@ def test_checkouts_tax_points_and_stock(ex):
     assert pts[1] == 2
     led = sorted((r.product_id, r.quantity, r.notes) for r in post.ledger.collect())
     assert led == [(2, -1, "POS Sale"), (2, -1, "POS Sale"), (4, -1, "POS Sale")]
+    walk_in = post.invoices.filter(f"invoice_id = {res[3].invoice_id}").first()
+    assert (walk_in.invoice_type, walk_in.user_id, walk_in.store_id, walk_in.customer_id,
+            walk_in.invoice_date, walk_in.total_tax) == ("Sale", 1, 1, None, ex.AS_OF, D("0.11"))
+    assert [(x.line_no, x.product_id, x.quantity, x.subtotal) for x in walk_in.lines] == [(1, 4, 1, D("0.75"))]
+    nails = post.ledger.filter("product_id = 4").first()
+    assert (nails.reference_id, nails.created_by_id, nails.created_at) == (res[3].invoice_id, 1, ex.AS_OF)
+    assert post.rejects.count() == 2
 
 
 def test_cart_lines_merge_keeping_first_price(ex):
