@@ -60,6 +60,21 @@ def _lists(owner: np.ndarray, places: np.ndarray) -> tuple[pa.Array, pa.Array]:
         pa.array(np.append(first, len(owner)), pa.int32()), pa.array(places, pa.int32()))
 
 
+def _runs(owner: np.ndarray, places: np.ndarray) -> list[pa.Array]:
+    """Owner, first place and length of each run of consecutive places."""
+    breaks = np.append(True, (owner[1:] != owner[:-1]) | (places[1:] != places[:-1] + 1))[:len(owner)]
+    first = np.flatnonzero(breaks)
+    return [pa.array(owner[first], pa.int64()), pa.array(places[first], pa.int32()), pa.array(np.diff(np.append(first, len(owner))), pa.int32())]
+
+
+def _places(found: pa.Array, first: np.ndarray) -> np.ndarray:
+    """All places of runs, counted from the first word of the slice."""
+    lists = found.fill_null([])
+    start, size = (lists.flatten().field(c).to_numpy().astype(np.int64) for c in (0, 1))
+    start = start + np.repeat(first[:-1], lists.value_lengths().to_numpy())
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
 def _candidates(hashes: np.ndarray, first: np.ndarray, found: pa.Array | None, length: int, window: int) -> np.ndarray:
     """Starts of long windows that lie in one text and whose marker of ``length`` is among ``found``."""
     count = np.diff(first)
@@ -67,14 +82,13 @@ def _candidates(hashes: np.ndarray, first: np.ndarray, found: pa.Array | None, l
     starts = np.flatnonzero(room >= window)
     if found is None or not len(starts):
         return starts
-    lists = found.fill_null([])
     known = np.zeros(len(hashes) + 1, bool)
-    known[lists.flatten().to_numpy() + np.repeat(first[:-1], lists.value_lengths().to_numpy())] = True
+    known[_places(found, first)] = True
     return starts[known[markers(hashes, length, window)[0][starts]]]
 
 
 def _windows(texts: DataFrame, length: int, before: int | None, window: int, buckets: int) -> DataFrame:
-    """Hashes and places of a level's markers by bucket; places known to repeat have no hashes."""
+    """Hashes and places of a level's markers by bucket; runs known to repeat come with a key and no hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
@@ -87,44 +101,48 @@ def _windows(texts: DataFrame, length: int, before: int | None, window: int, buc
                 at = np.unique(marker[starts])
                 text = np.searchsorted(first, at, "right") - 1
                 owner, place = rows.column("key").to_numpy()[text], at - first[text]
-                values, back, times = np.unique(short[at], return_inverse=True, return_counts=True)
+                _, back, times = np.unique(short[at], return_inverse=True, return_counts=True)
                 known = times[back] > 1
 
-                keys, places = _lists(owner[known], place[known])
-                none = pa.nulls(len(keys), pa.list_(pa.int64()))
-                spread = pa.array(keys.to_numpy() % buckets, pa.int32())
-                yield pa.RecordBatch.from_arrays([spread, none, keys.cast(pa.int64()), none, places], names=["bucket", "hashes", "key", "keys", "places"])
+                part = short[at]
+                if before:
+                    inner, smaller = markers(hashes, before, length)
+                    part = smaller[inner[at]]
+                bucket = (part % np.uint64(buckets)).astype(np.int64)
+
+                keys, places, sizes = _runs(owner[known], place[known])
+                none, no_places = pa.nulls(len(keys), pa.list_(pa.int64())), pa.nulls(len(keys), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.to_numpy() % buckets, pa.int32()), none, none, no_places, keys, places, sizes], names=names)
 
-                noted = values[times > 1]
-                value = np.concatenate([short[at][~known], noted])
-                owner = np.append(owner[~known], np.zeros(len(noted), np.int64))
-                place = np.append(place[~known], np.full(len(noted), -1))
-                bucket = (value % np.uint64(buckets)).astype(np.int64)
+                once = np.append(np.flatnonzero(~known), noted := np.flatnonzero(known)[np.unique(back[known], return_index=True)[1]])
+                value, bucket, owner, place = short[at][once], bucket[once], owner[once], place[once]
+                place[len(once) - len(noted):] = -1
                 order = np.argsort(bucket, kind="stable")
                 used, values = _lists(bucket[order], place[order])
                 pack = lambda column: pa.ListArray.from_arrays(values.offsets, column)
-                yield pa.RecordBatch.from_arrays([used.cast(pa.int32()), pack(as_long(value[order])), pa.nulls(len(used), pa.int64()),
-                                                  pack(pa.array(owner[order])), values], names=["bucket", "hashes", "key", "keys", "places"])
+                yield pa.RecordBatch.from_arrays([used.cast(pa.int32()), pack(as_long(value[order])), pack(pa.array(owner[order])), values,
+                                                  pa.nulls(len(used), pa.int64()), *[pa.nulls(len(used), pa.int32())] * 2], names=names)
 
-    return texts.mapInArrow(run, "bucket int, hashes array<long>, key long, keys array<long>, places array<int>")
+    names = ["bucket", "hashes", "keys", "places", "key", "place", "size"]
+    return texts.mapInArrow(run, "bucket int, hashes array<long>, keys array<long>, places array<int>, key long, place int, size int")
 
 
 def _repeated(windows: DataFrame) -> DataFrame:
-    """(key, found): the places of each text whose hash came up more than once."""
+    """(key, found): runs of places in each text whose hashes came up more than once."""
     def compare(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         hashes, owner, place = (np.concatenate([b.column(c).flatten().to_numpy() for b in held]) for c in ("hashes", "keys", "places"))
         _, back, times = np.unique(hashes, return_inverse=True, return_counts=True)
         noted = np.zeros(len(times), bool)
         noted[back[place < 0]] = True
         chosen = np.flatnonzero((place >= 0) & ((times > 1) | noted)[back])
-        chosen = chosen[np.argsort(owner[chosen], kind="stable")]
-        return pa.RecordBatch.from_arrays([*_lists(owner[chosen], place[chosen])], names=["key", "places"])
+        chosen = chosen[np.lexsort((place[chosen], owner[chosen]))]
+        return pa.RecordBatch.from_arrays(_runs(owner[chosen], place[chosen]), names=["key", "place", "size"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, bucket = [], None
         for batch in batches:
             known = batch.filter(batch.column("key").is_valid())
-            yield known.select(["key", "places"])
+            yield known.select(["key", "place", "size"])
             batch = batch.filter(batch.column("key").is_null())
             numbers = batch.column("bucket").to_numpy()
             cuts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1])) if len(numbers) else []
@@ -137,8 +155,8 @@ def _repeated(windows: DataFrame) -> DataFrame:
         if held:
             yield compare(held)
 
-    found = windows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "key long, places array<int>")
-    return found.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("found"))
+    found = windows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "key long, place int, size int")
+    return found.groupBy("key").agg(F.collect_list(F.struct("place", "size")).alias("found"))
 
 
 def remove_repeated(docs: DataFrame, text: str = "text", window: int = 35, n_words: str = "n_words", n_removed: str = "n_removed"
@@ -166,8 +184,7 @@ def remove_repeated(docs: DataFrame, text: str = "text", window: int = 35, n_wor
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 begins, ends, first = word_spans(data, offsets)
-                lists = rows.column("found").fill_null([])
-                starts = lists.flatten().to_numpy() + np.repeat(first[:-1], lists.value_lengths().to_numpy())
+                starts = _places(rows.column("found"), first)
                 cover = np.zeros(len(begins) + window + 1, np.int64)
                 np.add.at(cover, starts, 1)
                 np.add.at(cover, starts + window, -1)
