@@ -7,7 +7,9 @@ join is exact and works in four steps:
    represented by the one with the smallest id.
 2. Blocking without loss. Similar sets differ in few members, so if the hash range is cut
    into more segments than there can be differences, the sets agree on a whole segment. Sets
-   that agree on a segment fall into the same block.
+   that agree on a segment fall into the same block, unless 128-bit sketches show that they
+   differ widely: shared passages alone don't join blocks. (Sketches of similar sets differ
+   in so many bits with a probability below 1e-10.)
 3. Within a block, T-occurrence search: an inverted index lists the sets that hold each
    n-gram, and a set is similar to another only if it occurs in T of the other's lists. Short
    lists are merged and counted; the few longest are only probed, by binary search, for
@@ -35,6 +37,9 @@ from stockflow.llm.words import as_long, mix, text_slices, window_hashes, word_h
 
 #: N-grams that one task indexes at a time.
 INDEXED_GRAMS = 1_500_000
+#: Sets of fewer n-grams are not told apart by sketch, nor are keys with more documents.
+SKETCHED_GRAMS, SKETCHED_RUN = 64, 4096
+SKETCH_BITS = 128
 _LEVEL, _SEGMENT = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
 
@@ -57,6 +62,19 @@ def digest(grams: np.ndarray) -> tuple[int, int]:
     return tuple(int(x) for x in np.array([grams.sum(dtype=np.uint64), mix(grams).sum(dtype=np.uint64)]).view(np.int64))
 
 
+def sketch(grams: np.ndarray) -> tuple[int, int]:
+    """128 bits of which similar sets share most: each tells which value most n-gram hashes have there."""
+    both = np.stack([grams, mix(grams ^ _SEGMENT)], 1)
+    bits = np.unpackbits(both.view(np.uint8), axis=1).sum(0, dtype=np.int64) * 2 > len(grams)
+    return tuple(int(x) for x in np.packbits(bits).view(np.int64))
+
+
+def most_differing_bits(percent: int) -> int:
+    """More sketch bits than this differ in sets of the given similarity only by a deviation of over seven sigma."""
+    chance = np.arccos(2 * percent / (100 + percent)) / np.pi
+    return int(SKETCH_BITS * chance + 7.2 * np.sqrt(SKETCH_BITS * chance * (1 - chance)) + 1)
+
+
 def size_levels(most: int) -> list[int]:
     """Bounds of set sizes, each half as large again as the one before."""
     levels = [1]
@@ -94,11 +112,11 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 sets = gram_sets(data, offsets, width)
-                sums = np.array([digest(s) for s in sets], np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array([len(s) for s in sets], pa.int64()),
-                                                  pa.array(sums[:, 0]), pa.array(sums[:, 1])], names=["doc", "size", "one", "two"])
+                sums = np.array([digest(s) + sketch(s) for s in sets], np.int64).reshape(-1, 4)
+                yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums.T.copy())],
+                                                 names=["doc", "size", "one", "two", "left", "right"])
 
-    return docs.mapInArrow(run, "doc long, size long, one long, two long")
+    return docs.mapInArrow(run, "doc long, size long, one long, two long, left long, right long")
 
 
 def _segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -120,23 +138,70 @@ def _segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "key long, doc long")
 
 
-def _same_key(rows: DataFrame) -> DataFrame:
-    """Link the documents of a key to its first; rows come sorted, so no key is ever held whole."""
+def _shared_keys(rows: DataFrame) -> DataFrame:
+    """The rows whose key has several documents; rows come sorted, so no key is ever held whole."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        last, given = None, False
         for batch in batches:
-            if not batch.num_rows:
-                continue
             keys, docs = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            begins = np.append(True, keys[1:] != keys[:-1])
-            lead = docs[np.maximum.accumulate(np.where(begins, np.arange(len(keys)), 0))]
-            if last is not None and last[0] == keys[0]:
-                lead[:int(np.argmax(np.append(begins[1:], True))) + 1] = last[1]
-            last = keys[-1], lead[-1]
-            pairs = np.unique(np.stack([lead, docs], 1)[lead != docs], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            if last is not None:
+                keys, docs = np.append(last[0], keys), np.append(last[1], docs)
+            if not len(keys):
+                continue
+            same = np.append(keys[1:] == keys[:-1], False)
+            kept = same | np.append(given, same[:-1])
+            given, last = bool(len(same) > 1 and same[-2] or len(same) == 1 and given), (keys[-1], docs[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[:-1][kept[:-1]]), pa.array(docs[:-1][kept[:-1]])], names=["key", "doc"])
+        if given:
+            yield pa.RecordBatch.from_arrays([pa.array([last[0]]), pa.array([last[1]])], names=["key", "doc"])
+
+    return rows.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(run, "key long, doc long")
 
-    return rows.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(run, "a long, b long").distinct()
+
+def _candidate_links(rows: DataFrame, percent: int) -> DataFrame:
+    """Link documents of a key whose sketches are near; the documents of a very frequent key are all linked."""
+    most = most_differing_bits(percent)
+
+    def link(docs: np.ndarray, bits: np.ndarray, small: np.ndarray) -> list[tuple[int, int]]:
+        group, out = np.arange(len(docs)), []
+        for at in range(1, len(docs)):
+            far = np.bitwise_count(bits[:at] ^ bits[at]).sum(1)
+            for other in np.unique(group[:at][(far <= most) | small[:at] | small[at]]).tolist():
+                out.append((int(docs[other]), int(docs[at])))
+                group[:at][group[:at] == other] = at
+        return out
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held, lead = None, [], None
+
+        def close() -> list[tuple[int, int]]:
+            docs, left, right, size = (np.concatenate([h[k] for h in held]) for k in range(4))
+            if lead is not None or len(docs) > SKETCHED_RUN:
+                return [(int(docs[0] if lead is None else lead), d) for d in docs.tolist()]
+            return link(docs, np.stack([left, right], 1).view(np.uint64), size < SKETCHED_GRAMS)
+
+        for batch in batches:
+            keys, *columns = (c.to_numpy() for c in batch.columns)
+            pairs: list[tuple[int, int]] = []
+            cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else []
+            for start, end in zip(cuts, [*cuts[1:], len(keys)]):
+                if held and keys[start] != key:
+                    pairs += close()
+                    held, lead = [], None
+                key = keys[start]
+                held.append([c[start:end] for c in columns])
+                if sum(len(h[0]) for h in held) > SKETCHED_RUN:
+                    pairs += close()
+                    lead, held = (held[0][0][0] if lead is None else lead), [[c[:1] for c in held[-1]]]
+            yield pairs_of(pairs)
+        if held:
+            yield pairs_of(close())
+
+    def pairs_of(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+        both = np.unique(np.array(pairs, np.int64).reshape(-1, 2), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy())], names=["a", "b"])
+
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct()
 
 
 class GramIndex:
@@ -252,10 +317,9 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
     leads = profiles.where("size > 0").groupBy(*same).agg(F.min("doc").alias("lead"), F.count("*").alias("copies"))
     members = reliable(profiles.join(leads, same, "left"))
 
-    to_lead = members.where("lead is not null").select("doc", "lead")
-    near = reliable(_same_key(_segments(texts, width, percent)))
-    near = (near.join(to_lead.withColumnRenamed("doc", "a"), "a").select(F.col("lead").alias("a"), "b")
-            .join(to_lead.withColumnRenamed("doc", "b"), "b").select("a", F.col("lead").alias("b")))
+    sketches = members.where("lead is not null").select("doc", "lead", "left", "right", "size").dropDuplicates(["doc"])
+    shared = _shared_keys(_segments(texts, width, percent)).join(sketches, "doc")
+    near = _candidate_links(shared.select("key", F.col("lead").alias("doc"), "left", "right", "size").distinct(), percent)
     blocks = components(near).withColumnsRenamed({"node": "lead", "component": "block"})
 
     rows = members.where("doc = lead").dropDuplicates(["lead", *same]).join(blocks, "lead")
