@@ -39,7 +39,7 @@ def report_status(q0: Column, r: Column) -> Column:
     critical, ``q0 <= r`` low, anything else OK. Negative stock is Critical.
     """
     return (F.when(q0 == 0, F.lit("Out of Stock"))
-            .when(q0 * 2 <= r, F.lit("Critical"))
+            .when(q0.cast("long") * 2 <= r, F.lit("Critical"))
             .when(q0 <= r, F.lit("Low"))
             .otherwise(F.lit("OK")))
 
@@ -65,7 +65,7 @@ def report_status_filter(status: str | None, q0: Column, r: Column) -> Column |
     if status == "Low":
         return (q0 > 0) & (q0 <= r)
     if status == "Critical":
-        return (q0 > 0) & (q0 * 2 <= r)
+        return (q0 > 0) & (q0.cast("long") * 2 <= r)
     if status == "OK":
         return q0 > r
     if status == "OutOfStock":
@@ -79,8 +79,8 @@ def money(col: Column) -> Column:
 
 
 def is_blank(col: Column) -> Column:
-    """Null, empty or only white space."""
-    return col.isNull() | (F.trim(F.regexp_replace(col, r"\s", " ")) == "")
+    """Null, empty or only white space, blanks of any script included."""
+    return col.isNull() | (F.regexp_replace(col, r"[\s\p{Z}\x1C-\x1F\x85]", "") == "")
 
 
 def count_where(cond: Column) -> Column:

@@ -142,6 +142,13 @@ def as_alert_rows(df: DataFrame) -> DataFrame:
                        for c in ALERT_ROW])
 
 
+def keyed_alerts(added: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Generated alerts as rows of the alerts table, with ids above all of ``alerts``."""
+    keyed = assign_keys(as_alert_rows(added), "alert_id", alerts, seq=None,
+                        order=["alert_type", "store_id", "product_id", "reference_id", "message"])
+    return keyed.select(*alerts.columns)
+
+
 def nightly_alert_run(inventory: DataFrame, products: DataFrame, batches: DataFrame,
                       alerts: DataFrame, as_of: dt.datetime | str, user: int = 1) -> AlertRun:
     """Low-stock, expiry and expiry-warning alerts in one pass, with counts per type."""
@@ -151,6 +158,4 @@ def nightly_alert_run(inventory: DataFrame, products: DataFrame, batches: DataFr
     counts = (types.join(added.groupBy("alert_type").agg(F.count(F.lit(1)).alias("_n")),
                          "alert_type", "left")
               .select("alert_type", F.coalesce("_n", F.lit(0)).cast("long").alias("new_alerts")))
-    keyed = assign_keys(added, "alert_id", alerts, seq=None,
-                        order=["alert_type", "store_id", "product_id", "reference_id", "message"])
-    return AlertRun(counts, keyed.select(*alerts.columns))
+    return AlertRun(counts, keyed_alerts(added, alerts))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.expressions import as_datetime, lit_ts, whole_days_between
-from stockflow.functions.scan import running
+from stockflow.functions.scan import block, running
 
 EXPIRY_WINDOW_DAYS = 30
 
@@ -93,6 +93,9 @@ def fefo_records(batches: DataFrame) -> DataFrame:
               .select("product_id", "store_id", "batch_id", "expiry_date", "remaining_quantity"))
     scanned = running(active, ["product_id", "store_id"],
                       [F.col("expiry_date").asc_nulls_first(), F.col("batch_id")],
+                      # Received batches have no expiry date yet: those are cut by batch id.
+                      [F.coalesce(F.unix_date(F.to_date("expiry_date")), F.lit(-2 ** 31)),
+                       F.when(F.col("expiry_date").isNull(), block("batch_id")).otherwise(0)],
                       "remaining_quantity", "max", inclusive=False, out="_prev")
     return (scanned.filter(F.col("_prev").isNull() | (F.col("remaining_quantity") > F.col("_prev")))
             .select("product_id", "store_id", "batch_id", "remaining_quantity"))
@@ -106,7 +109,7 @@ def fefo_pick(requests: DataFrame, batches: DataFrame, key: str = "seq") -> Data
     takes the last record seen (the smallest remaining that still covers it).
     No request is paired with more than one batch, so nothing grows with the
     number of batches per product, and the ordered scan is split across tasks
-    by value ranges, so a hot (product, store) is not one task's work.
+    by quantity and request number, so a hot (product, store) is not one task's work.
     Returns (key, batch_id), batch_id null when no single batch covers the
     whole quantity.
     """
@@ -123,7 +126,9 @@ def fefo_pick(requests: DataFrame, batches: DataFrame, key: str = "seq") -> Data
                                        F.lit(None).cast("long").alias("batch_id"))))
     # Largest quantity first; at equal quantity the record comes before the request.
     scanned = running(events, ["product_id", "store_id"],
-                      [-F.col("_v"), -F.col("_kind"), F.col(key)], "batch_id", "last", out="_pick")
+                      [-F.col("_v"), -F.col("_kind"), F.col(key)],
+                      [-F.col("_v"), F.when(F.col("_kind") == 0, block(key)).otherwise(-2 ** 62)],
+                      "batch_id", "last", out="_pick")
     picked = scanned.filter(F.col("_kind") == 0).select(key, F.col("_pick").alias("batch_id"))
     return requests.select(key).join(picked, key, "left")
 

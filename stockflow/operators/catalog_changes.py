@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.expressions import is_blank
 from stockflow.functions.keys import assign_keys
-from stockflow.functions.scan import running
+from stockflow.functions.scan import block, running
 from stockflow.functions.stages import Materialize, lazy
 from stockflow.functions.validation import phone_ok
 
@@ -119,7 +119,7 @@ def apply_product_changes(requests: DataFrame, products: DataFrame, categories:
               .join(products.select("product_id", F.col("unit_price").alias("_stored")),
                     "product_id", "left"))
     # The price just before an edit: the previous accepted edit's, else the stored one.
-    before = running(prices, ["product_id"], [F.col("seq")], "new_price", "last",
+    before = running(prices, ["product_id"], [F.col("seq")], [block("seq")], "new_price", "last",
                      inclusive=False, out="_before")
     price_log = (before.withColumn("old_price", F.coalesce(F.col("_before"), F.col("_stored")))
                  .filter(F.col("old_price") != F.col("new_price"))

@@ -39,7 +39,12 @@ def parse_items(orders: DataFrame) -> DataFrame:
     blanks are trimmed.
     """
     text = F.col("items_json")
-    is_array = F.ltrim(text).startswith("[")
+    # One array and nothing around it but JSON white space. The parser skips what follows a
+    # value, so the text is also read as a member of an object and as the one item of an
+    # array: anything after it breaks one of the two.
+    is_array = text.rlike(r"(?s)^[ \t\r\n]*\[.*\][ \t\r\n]*$") & F.from_json(
+        F.concat(F.lit('{"a":'), text, F.lit(',"z":1}')), "a string, z int")["z"].isNotNull() & (
+        F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1)
     # JSON keys match case-sensitively, but struct fields resolve without
     # case, so each spelling gets its own parse; both arrays align by position.
     pascal = F.when(is_array, F.from_json(text, _item_schema(PASCAL_KEYS)))
@@ -75,18 +80,19 @@ def merge_items(items: DataFrame) -> DataFrame:
     """Kept items (quantity >= 1, cost > 0) merged per (seq, product).
 
     Quantities add and the first kept cost in array order wins; lines are
-    numbered by the array position of each product's first kept item.
+    numbered by the array position of each product's first kept item. A sum
+    beyond the column's range is null, and its order is refused.
     """
     kept = items.filter((F.col("quantity") >= 1) & (F.col("unit_cost") > 0))
     first = F.min(F.struct(F.col("pos"), F.col("unit_cost").alias("c")))
     merged = (kept.groupBy("seq", "product_id")
-              .agg(F.sum(F.col("quantity").cast("long")).cast("int").alias("quantity"),
+              .agg(F.sum(F.col("quantity").cast("long")).try_cast("int").alias("quantity"),
                    first.alias("_f"))
               .select("seq", "product_id", "quantity", F.col("_f.c").alias("unit_cost"),
                       F.col("_f.pos").alias("_pos")))
     number = F.row_number().over(Window.partitionBy("seq").orderBy("_pos"))
     return (merged.withColumn("line_no", number.cast("int"))
-            .withColumn("subtotal", (F.col("quantity") * F.col("unit_cost")).cast(MONEY))
+            .withColumn("subtotal", (F.col("quantity") * F.col("unit_cost")).try_cast(MONEY))
             .select("seq", "line_no", "product_id", "quantity", "unit_cost", "subtotal"))
 
 
@@ -117,7 +123,8 @@ def post_purchase_orders(purchases: DataFrame, suppliers: DataFrame, stores: Dat
                        .select("seq").distinct().withColumn("_bad_product", F.lit(True)))
     merged = materialize(merge_items(items))
     counts = merged.groupBy("seq").agg(F.count(F.lit(1)).cast("int").alias("_lines"),
-                                       F.sum("subtotal").cast(MONEY).alias("_total"))
+                                       F.sum("subtotal").try_cast(MONEY).alias("_total"),
+                                       F.bool_or(F.col("subtotal").isNull()).alias("_too_large"))
     checked = (orders
                .join(suppliers.select("supplier_id", F.lit(True).alias("_sup")), "supplier_id", "left")
                .join(stores.select("store_id", F.lit(True).alias("_store")), "store_id", "left")
@@ -130,7 +137,8 @@ def post_purchase_orders(purchases: DataFrame, suppliers: DataFrame, stores: Dat
               .when(F.col("_parse").isNotNull(), F.col("_parse"))
               .when(F.col("_sup").isNull() | F.col("_store").isNull()
                     | F.coalesce("_bad_product", F.lit(False)), F.lit("unknown key"))
-              .when(F.coalesce("_lines", F.lit(0)) == 0, F.lit("bad items")))
+              .when((F.coalesce("_lines", F.lit(0)) == 0) | F.col("_too_large") | F.col("_total").isNull(),
+                    F.lit("bad items")))
     checked = materialize(checked.withColumn("reason", reason))
 
     accepted = assign_keys(checked.filter(F.col("reason").isNull()), "invoice_id", invoices)

@@ -85,7 +85,7 @@ def inventory_summary(products: DataFrame, inventory: DataFrame, store: int | No
         F.count_distinct("product_id").cast("long").alias("total_products"),
         F.coalesce(F.sum(q * F.col("unit_price")), F.lit(0)).cast(TOTAL).alias("total_value"),
         count_where((q > 0) & (q <= r)).alias("low_count"),
-        count_where((q > 0) & (q * 2 <= r)).alias("critical_count"),
+        count_where((q > 0) & (q.cast("long") * 2 <= r)).alias("critical_count"),
         count_where(q == 0).alias("out_count"),
     )
 
@@ -227,7 +227,7 @@ def inventory_summary_by_store(stores: DataFrame, inventory: DataFrame,
         F.count_distinct("product_id").cast("long").alias("total_products"),
         F.sum(q * F.col("unit_price")).alias("total_value"),
         count_where((q > 0) & (q <= r)).alias("low_count"),
-        count_where((q > 0) & (q * 2 <= r)).alias("critical_count"),
+        count_where((q > 0) & (q.cast("long") * 2 <= r)).alias("critical_count"),
         count_where(q == 0).alias("out_count"),
     )
     out = stores.select("store_id").join(agg, "store_id", "left")

@@ -49,7 +49,14 @@ def original_line_prices(requests: DataFrame, invoices: DataFrame) -> DataFrame:
 def post_returns(returns_req: DataFrame, invoices: DataFrame, inventory: DataFrame,
                  ledger: DataFrame, existing_returns: DataFrame | None = None,
                  materialize: Materialize = lazy) -> ReturnPosting:
-    """Post de-duplicated return requests (one row per seq)."""
+    """Post de-duplicated return requests (one row per seq).
+
+    New return ids continue above ``existing_returns`` or, without that table,
+    above the return numbers that the ledger's Return rows refer to.
+    """
+    if existing_returns is None:
+        existing_returns = (ledger.filter(F.col("transaction_type") == "Return")
+                            .select(F.col("reference_id").alias("return_id")))
     req = returns_req.select(
         "seq", "ts", "invoice_id", "product_id", "quantity", "notes",
         F.coalesce("store_id", F.lit(DEFAULT_RETURN_STORE)).cast("long").alias("store_id"),

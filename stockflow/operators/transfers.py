@@ -219,7 +219,7 @@ def post_shelf_transfers(transfers: DataFrame, inventory: DataFrame, batches: Da
     accepted = results.filter(F.col("status") == "accepted")
 
     moved = (accepted.groupBy("product_id", "store_id")
-             .agg(F.sum(F.col("quantity").cast("long")).alias("_moved"), F.max("ts").alias("_ts")))
+             .agg(F.sum(F.col("quantity").cast("long")).alias("_moved"), F.max_by("ts", "seq").alias("_ts")))
     inventory_out = (inventory.join(moved, ["product_id", "store_id"], "left")
                      .select("inventory_id", "product_id", "store_id",
                              (F.col("quantity_on_hand") + F.coalesce("_moved", F.lit(0)))

@@ -47,6 +47,35 @@ def apply_customer_changes(spark: SparkSession, base: str) -> DataFrame:
     return C.apply_customer_changes(requests_of(t.requests, *CUSTOMER_KINDS), t.customers).customers
 
 
+def write_customer_changes(spark: SparkSession, base: str, out_dir: str) -> None:
+    t = Tables(spark, base)
+    ch = C.apply_customer_changes(requests_of(t.requests, *CUSTOMER_KINDS), t.customers)
+    write_table(ch.customers, f"{out_dir}/customers")
+    write_table(ch.rejects, f"{out_dir}/rejects")
+
+
+def _write_change(change: M.Change, out_dir: str, name: str) -> None:
+    write_table(change.table, f"{out_dir}/{name}")
+    write_table(change.rejects, f"{out_dir}/rejects")
+
+
+def write_supplier_changes(spark: SparkSession, base: str, out_dir: str) -> None:
+    t = Tables(spark, base)
+    _write_change(M.apply_supplier_changes(requests_of(t.requests, "supplier_update", "supplier_delete"),
+                                           t.suppliers, t.invoices), out_dir, "suppliers")
+
+
+def write_delivery_updates(spark: SparkSession, base: str, out_dir: str) -> None:
+    t = Tables(spark, base)
+    _write_change(M.apply_delivery_updates(requests_of(t.requests, "delivery_status"), t.invoices), out_dir, "deliveries")
+
+
+def write_batch_status_changes(spark: SparkSession, base: str, out_dir: str) -> None:
+    t = Tables(spark, base)
+    _write_change(M.apply_batch_status_changes(requests_of(t.requests, "batch_expire", "batch_deplete"),
+                                               t.batches), out_dir, "batches")
+
+
 def apply_supplier_changes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return M.apply_supplier_changes(requests_of(t.requests, "supplier_update", "supplier_delete"),

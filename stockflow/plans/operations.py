@@ -6,11 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stockflow.functions.stages import reliable
 from stockflow.operators import alerts as A
 from stockflow.plans.reporting import REPORT_AS_OF
+from stockflow.schemas import TABLES
 from stockflow.sources.requests import ingest_requests as ingest, write_routed
-from stockflow.sources.tables import Tables, write_table
+from stockflow.sources.tables import Tables, read_written, write_table
 
 
 def refresh_alerts(spark: SparkSession, base: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
@@ -30,19 +33,48 @@ def nightly_alert_run(spark: SparkSession, base: str, as_of: dt.datetime = REPOR
     return A.nightly_alert_run(t.inventory, t.products, t.batches, t.alerts, as_of, user).counts
 
 
+def _run_stamp(as_of: dt.datetime) -> str:
+    return as_of.strftime("%Y%m%dT%H%M%S")
+
+
+def alerts_before(t: Tables, out_dir: str, run: str) -> DataFrame:
+    """The alerts table with what all runs but ``run`` appended to it."""
+    schema = T.StructType([*TABLES["alerts"], T.StructField("run", T.StringType())])
+    appended = read_written(t.spark, f"{out_dir}/new_alerts", schema).filter(F.col("run") != run)
+    return t.alerts.unionByName(appended.drop("run"))
+
+
+def _append_alerts(rows: DataFrame, out_dir: str, run: str) -> None:
+    """Write a run's alerts as its own partition, which a rerun after a stop replaces."""
+    # Stored first: the rows were derived from the folder that they go to.
+    write_table(reliable(rows).withColumn("run", F.lit(run)), f"{out_dir}/new_alerts", partition_by=["run"])
+
+
 def write_nightly_alert_run(spark: SparkSession, base: str, out_dir: str,
                             as_of: dt.datetime = REPORT_AS_OF, user: int = 1) -> None:
-    """Append the run's alerts as the partition of its report time.
+    """Append the alerts of all three kinds that earlier runs have not raised yet.
 
-    The new rows land in ``out_dir/new_alerts/run=<as_of>``; with dynamic
-    partition overwrite a rerun after a stop replaces that partition instead
-    of appending to it, so no alert is written twice.
+    The new rows land in ``out_dir/new_alerts/run=<as_of>``.
     """
-    t = Tables(spark, base)
-    run = A.nightly_alert_run(t.inventory, t.products, t.batches, t.alerts, as_of, user)
-    stamp = as_of.strftime("%Y%m%dT%H%M%S")
-    write_table(run.new_alerts.withColumn("run", F.lit(stamp)), f"{out_dir}/new_alerts",
-                partition_by=["run"])
+    t, run = Tables(spark, base), _run_stamp(as_of)
+    made = A.nightly_alert_run(t.inventory, t.products, t.batches, alerts_before(t, out_dir, run), as_of, user)
+    _append_alerts(made.new_alerts, out_dir, run)
+
+
+def write_refreshed_alerts(spark: SparkSession, base: str, out_dir: str,
+                           as_of: dt.datetime = REPORT_AS_OF) -> None:
+    """Append new low-stock and batch-expiry alerts under ``out_dir/new_alerts``."""
+    t, run = Tables(spark, base), f"refresh-{_run_stamp(as_of)}"
+    alerts = alerts_before(t, out_dir, run)
+    _append_alerts(A.keyed_alerts(A.refresh_alerts(t.inventory, t.products, t.batches, alerts, as_of), alerts), out_dir, run)
+
+
+def write_expiry_warnings(spark: SparkSession, base: str, out_dir: str,
+                          as_of: dt.datetime = REPORT_AS_OF, user: int = 1) -> None:
+    """Append new expiry warnings under ``out_dir/new_alerts``."""
+    t, run = Tables(spark, base), f"warnings-{_run_stamp(as_of)}"
+    alerts = alerts_before(t, out_dir, run)
+    _append_alerts(A.keyed_alerts(A.expiry_warnings(t.batches, alerts, as_of, user), alerts), out_dir, run)
 
 
 def ingest_requests(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -61,6 +62,47 @@ def test_nightly_alert_run_appends_once(spark, sf0001, tmp_path):
     assert sum(counts.values()) == n and set(counts) == {"LowStock", "Expiry", "Expiry Warning"}
 
 
+def test_later_alert_runs_remember_earlier_ones(spark, sf0001, tmp_path):
+    out = str(tmp_path / "alerts")
+    for day in (1, 2):
+        operations.write_nightly_alert_run(spark, sf0001, out, dt.datetime(2025, 1, day))
+    operations.write_refreshed_alerts(spark, sf0001, out, dt.datetime(2025, 1, 2))
+    operations.write_expiry_warnings(spark, sf0001, out, dt.datetime(2025, 1, 2))
+    made = spark.read.parquet(f"{out}/new_alerts")
+    low = made.filter("alert_type = 'LowStock'")
+    assert made.select("alert_id").distinct().count() == made.count()
+    assert low.select("product_id", "store_id").distinct().count() == low.count() > 0
+    assert made.filter("run like 'refresh%' or run like 'warnings%'").count() == 0
+
+
+def test_change_jobs_write_tables_and_rejects(spark, sf0001, tmp_path):
+    source = Tables(spark, sf0001)
+    for job, name, rows in ((changes.write_customer_changes, "customers", changes.apply_customer_changes(spark, sf0001)),
+                            (changes.write_supplier_changes, "suppliers", changes.apply_supplier_changes(spark, sf0001)),
+                            (changes.write_delivery_updates, "deliveries", changes.apply_delivery_updates(spark, sf0001)),
+                            (changes.write_batch_status_changes, "batches", source.batches)):
+        for _ in range(2):
+            job(spark, sf0001, str(tmp_path / name))
+        assert spark.read.parquet(str(tmp_path / name / name)).count() == rows.count()
+        assert spark.read.parquet(str(tmp_path / name / "rejects")).columns == ["seq", "reason"]
+
+
+def test_streamed_checkouts_keep_their_keys_apart(spark, sf0001, tmp_path):
+    base, out = tmp_path / "shop", f"file://{tmp_path}/out"
+    for name in ("products", "customers", "stores", "inventory", "invoices", "inventory_transactions"):
+        getattr(Tables(spark, sf0001), name).coalesce(1).write.parquet(str(base / f"{name}.parquet"))
+    Tables(spark, sf0001).requests.repartition(3, "seq").write.parquet(str(base / "requests.parquet"))
+    for _ in range(2):
+        streams.start_checkout_postings(spark, str(base), out).awaitTermination()
+    results = spark.read.parquet(f"{out}/results")
+    accepted = results.filter("status = 'accepted'")
+    batch = posting.post_checkouts(spark, sf0001)
+    assert results.select("batch_id").distinct().count() == 3
+    assert accepted.select("invoice_id").distinct().count() == accepted.count()
+    kept = ["seq", "status", "reason", "total_amount", "points"]
+    assert results.select(kept).exceptAll(batch.select(kept)).isEmpty() and results.count() == batch.count()
+
+
 def test_request_routing(spark, sf0001, tmp_path):
     out = str(tmp_path / "intake")
     operations.write_ingested_requests(spark, sf0001, out)

@@ -313,3 +313,22 @@ def test_transfer_notes_and_stock_time(spark, ex):
     assert (row.quantity_on_hand, row.quantity_stored, row.last_updated) == (8, 7, T("2024-01-10 09:00:00"))
     after = {r.seq: (r.stored_after, r.on_hand_after) for r in post.results.collect()}
     assert after == {1: (8, 7), 2: (7, 8), 3: (None, None)}
+
+
+def test_item_lists_must_be_one_array_and_overflow_rejects_its_order_only(ex):
+    item = '{"ProductId":"1","Quantity":%d,"UnitCost":2}'
+    good, big = "[" + item % 3 + "]", "[" + item % 2_000_000_000 + "," + item % 2_000_000_000 + "]"
+    texts = [good, " \n\t" + good + "\r\n", good + " junk", good + "," + good, good + ',"b":[]', "[" + good[:-1], "{}", big, good]
+    reqs = ex.requests([{"seq": k, "kind": "purchase", "user_id": 1, "supplier_id": 1, "store_id": 1, "items_json": t}
+                        for k, t in enumerate(texts)])
+    post = purchasing.post_purchase_orders(reqs, ex.suppliers, ex.stores, ex.products, ex.inventory, ex.invoices, ex.batches, ex.ledger)
+    assert {r.seq: r.reason for r in post.results.collect()} == {
+        0: None, 1: None, 2: "bad items", 3: "bad items", 4: "bad items", 5: "bad items", 6: "bad items", 7: "bad items", 8: None}
+
+
+def test_one_huge_cart_does_not_stop_the_others(ex):
+    line = {"line_no": 1, "product_id": 1, "quantity": 2_000_000_000, "unit_price": D("1.00")}
+    reqs = ex.requests([{"seq": 1, "kind": "sale", "cart": [line, {**line, "line_no": 2}]},
+                        {"seq": 2, "kind": "sale", "cart": [{**line, "quantity": 2}]}])
+    post = checkout.post_checkouts(reqs, ex.products, ex.customers, ex.stores, ex.inventory, ex.invoices, ex.ledger)
+    assert {r.seq: r.reason for r in post.results.collect()} == {1: "quantity too large", 2: None}
