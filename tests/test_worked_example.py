@@ -315,13 +315,15 @@ def test_transfer_notes_and_stock_time(spark, ex):
     assert after == {1: (8, 7), 2: (7, 8), 3: (None, None)}
 
 
-def test_item_lists_must_be_one_array_and_overflow_rejects_its_order_only(ex):
+def test_item_lists_must_be_one_array_and_overflow_rejects_its_order_only(spark, ex):
+    # Broken item lists, made up for the test.
+    suppliers = table(spark, "suppliers", [{"supplier_id": 1, "supplier_name": "Acme"}])
     item = '{"ProductId":"1","Quantity":%d,"UnitCost":2}'
     good, big = "[" + item % 3 + "]", "[" + item % 2_000_000_000 + "," + item % 2_000_000_000 + "]"
     texts = [good, " \n\t" + good + "\r\n", good + " junk", good + "," + good, good + ',"b":[]', "[" + good[:-1], "{}", big, good]
     reqs = ex.requests([{"seq": k, "kind": "purchase", "user_id": 1, "supplier_id": 1, "store_id": 1, "items_json": t}
                         for k, t in enumerate(texts)])
-    post = purchasing.post_purchase_orders(reqs, ex.suppliers, ex.stores, ex.products, ex.inventory, ex.invoices, ex.batches, ex.ledger)
+    post = purchasing.post_purchase_orders(reqs, suppliers, ex.stores, ex.products, ex.inventory, ex.invoices, ex.batches, ex.ledger)
     assert {r.seq: r.reason for r in post.results.collect()} == {
         0: None, 1: None, 2: "bad items", 3: "bad items", 4: "bad items", 5: "bad items", 6: "bad items", 7: "bad items", 8: None}
 
