@@ -13,8 +13,9 @@ join is exact and works in four steps:
 3. Within a block, T-occurrence search: an inverted index lists the sets that hold each
    n-gram, and a set is similar to another only if it occurs in T of the other's lists. Short
    lists are merged and counted; the few longest are only probed, by binary search, for
-   what the merge left over (DivideSkip). A block too large for one task is cut into chunks
-   and every pair of chunks is searched on its own.
+   what the merge left over (DivideSkip). A block too large for one task is cut by set size,
+   so that only neighbouring sizes meet; what is still too large is cut into chunks and
+   every pair of chunks is searched on its own.
 4. Links become components.
 
 A document with fewer words than the n-gram length has its whole word sequence as its only
@@ -24,6 +25,7 @@ an id are left out. Rows that repeat an id are each answered for their own text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +40,7 @@ from stockflow.llm.words import as_long, mix, text_slices, window_hashes, word_h
 #: N-grams that one task indexes at a time.
 INDEXED_GRAMS = 1_500_000
 #: Sets of fewer n-grams are not told apart by sketch, nor are keys with more documents.
-SKETCHED_GRAMS, SKETCHED_RUN = 64, 4096
+SKETCHED_GRAMS, SKETCHED_RUN = 32, 4096
 SKETCH_BITS = 128
 _LEVEL, _SEGMENT = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
@@ -162,11 +164,12 @@ def _candidate_links(rows: DataFrame, percent: int) -> DataFrame:
     """Link documents of a key whose sketches are near; the documents of a very frequent key are all linked."""
     most = most_differing_bits(percent)
 
-    def link(docs: np.ndarray, bits: np.ndarray, small: np.ndarray) -> list[tuple[int, int]]:
-        group, out = np.arange(len(docs)), []
+    def link(docs: np.ndarray, bits: np.ndarray, size: np.ndarray) -> list[tuple[int, int]]:
+        group, out, small = np.arange(len(docs)), [], size < SKETCHED_GRAMS
         for at in range(1, len(docs)):
             far = np.bitwise_count(bits[:at] ^ bits[at]).sum(1)
-            for other in np.unique(group[:at][(far <= most) | small[:at] | small[at]]).tolist():
+            fits = 100 * np.minimum(size[:at], size[at]) >= percent * np.maximum(size[:at], size[at])
+            for other in np.unique(group[:at][fits & ((far <= most) | small[:at] | small[at])]).tolist():
                 out.append((int(docs[other]), int(docs[at])))
                 group[:at][group[:at] == other] = at
         return out
@@ -178,7 +181,7 @@ def _candidate_links(rows: DataFrame, percent: int) -> DataFrame:
             docs, left, right, size = (np.concatenate([h[k] for h in held]) for k in range(4))
             if lead is not None or len(docs) > SKETCHED_RUN:
                 return [(int(docs[0] if lead is None else lead), d) for d in docs.tolist()]
-            return link(docs, np.stack([left, right], 1).view(np.uint64), size < SKETCHED_GRAMS)
+            return link(docs, np.stack([left, right], 1).view(np.uint64), size)
 
         for batch in batches:
             keys, *columns = (c.to_numpy() for c in batch.columns)
@@ -252,11 +255,14 @@ class GramIndex:
 
 
 def _search_groups(rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """Search each group of (block, i, j) and link similar sets; small groups share an index."""
-    def links(docs: list, copies: list, groups: list, parts: list, sets: list) -> pa.RecordBatch:
-        index, parts = GramIndex(sets), np.array(parts)
+    """Search each group of (block, band, i, j) and link similar sets; small groups share an index.
+
+    Two sets that are both ``upper`` meet in the next band and are left to it.
+    """
+    def links(docs: list, copies: list, groups: list, parts: list, uppers: list, sets: list) -> pa.RecordBatch:
+        index, parts, uppers = GramIndex(sets), np.array(parts), np.array(uppers)
         weight, degree = np.array(copies), np.zeros(len(sets), np.int64)
-        crossing = np.array([g[1] != g[2] for g in groups])
+        crossing = np.array([g[2] != g[3] for g in groups])
         root, parent = np.arange(len(sets)), list(range(len(sets)))
 
         def top(x: int) -> int:
@@ -268,6 +274,8 @@ def _search_groups(rows: DataFrame, width: int, percent: int) -> DataFrame:
             near = index.search(at, percent)
             if crossing[at]:
                 near = near[parts[near] != parts[at]]
+            if uppers[at]:
+                near = near[~uppers[near]]
             if len(near):
                 degree[at] += weight[near].sum()
                 degree[near] += weight[at]
@@ -280,25 +288,25 @@ def _search_groups(rows: DataFrame, width: int, percent: int) -> DataFrame:
                                            pa.array([docs[top(x)] for x in linked.tolist()], pa.int64()), pa.array(degree[linked])], names=["a", "b", "links"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[list, ...] = ([], [], [], [], [])
+        held: tuple[list, ...] = ([], [], [], [], [], [])
         grams = 0
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
-                columns = [rows.column(c).to_pylist() for c in ("doc", "copies", "block", "i", "j", "part", "one")]
-                for one_set, doc, copies, block, i, j, part, one in zip(gram_sets(data, offsets, width), *columns):
-                    group = (block, i, j)
+                columns = [rows.column(c).to_pylist() for c in ("doc", "copies", "block", "band", "i", "j", "part", "upper", "one")]
+                for one_set, doc, copies, block, band, i, j, part, upper, one in zip(gram_sets(data, offsets, width), *columns):
+                    group = (block, band, i, j)
                     if held[2] and held[2][-1] != group and grams >= INDEXED_GRAMS // 4:
                         yield links(*held)
-                        held, grams = ([], [], [], [], []), 0
+                        held, grams = ([], [], [], [], [], []), 0
                     if digest(one_set)[0] == one:
                         salt = mix(np.array([hash(group) & (1 << 63) - 1], np.uint64))
-                        for column, value in zip(held, (doc, copies, group, part, one_set ^ salt)):
+                        for column, value in zip(held, (doc, copies, group, part, upper, one_set ^ salt)):
                             column.append(value)
                         grams += len(one_set)
         if held[0]:
             yield links(*held)
 
-    return (rows.repartition("block", "i", "j").sortWithinPartitions("block", "i", "j", "part", "doc")
+    return (rows.repartition("block", "band", "i", "j").sortWithinPartitions("block", "band", "i", "j", "part", "doc")
             .mapInArrow(run, "a long, b long, links long"))
 
 
@@ -323,10 +331,16 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
     blocks = components(near).withColumnsRenamed({"node": "lead", "component": "block"})
 
     rows = members.where("doc = lead").dropDuplicates(["lead", *same]).join(blocks, "lead")
-    chunks = rows.groupBy("block").agg(F.ceil(2 * F.sum("size") / INDEXED_GRAMS).cast("int").alias("chunks"))
-    part = F.pmod(F.xxhash64("lead"), F.col("chunks")).cast("int")
-    rows = rows.join(chunks, "block").withColumn("part", part).withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
-    rows = rows.select(F.col("lead").alias("doc"), "copies", "block", "one", "part",
+    # Similar sets lie in the same size level or in neighbouring ones; a band holds two levels.
+    needed = F.ceil(2 * F.sum("size") / INDEXED_GRAMS).cast("int")
+    rows = rows.join(rows.groupBy("block").agg(needed.alias("cuts")), "block")
+    step = math.log(max(100 / percent, 1.01)) * 1.001
+    rows = rows.withColumn("level", F.when(F.col("cuts") > 1, F.floor(F.log("size") / step)).otherwise(0).cast("int"))
+    rows = rows.withColumn("band", F.explode(F.when(F.col("cuts") > 1, F.array(F.col("level") - 1, "level")).otherwise(F.array("level"))))
+    rows = rows.join(rows.groupBy("block", "band").agg(needed.alias("chunks")), ["block", "band"])
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("lead"), F.col("chunks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
+    rows = rows.select(F.col("lead").alias("doc"), "copies", "block", "band", "one", "part", (F.col("level") > F.col("band")).alias("upper"),
                        F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
     found = reliable(_search_groups(rows.join(texts, "doc"), width, percent))
 
