@@ -32,7 +32,7 @@ LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 0
 #: Code points that count as white space.
 SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 SHORT_ENDINGS, LONG_ENDINGS = "stmd", ("re", "ve", "ll")
-CACHED_PIECES = 400_000
+CACHED_PIECES = 150_000
 #: Longer pieces are merged one at a time with a heap, so that their cost stays near linear.
 SHORT_PIECE = 48
 _NONE = np.int64(1) << 40
