@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import audits, batches as B, listings as L, reports as R
+from stockflow.operators import analysis, audits, batches as B, listings as L, reports as R
 from stockflow.sources.requests import requests_of
 from stockflow.sources.tables import Tables, write_table
 
@@ -253,3 +253,35 @@ def approx_basket_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_top_selling_products(spark: SparkSession, base: str) -> DataFrame:
     return audits.approx_top_selling_products(Tables(spark, base).invoices)
+
+
+# --- purchasing, profit, baskets and references -----------------------------------------
+
+def purchase_proposals(spark: SparkSession, base: str, as_of: dt.datetime | str = REPORT_AS_OF) -> DataFrame:
+    t = Tables(spark, base)
+    return analysis.purchase_proposals(t.inventory, t.products, t.invoices, as_of)
+
+
+def profit_analysis(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return analysis.profit_analysis(t.invoices, t.products)
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return analysis.products_bought_together(Tables(spark, base).invoices)
+
+
+def _referring_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    t = Tables(spark, base)
+    return {name: getattr(t, name) for table, _, target in analysis.REFERENCES for name in (table, target)}
+
+
+def check_references(spark: SparkSession, base: str) -> DataFrame:
+    return analysis.check_references(_referring_tables(spark, base))
+
+
+def write_reference_check(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Write the counts per reference and every row whose key names no record."""
+    tables = _referring_tables(spark, base)
+    write_table(analysis.check_references(tables), f"{out_dir}/references")
+    write_table(analysis.orphan_rows(tables), f"{out_dir}/orphans")
