@@ -4,14 +4,17 @@ Strict patterns find e-mail addresses, IPv4 addresses, payment cards and interna
 numbers; their spans are always kept. Loose generators propose further spans of the same
 kinds, overlapping ones included: addresses written with "(at)", numbers with unusual or
 missing signs. Boosted trees judge them by format and context. They learn from a bounded
-sample of documents, where a candidate counts as personal data if it covers a strict span of
-its kind; the threshold is the lowest at which held-back candidates are nearly all right.
+sample of documents, in which strict spans are written anew in loose forms ("(at)", no "+",
+other separators) where they stand. Counterexamples are numbers and mentions of a similar look,
+and loose candidates that follow no word like "call" or "mail". The threshold is the lowest at
+which held-back candidates are nearly all right.
 
 Offsets count code points, end exclusive. Null and empty texts have no spans.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,13 +33,15 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOOSE = {
-    "email": re.compile(r"(?<![^\s<(,;:])[\w.%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,63}){1,8}"),
+    "email": re.compile(r"(?<![^\s<(,;:])[\w.%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}(?:(?:\.| \. | ?(?:\(dot\)|\[dot\]) ?)[\w-]{1,63}){1,8}"),
     "ip": re.compile(r"(?<!\w)[0-9]{1,3}(?: ?[.,] ?[0-9]{1,3}){3}(?!\w)"),
     "card": re.compile(r"(?<!\w)[0-9](?:[ ./_-]{0,2}[0-9]){11,18}(?!\w)"),
     "phone": re.compile(r"(?<!\w)[+(]{0,2}[0-9](?:[ ()./-]{0,3}[0-9]){6,14}(?!\w)"),
 }
 HINTS = re.compile(r"mail|phone|tel|call|fax|mobil|card|carte|karte|tarjeta|visa|ip|host|server|contact", re.I)
 DIGIT, AT_SIGN = re.compile(r"[0-9]"), re.compile(r"@|\(at\)|\[at\]")
+#: Common numbers that look like phone numbers; each # stands for a digit.
+NUMBERS = ("20##-0#-1#", "1#.0#.19##", "19##-20##", "0#/1#/20##", "20##-0#-1# 1#", "# ### ###", "## ### ###", "#.#######", "978-#-##-######-#")
 SPAN = "array<struct<kind:string,start:int,end:int,strict:boolean,score:double>>"
 Span = tuple[int, int, str]
 
@@ -93,6 +98,55 @@ def features(text: str, span: Span) -> list[float]:
     ]
 
 
+def rewritten(text: str, span: Span) -> list[tuple[str, bool]]:
+    """A strict span in loose forms (true), and similar texts that are no personal data (false)."""
+    start, end, kind = span
+    body = text[start:end]
+    pick, groups, digits = random.Random(body), re.findall(r"[0-9]+", body), _digits(body)
+    if kind == "email":
+        name, domain = body.split("@")
+        dot = pick.choice((".", ".", "(dot)", " [dot] ", " (dot) "))
+        return [(name + at + domain.replace(".", dot), True) for at in pick.sample((" (at) ", "(at)", " [at] ", "[at]", " @ "), 2)] + [
+            (f"{name} @{domain}", False), (f"{pick.randint(1, 99)} @ {pick.randint(1, 99)}.{pick.randint(10, 99)}", False)]
+    if kind == "ip":
+        sign, large = pick.choice((" . ", ". ", " .")), list(groups)
+        large[pick.randrange(4)] = str(pick.randint(256, 999))
+        return [(sign.join(groups), True), (sign.join(large), False), (pick.choice((", ", ",")).join(groups), False)]
+    if kind == "card":
+        sign, wrong = pick.choice((".", "/", "_", "  ", " -")), digits[:-1] + str((int(digits[-1]) + pick.randint(1, 9)) % 10)
+        return [(sign.join(re.findall(".{1,4}", d)), d == digits) for d in (digits, wrong)] + [(wrong, False)]
+    plain = body[1:]
+    local = re.sub(r"^[0-9]{1,3}[ ().-]+", "", plain)
+    sign = pick.choice(" -./")
+    forms = {plain, re.sub(r"[()]", "", local), sign.join(groups), sign.join(re.findall(r"[0-9]+", local))} - {digits}
+    # Digits alone are a phone number only behind a word that says so.
+    return [(f, True) for f in sorted(forms) if len(_digits(f)) >= 7] + [(digits, bool(HINTS.search(text[max(0, start - 30):start])))] + [
+        (re.sub("#", lambda _: str(pick.randint(0, 9)), number), False) for number in pick.sample(NUMBERS, 3)]
+
+
+def examples(text: str) -> list[tuple[list[float], bool]]:
+    """Features of loose candidates and whether they are personal data."""
+    strict, found = strict_spans(text), []
+
+    def apart(span: Span, spans: list[Span]) -> bool:
+        return all(span[1] <= s or span[0] >= e for s, e, _ in spans)
+
+    for span in strict:
+        before, after = text[max(0, span[0] - 60):span[0]], text[span[1]:span[1] + 60]
+        for form, personal in rewritten(text, span):
+            changed, start, end = before + form + after, len(before), len(before) + len(form)
+            known = strict_spans(changed)
+            for c in candidates(changed):
+                shared = min(end, c[1]) - max(start, c[0])
+                if shared > 0 and apart(c, known):
+                    whole = shared >= 0.8 * max(end - start, c[1] - c[0])
+                    found.append((features(changed, c), personal and whole and c[2] == span[2]))
+    # With a "+", or behind a word like "call", a number may well be personal data that the strict patterns miss.
+    found += [(features(text, c), False) for c in candidates(text)
+              if apart(c, strict) and text[c[0]] != "+" and not HINTS.search(text[max(0, c[0] - 30):c[0]])]
+    return found
+
+
 @dataclass
 class Model:
     trees: BoostedTrees | None
@@ -110,11 +164,9 @@ def fit(docs: DataFrame, text: str = "text", most_docs: int = 20_000, most_candi
         for batch in batches:
             rows, labels = [], []
             for value in batch.column(0).to_pylist():
-                strict = strict_spans(value or "")
-                for start, end, kind in candidates(value or ""):
-                    shared = [min(end, e) - max(start, s) for s, e, k in strict if k == kind]
-                    labels.append(max(shared, default=0) >= 0.8 * (end - start))
-                    rows.append(features(value, (start, end, kind)))
+                for row, personal in examples(value or ""):
+                    rows.append(row)
+                    labels.append(personal)
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.bool_())], names=["x", "y"])
 
     seen = docs.select(text).limit(most_docs).mapInArrow(run, "x array<double>, y boolean").limit(most_candidates).toPandas()

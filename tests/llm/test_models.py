@@ -62,6 +62,17 @@ def test_personal_data_is_redacted(spark):
     assert "[PHONE]" in out[5].text and "version 5.5" in out[5].text
 
 
+def test_loosely_written_personal_data_is_redacted(spark):
+    # Numbers and addresses are made up for the test.
+    pick = random.Random(4)
+    rows = [(k, f"call +1 (724) 555-{pick.randint(1000, 9999)} or mail n{k}@site{k % 9}.example, order {pick.randint(10**9, 10**10)}") for k in range(300)]
+    loose = {1000: ("call 724 555-3457.", "call [PHONE]."), 1001: ("mail ann (at) site.example. Thanks", "mail [EMAIL]. Thanks"),
+             1002: ("due 2024-03-30, 12 @ 3.50 each", "due 2024-03-30, 12 @ 3.50 each")}
+    docs = spark.createDataFrame([*rows, *((k, t) for k, (t, _) in loose.items())], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in personal_data.find(docs, personal_data.fit(docs), redact=True).collect()}
+    assert {k: out[k] for k in loose} == {k: wanted for k, (_, wanted) in loose.items()}
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     pick = random.Random(6)
