@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.llm.boosting import BoostedTrees
@@ -155,21 +157,29 @@ class Model:
 
 def fit(docs: DataFrame, text: str = "text", most_docs: int = 20_000, most_candidates: int = 50_000,
         precision: float = 0.99) -> Model:
-    """Learn from the candidates in at most ``most_docs`` documents, ``most_candidates`` at most.
+    """Learn from the candidates in about ``most_docs`` different texts, ``most_candidates`` at most.
 
-    A third of them is held back to set the threshold. Without both kinds of examples the
+    Both are chosen by hash over the whole table, so its order does not matter. A third of them is held back to set the threshold. Without both kinds of examples the
     model adds nothing.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, labels = [], []
+            rows, labels, keys = [], [], []
             for value in batch.column(0).to_pylist():
-                for row, personal in examples(value or ""):
+                seed = zlib.crc32(value.encode())
+                for number, (row, personal) in enumerate(examples(value)):
                     rows.append(row)
                     labels.append(personal)
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.bool_())], names=["x", "y"])
-
-    seen = docs.select(text).limit(most_docs).mapInArrow(run, "x array<double>, y boolean").limit(most_candidates).toPandas()
+                    keys.append(hash((seed, number)))
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.bool_()), pa.array(keys, pa.int64())],
+                                             names=["x", "y", "key"])
+
+    texts, key = docs.select(text).where(F.col(text) != ""), F.xxhash64(text)
+    different = texts.agg(F.approx_count_distinct(key)).first()[0]
+    if different > most_docs:
+        texts = texts.where(F.pmod(key, F.lit(1 << 30)) < int((1 << 30) * most_docs / different))
+    seen = (texts.dropDuplicates().mapInArrow(run, "x array<double>, y boolean, key long")
+            .orderBy("key").limit(most_candidates).toPandas())
     labels = seen["y"].to_numpy(bool)
     if len(set(labels.tolist())) < 2:
         return Model(None, 1.0)

@@ -73,6 +73,14 @@ def test_loosely_written_personal_data_is_redacted(spark):
     assert {k: out[k] for k in loose} == {k: wanted for k, (_, wanted) in loose.items()}
 
 
+def test_personal_data_is_learned_from_the_whole_table(spark):
+    # Numbers are made up for the test; those to learn from stand at the end of the table.
+    rows = [(k, f"nothing to see in text {k}") for k in range(3000)] + [(k, f"call +1 (724) 555-{k}") for k in range(3000, 6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    model = personal_data.fit(docs, most_docs=1000)
+    assert [s["kind"] for s in personal_data.find_spans("call 724 555-3457.", model)] == ["phone"]
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     pick = random.Random(6)
