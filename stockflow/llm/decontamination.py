@@ -1,14 +1,14 @@
 """Benchmark passages in training documents, found with spaced seeds.
 
 A seed is a fixed mask over a few consecutive words: some positions count, the others are
-ignored, so a window still matches when a word at an ignored position was changed. Seeds of
+ignored, so a window still matches when a word at an ignored position was changed. The masks
+cover two changed words at every distance that fits in a window. Seeds of
 the benchmark items and of the documents are joined by hash. Around each hit the item is laid
 over the document and compared word by word; an item counts as contained when enough of its
 words stand in their places, in one piece or in several with words put in or left out between.
 
-Benchmark windows start at every word and document windows at every ``STRIDE``-th, so an
-unchanged run of ``SPAN + STRIDE - 1`` words is always found. Everything is an ordinary
-DataFrame expression. Null texts and ids match nothing; items shorter than ``SPAN`` words cannot
+Windows start at every word, so an unchanged run of ``SPAN`` words is always found, wherever it
+stands. Everything is an ordinary DataFrame expression. Null texts and ids match nothing; items shorter than ``SPAN`` words cannot
 be told from chance and match nothing.
 """
 
@@ -17,9 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MASKS = ("11101101", "11011011", "10110111")
+MASKS = ("11101101", "11011011", "10110111", "11100111", "11010111", "10111011", "10111101")
 SPAN = len(MASKS[0])
-STRIDE = 3
 #: Seeds of a benchmark that may be sent to every executor; a larger one is joined by shuffle.
 SENT_SEEDS = 1_000_000
 
@@ -29,10 +28,10 @@ def words_of(text: str) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[ \t\n\x0B\f\r]+"), "")
 
 
-def seeds(texts: DataFrame, words: str, stride: int) -> DataFrame:
+def seeds(texts: DataFrame, words: str) -> DataFrame:
     """Add the position and hash of every masked window; texts shorter than a window give no row."""
     last = F.size(words) - SPAN
-    placed = texts.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last, F.lit(stride))))
+    placed = texts.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last)))
     hashes = [F.xxhash64(F.lit(number), *(F.get(words, F.col("at") + k) for k, sign in enumerate(mask) if sign == "1"))
               for number, mask in enumerate(MASKS)]
     return placed.withColumn("seed", F.explode(F.array(*hashes)))
@@ -47,14 +46,14 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id",
     """
     items = (benchmark.select(F.col(item).alias("item_id"), words_of(item_text).alias("item_words"))
              .dropna().dropDuplicates())
-    wanted = seeds(items, "item_words", 1).select("seed", "item_id", F.col("at").alias("item_at")).distinct()
+    wanted = seeds(items, "item_words").select("seed", "item_id", F.col("at").alias("item_at")).distinct()
     texts = docs.select(F.col(doc).alias("doc_id"), words_of(text).alias("words")).dropna()
 
     if wanted.count() <= SENT_SEEDS:
-        hits = seeds(texts, "words", STRIDE).join(F.broadcast(wanted), "seed")
+        hits = seeds(texts, "words").join(F.broadcast(wanted), "seed")
         starts = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start"), "words")
     else:
-        hits = seeds(texts, "words", STRIDE).drop("words").join(wanted, "seed")
+        hits = seeds(texts, "words").drop("words").join(wanted, "seed")
         starts = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct().join(texts, "doc_id")
 
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0

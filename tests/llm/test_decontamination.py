@@ -49,3 +49,12 @@ def test_empty_tables(tables):
     docs, benchmark = tables
     assert decontamination.contained_items(docs.limit(0), benchmark).collect() == []
     assert decontamination.contained_items(docs, benchmark.limit(0)).collect() == []
+
+
+def test_finds_short_and_changed_items_wherever_they_stand(spark):
+    short, long = [f"s{k}" for k in range(8)], [f"l{k}" for k in range(16)]
+    changed = ["other" if k in (3, 4, 8, 9, 13, 14) else word for k, word in enumerate(long)]
+    docs = [(10 * before + kind, " ".join(["x"] * before + words + ["y"] * 5)) for before in range(6) for kind, words in enumerate((short, changed))]
+    items = spark.createDataFrame([(0, " ".join(short)), (1, " ".join(long))], "item_id long, text string")
+    found = decontamination.contained_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(doc, doc % 10) for doc, _ in docs]
