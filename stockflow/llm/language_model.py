@@ -10,7 +10,7 @@ one over the known words and one unseen event per class.
 
 Word counts cover the whole training text. Frequent words, a bounded number, are sent to every
 task; the others are joined by shuffle. Weights are fitted by gradient steps in every partition
-and averaged after each round; steps use every ``stride``-th token of all texts.
+and averaged after each round; unless ``stride`` says otherwise, steps use every token.
 
 Null texts count as empty: an end of text and nothing before it. Repeated rows are scored alike.
 """
@@ -117,7 +117,7 @@ def _frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     return words[order], times[order]
 
 
-def fit(texts: DataFrame, rounds: int = 1, stride: int = 8, rate: float = 0.15) -> tuple[Model, DataFrame]:
+def fit(texts: DataFrame, rounds: int = 1, stride: int = 1, rate: float = 0.15) -> tuple[Model, DataFrame]:
     """Learn from the column ``text``; returns the model and the counts of all words."""
     texts = texts.select("text")
     counts = reliable(count_words(texts))

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from stockflow.llm import language_model, personal_data, toxicity
@@ -106,3 +107,10 @@ def test_language_model_counts_and_probabilities(spark, monkeypatch, corpus):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 100 * 30 * 0.15
     model, counts = language_model.fit(docs.limit(0))
     assert all(r.n_known == 0 for r in language_model.score(docs, model, counts).collect())
+
+
+def test_language_model_learns_from_every_context(spark):
+    text = " ".join(f"word{k}" for k in range(40))
+    model, _ = language_model.fit(spark.createDataFrame([(text,)], "text string"))
+    words, _, first = language_model.tokens_of(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+    assert model.weights[language_model.features(words, first)].any(2).all()
