@@ -23,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -33,6 +34,8 @@ LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 0
 SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 SHORT_ENDINGS, LONG_ENDINGS = "stmd", ("re", "ve", "ll")
 CACHED_PIECES = 150_000
+#: Texts are encoded in slices of about this many bytes, and decoded this many tokens at a time.
+SLICE_BYTES, SLICE_TOKENS = 1 << 20, 1 << 17
 #: Longer pieces are merged one at a time with a heap, so that their cost stays near linear.
 SHORT_PIECE = 48
 _NONE = np.int64(1) << 40
@@ -56,10 +59,10 @@ def piece_starts(chars: np.ndarray, texts: np.ndarray) -> np.ndarray:
     edge = np.zeros(size + 3, bool)
     edge[texts] = True
     edge[size:] = True
-    at = np.arange(size)
+    at = np.arange(size, dtype=np.int32)
     resets = edge[:size].copy()
     resets[1:] |= kind[1:] != kind[:-1]
-    run = np.maximum.accumulate(np.where(resets, at, 0))
+    run = np.maximum.accumulate(at * resets)
     begins = run == at
 
     # White space before a sign: its last character stands alone, and a blank joins the sign.
@@ -188,25 +191,63 @@ def vocabulary(ranks_file: str) -> Vocabulary:
         return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
-def encode(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "token_ids", ends: str = "token_ends"
+class TokenBytes:
+    """The bytes of all tokens of a rank file in one row, and where each token's begin."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = dict(zip(ranks.values(), ranks, strict=True))
+        self.lengths = np.array([len(tokens.get(k, b"")) for k in range(max(tokens) + 1)], np.int32)
+        self.starts = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
+        self.data = np.frombuffer(b"".join(tokens[k] for k in sorted(tokens)), np.uint8)
+
+    def decode(self, tokens: np.ndarray) -> np.ndarray:
+        """The bytes of all tokens in turn."""
+        out = []
+        for at in range(0, len(tokens), SLICE_TOKENS):
+            part = tokens[at:at + SLICE_TOKENS]
+            lengths = self.lengths[part]
+            ends = np.cumsum(lengths, dtype=np.int32)
+            places = np.repeat(self.starts[part] - ends + lengths, lengths)
+            places += np.arange(len(places), dtype=np.int32)
+            out.append(self.data[places])
+        return np.concatenate(out) if out else self.data[:0]
+
+
+def read_ranks(ranks_file: str) -> dict[bytes, int]:
+    """Read a rank file: a token in base 64 and its rank on each line."""
+    with open(ranks_file, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@lru_cache(2)
+def vocabulary(ranks_file: str) -> Vocabulary:
+    return Vocabulary(read_ranks(ranks_file))
+
+
+@lru_cache(2)
+def token_bytes(ranks_file: str) -> TokenBytes:
+    return TokenBytes(read_ranks(ranks_file))
+
+
+def encode(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "token_ids", ends: str | None = "token_ends"
            ) -> DataFrame:
     """Add the token ids of ``text`` and the byte offset in its UTF-8 form at which each token ends.
 
     ``ranks_file`` is a path that every executor can read. A column of ``docs`` named like
-    a new one is replaced.
+    a new one is replaced. Without a name for ``ends``, offsets are left out.
     """
     kept = [c for c in docs.columns if c not in (ids, ends)]
-    schema = T.StructType([*docs.select(*kept).schema, T.StructField(ids, T.ArrayType(T.IntegerType())),
-                           T.StructField(ends, T.ArrayType(T.IntegerType()))])
+    added = [ids] if ends is None else [ids, ends]
+    schema = T.StructType([*docs.select(*kept).schema, *(T.StructField(c, T.ArrayType(T.IntegerType())) for c in added)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(ranks_file)
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, text):
+            for rows, data, offsets in text_slices(batch, text, SLICE_BYTES):
                 tokens, stops, first = words.encode(data, offsets)
-                stops = stops - np.repeat(offsets[:-1], np.diff(first))
-                lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(x, pa.int32())) for x in (tokens, stops)]
-                yield pa.RecordBatch.from_arrays([*rows.columns, *lists], names=[*kept, ids, ends])
+                values = [tokens] if ends is None else [tokens, stops - np.repeat(offsets[:-1], np.diff(first))]
+                lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(x, pa.int32())) for x in values]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *lists], names=[*kept, *added])
 
     return docs.select(*kept).mapInArrow(run, schema)
 
@@ -217,12 +258,19 @@ def decode(docs: DataFrame, ranks_file: str, ids: str = "token_ids", out: str =
     schema = T.StructType([*docs.select(*kept).schema, T.StructField(out, T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = vocabulary(ranks_file).tokens
+        tokens = token_bytes(ranks_file)
         for batch in batches:
             lists = batch.column(ids)
-            first, values = lists.offsets.to_pylist(), lists.values.to_pylist()
-            texts = [b"".join(map(tokens.__getitem__, values[a:b])) for a, b in zip(first, first[1:])]
-            column = pa.array(texts, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*kept, out])
+            first = lists.offsets.to_numpy()
+            at = 0
+            while at < len(lists):
+                to = max(at + 1, int(np.searchsorted(first, first[at] + SLICE_TOKENS, "right")) - 1)
+                values = lists.values[first[at]:first[to]].to_numpy()
+                ends = np.append(0, np.cumsum(tokens.lengths[values], dtype=np.int64))[first[at:to + 1] - first[at]]
+                null = lists[at:to].is_null()
+                column = pa.Array.from_buffers(pa.large_binary(), to - at, [None, pa.py_buffer(ends), pa.py_buffer(tokens.decode(values))]).cast(pa.binary())
+                column = pc.if_else(null, pa.scalar(None, pa.binary()), column)
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, to - at).columns, column], names=[*kept, out])
+                at = to
 
     return docs.select(*kept).mapInArrow(run, schema)

@@ -83,7 +83,7 @@ def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's tokens, and a digest of the bytes they decode to."""
     ranks = ranks_file()
-    encoded = byte_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    encoded = byte_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks, ends=None)
     return byte_bpe.decode(encoded.drop("text"), ranks).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
