@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.stages import reliable
 
 
+def as_stars(links: np.ndarray) -> np.ndarray:
+    """The components of a few links (one pair a row), each node linked to the smallest of its component."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, least = ends.reshape(-1, 2), np.arange(len(nodes))
+    while len(ends):
+        low = least[ends].min(1)
+        before = least.copy()
+        for side in (0, 1):
+            np.minimum.at(least, before[ends[:, side]], low)
+        while (least != least[least]).any():
+            least = least[least]
+        if (least == before).all():
+            break
+    linked = least != np.arange(len(nodes))
+    return np.stack([nodes[least[linked]], nodes[linked]], 1)
+
+
 def _towards_smallest(pairs: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to the smallest of its neighbourhood."""
     both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))

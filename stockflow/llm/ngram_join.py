@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.stages import reliable
-from stockflow.llm.components import components
+from stockflow.llm.components import as_stars, components
 from stockflow.llm.words import as_long, mix, text_slices, window_hashes, word_hashes, word_spans
 
 #: N-grams that one task indexes at a time.
@@ -42,6 +42,8 @@ INDEXED_GRAMS = 1_500_000
 #: Sets of fewer n-grams are not told apart by sketch, nor are keys with more documents.
 SKETCHED_GRAMS, SKETCHED_RUN = 32, 4096
 SKETCH_BITS = 128
+#: Candidate links that a task gathers before it reduces them to one link a document.
+GATHERED_LINKS = 500_000
 _LEVEL, _SEGMENT = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
 
@@ -161,50 +163,59 @@ def _shared_keys(rows: DataFrame) -> DataFrame:
 
 
 def _candidate_links(rows: DataFrame, percent: int) -> DataFrame:
-    """Link documents of a key whose sketches are near; the documents of a very frequent key are all linked."""
+    """Link documents of a key whose sketches are near; the documents of a very frequent key are all linked.
+
+    Only what the links connect matters. A task therefore reduces the links of many keys to
+    stars around the smallest document, which come out the same wherever a group's keys meet.
+    """
     most = most_differing_bits(percent)
 
-    def link(docs: np.ndarray, bits: np.ndarray, size: np.ndarray) -> list[tuple[int, int]]:
-        group, out, small = np.arange(len(docs)), [], size < SKETCHED_GRAMS
+    def link(docs: np.ndarray, bits: np.ndarray, size: np.ndarray) -> np.ndarray:
+        group, small, out = np.arange(len(docs)), size < SKETCHED_GRAMS, []
         for at in range(1, len(docs)):
             far = np.bitwise_count(bits[:at] ^ bits[at]).sum(1)
             fits = 100 * np.minimum(size[:at], size[at]) >= percent * np.maximum(size[:at], size[at])
-            for other in np.unique(group[:at][fits & ((far <= most) | small[:at] | small[at])]).tolist():
-                out.append((int(docs[other]), int(docs[at])))
-                group[:at][group[:at] == other] = at
-        return out
+            near = np.unique(group[:at][fits & ((far <= most) | small[:at] | small[at])])
+            if len(near):
+                group[at] = near[0]
+                group[:at][np.isin(group[:at], near)] = near[0]
+                out += [(near[0], other) for other in (*near[1:].tolist(), at)]
+        return docs[np.array(out, np.int64).reshape(-1, 2)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held, lead = None, [], None
+        links = [np.zeros((0, 2), np.int64)]
 
-        def close() -> list[tuple[int, int]]:
+        def close() -> np.ndarray:
             docs, left, right, size = (np.concatenate([h[k] for h in held]) for k in range(4))
             if lead is not None or len(docs) > SKETCHED_RUN:
-                return [(int(docs[0] if lead is None else lead), d) for d in docs.tolist()]
+                return np.stack([np.full(len(docs), docs[0] if lead is None else lead), docs], 1)
             return link(docs, np.stack([left, right], 1).view(np.uint64), size)
 
+        def reduced() -> pa.RecordBatch:
+            both = as_stars(np.concatenate(links))
+            return pa.RecordBatch.from_arrays([pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy())], names=["a", "b"])
+
         for batch in batches:
             keys, *columns = (c.to_numpy() for c in batch.columns)
-            pairs: list[tuple[int, int]] = []
             cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else []
             for start, end in zip(cuts, [*cuts[1:], len(keys)]):
                 if held and keys[start] != key:
-                    pairs += close()
+                    links.append(close())
                     held, lead = [], None
                 key = keys[start]
                 held.append([c[start:end] for c in columns])
                 if sum(len(h[0]) for h in held) > SKETCHED_RUN:
-                    pairs += close()
+                    links.append(close())
                     lead, held = (held[0][0][0] if lead is None else lead), [[c[:1] for c in held[-1]]]
-            yield pairs_of(pairs)
+            if sum(map(len, links)) > GATHERED_LINKS:
+                yield reduced()
+                links = links[:1]
         if held:
-            yield pairs_of(close())
-
-    def pairs_of(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-        both = np.unique(np.array(pairs, np.int64).reshape(-1, 2), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy())], names=["a", "b"])
+            links.append(close())
+        yield reduced()
 
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct()
+    return rows.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(run, "a long, b long").distinct()
 
 
 class GramIndex:
@@ -333,11 +344,14 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
     rows = members.where("doc = lead").dropDuplicates(["lead", *same]).join(blocks, "lead")
     # Similar sets lie in the same size level or in neighbouring ones; a band holds two levels.
     needed = F.ceil(2 * F.sum("size") / INDEXED_GRAMS).cast("int")
-    rows = rows.join(rows.groupBy("block").agg(needed.alias("cuts")), "block")
+    # Only the few large blocks are cut, so these alone are joined back.
+    large = rows.groupBy("block").agg(needed.alias("cuts")).where("cuts > 1")
+    rows = reliable(rows.join(large, "block", "left").fillna(1, ["cuts"]))
     step = math.log(max(100 / percent, 1.01)) * 1.001
     rows = rows.withColumn("level", F.when(F.col("cuts") > 1, F.floor(F.log("size") / step)).otherwise(0).cast("int"))
     rows = rows.withColumn("band", F.explode(F.when(F.col("cuts") > 1, F.array(F.col("level") - 1, "level")).otherwise(F.array("level"))))
-    rows = rows.join(rows.groupBy("block", "band").agg(needed.alias("chunks")), ["block", "band"])
+    large = rows.where("cuts > 1").groupBy("block", "band").agg(needed.alias("chunks")).where("chunks > 1")
+    rows = rows.join(large, ["block", "band"], "left").fillna(1, ["chunks"])
     rows = rows.withColumn("part", F.pmod(F.xxhash64("lead"), F.col("chunks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
     rows = rows.select(F.col("lead").alias("doc"), "copies", "block", "band", "one", "part", (F.col("level") > F.col("band")).alias("upper"),
