@@ -6,20 +6,25 @@ unless it says otherwise, with digests in place of long texts and lists.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.functions.stages import reliable
 from stockflow.llm import (
     byte_bpe,
+    conversation_repair,
     decontamination,
     hamming_search,
     language_model,
     ngram_join,
+    ordered,
     personal_data,
     repeated_passages,
+    sharding,
     token_counts,
     toxicity,
     warc,
@@ -128,3 +133,21 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = token_counts.section_tokens(table(spark, folder, "documents").select("doc_id", "text"), ranks_file())
     total = F.expr("aggregate(section_tokens, 0L, (n, s) -> n + s.n_tokens)")
     return docs.select("doc_id", total.alias("n_tokens"), "section_tokens")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents to 24 shards by id; says where each would go if there were one more."""
+    docs = table(spark, folder, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
+    return sharding.assign(docs, "doc_id", 24).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for every id of ``conversations``."""
+    plans = reliable(conversation_repair.plan_repairs(turns))
+    repaired = conversation_repair.apply_repairs(turns, plans).withColumn("line", F.concat("role", F.lit(":"), "text"))
+    digests = ordered.joined_digests(repaired, "conv_id", "line", "\n", "repaired_sha256")
+    empty = {c: 0 for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")}
+    return (conversations.select("conv_id").distinct().join(plans, "conv_id", "left").join(digests, "conv_id", "left")
+            .fillna(empty | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}))
