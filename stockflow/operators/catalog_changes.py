@@ -109,7 +109,7 @@ def apply_product_changes(requests: DataFrame, products: DataFrame, categories:
     new_inventory = assign_keys(
         created.select("product_id", "ts").crossJoin(stores.select("store_id"))
         .withColumn("seq", F.col("product_id")),
-        "inventory_id", inventory, order=["product_id", "store_id"])
+        "inventory_id", inventory, order=["product_id", "store_id"], writer="product")
     new_inventory = new_inventory.select(
         "inventory_id", "product_id", "store_id", F.lit(0).alias("quantity_on_hand"),
         F.lit(0).alias("quantity_stored"), F.col("ts").alias("last_updated"))

@@ -182,6 +182,10 @@ def toggle_staff(requests: DataFrame, staff: DataFrame) -> Change:
     return Change(table, checked.filter(F.col("reason").isNotNull()).select("seq", "reason"))
 
 
+#: Later than any request.
+NEVER = 2 ** 62
+
+
 def users_with_history(user_ids: DataFrame, invoices: DataFrame, ledger: DataFrame) -> DataFrame:
     """Those of ``user_ids`` (column user_id) named by an invoice or a ledger row."""
     by_invoice = invoices.select("user_id").join(user_ids, "user_id", "left_semi")
@@ -197,20 +201,27 @@ class StaffDeletes:
 
 
 def delete_staff(requests: DataFrame, staff: DataFrame, invoices: DataFrame,
-                 ledger: DataFrame) -> StaffDeletes:
-    """Delete users without invoices or ledger rows, on requests by Admins only."""
+                 ledger: DataFrame, history: DataFrame | None = None) -> StaffDeletes:
+    """Delete users without invoices or ledger rows, on requests by Admins only.
+
+    Where the history changes while requests apply, ``history`` says when each user has one:
+    user_id, until_seq and from_seq, for requests before the one or after the other.
+    """
     req = requests.select("seq", "target_id", "actor_role")
     targets = req.select(F.col("target_id").alias("user_id")).filter(F.col("user_id").isNotNull()).distinct()
-    history = (users_with_history(targets, invoices, ledger)
-               .withColumn("_history", F.lit(True)).withColumnRenamed("user_id", "target_id"))
+    if history is None:
+        history = (users_with_history(targets, invoices, ledger)
+                   .select("user_id", F.lit(NEVER).alias("until_seq"), F.lit(NEVER).alias("from_seq")))
+    history = history.withColumnRenamed("user_id", "target_id")
     known = staff.select(F.col("user_id").alias("target_id"), F.lit(True).alias("_known"))
     checked = req.join(known, "target_id", "left").join(history, "target_id", "left")
     admin = F.coalesce(F.col("actor_role") == "Admin", F.lit(False))
-    deletable = admin & F.col("_known").isNotNull() & F.col("_history").isNull()
+    has_history = F.coalesce((F.col("seq") < F.col("until_seq")) | (F.col("seq") > F.col("from_seq")), F.lit(False))
+    deletable = admin & F.col("_known").isNotNull() & ~has_history
     checked = _first_per_key(checked, "target_id", deletable)
     reason = (F.when(~admin, F.lit("not allowed"))
               .when(F.col("_known").isNull() | (deletable & ~F.col("_first")), F.lit("unknown user"))
-              .when(F.col("_history").isNotNull(), F.lit("has history")))
+              .when(has_history, F.lit("has history")))
     results = checked.select("seq", "target_id", _status(reason).alias("status"), reason.alias("reason"))
     gone = results.filter(F.col("status") == ACCEPTED).select(F.col("target_id").alias("user_id"))
     return StaffDeletes(results, staff.join(gone, "user_id", "left_anti"))
@@ -228,8 +239,12 @@ CREATE_COLUMNS = ["seq", "status", "reason", "user_id", "user_name", "user_role"
 
 
 def create_staff(requests: DataFrame, staff: DataFrame, stores: DataFrame,
-                 materialize: Materialize = lazy) -> StaffCreates:
-    """Validate new accounts; the lowest seq claims a user name (ignoring case)."""
+                 materialize: Materialize = lazy, deleted: DataFrame | None = None) -> StaffCreates:
+    """Validate new accounts; the lowest seq claims a user name (ignoring case).
+
+    ``deleted`` (user_id, deleted_at) names users that requests of the same call delete: their
+    names are free from then on.
+    """
     a = "account"
     req = requests.select(
         "seq", "ts", "actor_role", F.col("store_id").alias("actor_store_id"),
@@ -239,8 +254,11 @@ def create_staff(requests: DataFrame, staff: DataFrame, stores: DataFrame,
         F.col(f"{a}.store_id").alias("store_id"), F.col(f"{a}.hire_date").alias("hire_date"),
         F.col(f"{a}.can_process_returns").alias("can_process_returns"))
     known_store = stores.select("store_id", F.lit(True).alias("_store"))
-    taken = (staff.select(F.lower("user_name").alias("_name")).distinct()
-             .withColumn("_taken", F.lit(True)))
+    holders = staff.select("user_id", F.lower("user_name").alias("_name"))
+    until = F.lit(NEVER)
+    if deleted is not None:
+        holders, until = holders.join(deleted, "user_id", "left"), F.coalesce("deleted_at", until)
+    taken = holders.groupBy("_name").agg(F.max(until).alias("_taken_until"))
     checked = (req.join(known_store, "store_id", "left")
                .withColumn("_name", F.lower("user_name"))
                .join(taken, "_name", "left"))
@@ -250,7 +268,7 @@ def create_staff(requests: DataFrame, staff: DataFrame, stores: DataFrame,
            .when(~email_ok(F.col("user_email")) | ~phone_ok(F.col("user_phone")), F.lit("bad contact"))
            .when((F.col("actor_role") == "Manager")
                  & ~F.col("store_id").eqNullSafe(F.col("actor_store_id")), F.lit("other store"))
-           .when(F.col("_taken").isNotNull(), F.lit("name taken")))
+           .when(F.col("seq") < F.col("_taken_until"), F.lit("name taken")))
     checked = _first_per_key(checked.withColumn("_pre", pre), "_name", F.col("_pre").isNull())
     reason = F.coalesce(F.col("_pre"), F.when(~F.col("_first"), F.lit("name taken")))
     checked = materialize(checked.withColumn("reason", reason))
@@ -280,6 +298,22 @@ def create_staff(requests: DataFrame, staff: DataFrame, stores: DataFrame,
                         checked.filter(~ok).select("seq", "reason"))
 
 
+def employee_records(edits: DataFrame) -> DataFrame:
+    """What accepted edits leave of each user's employee record.
+
+    ``_removed_at`` is the last edit that removed it. Of the edits that wrote one since, ``_r`` is
+    the last, ``_hired`` the last hire date given and ``_first_ts`` the time of the first.
+    """
+    admin = F.col("user_role") == "Admin"
+    removed = edits.filter(admin).groupBy("user_id").agg(F.max("seq").alias("_removed_at"))
+    written = (edits.filter(~admin & F.col("store_id").isNotNull()).join(removed, "user_id", "left")
+               .filter(F.col("seq") > F.coalesce("_removed_at", F.lit(-NEVER))).groupBy("user_id").agg(
+                   F.max(F.struct("seq", "store_id", "employment_type", "shift", "position", "can_process_returns")).alias("_r"),
+                   F.max_by("hire_date", F.when(F.col("hire_date").isNotNull(), F.col("seq"))).alias("_hired"),
+                   F.min_by("ts", "seq").alias("_first_ts")))
+    return removed.join(written, "user_id", "full")
+
+
 @dataclass
 class StaffChanges:
     staff: DataFrame      # the whole new staff table (employee record as a struct)
@@ -288,26 +322,27 @@ class StaffChanges:
 
 def apply_staff_changes(requests: DataFrame, staff: DataFrame, stores: DataFrame,
                         invoices: DataFrame, ledger: DataFrame,
-                        materialize: Materialize = lazy) -> StaffChanges:
+                        materialize: Materialize = lazy, history: DataFrame | None = None) -> StaffChanges:
     """Creates, edits, toggles and deletes of staff accounts, in seq order.
 
     Edits overwrite role (required), email and phone (checked), store, SSN
     and the active flag, never the user name, under the Manager own-store
-    rule. A non-Admin with a store gets their employee record upserted, an
-    Admin loses it, anyone else keeps theirs. Toggles flip the active flag
+    rule. An edit to a non-Admin with a store writes the employee record, one to Admin removes it,
+    any other leaves it; the record follows all edits, not just the last. ``history`` is that
+    of ``delete_staff``. Toggles flip the active flag
     left by the last accepted edit. Requests naming a user deleted earlier in
     the call are 'unknown user'.
     """
-    creates = create_staff(requests.filter(F.col("kind") == "staff_create"), staff, stores,
-                           materialize)
-    new_users = materialize(creates.users)
-    deletes = delete_staff(requests.filter(F.col("kind") == "staff_delete"), staff, invoices, ledger)
+    deletes = delete_staff(requests.filter(F.col("kind") == "staff_delete"), staff, invoices, ledger, history)
     delete_results = materialize(deletes.results)
     deleted_at = (delete_results.filter(F.col("status") == ACCEPTED)
                   .select("target_id", F.col("seq").alias("_deleted_at")))
+    creates = create_staff(requests.filter(F.col("kind") == "staff_create"), staff, stores, materialize,
+                           deleted_at.toDF("user_id", "deleted_at"))
+    new_users = materialize(creates.users)
     known = staff.select(F.col("user_id").alias("target_id"), F.lit(True).alias("_known"),
                          F.col("store_id").alias("_old_store"))
-    gone = F.col("_known").isNull() | (F.col("seq") > F.coalesce("_deleted_at", F.lit(2 ** 62)))
+    gone = F.col("_known").isNull() | (F.col("seq") > F.coalesce("_deleted_at", F.lit(NEVER)))
 
     a = "account"
     edits = (requests.filter(F.col("kind") == "staff_update")
@@ -330,8 +365,9 @@ def apply_staff_changes(requests: DataFrame, staff: DataFrame, stores: DataFrame
     edits = materialize(edits.withColumn("reason", edit_reason))
     fields = ["user_role", "user_email", "user_phone", "store_id", "ssn", "is_active", "hire_date",
               "employment_type", "shift", "position", "can_process_returns"]
-    last_edit = (edits.filter(F.col("reason").isNull()).groupBy(F.col("target_id").alias("user_id"))
-                 .agg(F.max(F.struct("seq", "ts", *fields)).alias("_e")))
+    accepted_edits = edits.filter(F.col("reason").isNull()).withColumnRenamed("target_id", "user_id")
+    last_edit = accepted_edits.groupBy("user_id").agg(F.max(F.struct("seq", "ts", *fields)).alias("_e"))
+    records = employee_records(accepted_edits)
 
     toggles = (requests.filter(F.col("kind") == "staff_toggle").select("seq", "target_id", "actor_role")
                .join(known, "target_id", "left").join(deleted_at, "target_id", "left"))
@@ -350,22 +386,19 @@ def apply_staff_changes(requests: DataFrame, staff: DataFrame, stores: DataFrame
     active = F.when(edited, F.col("_e.is_active")).otherwise(F.col("is_active"))
     flipped = F.when(F.coalesce(F.col("_flips"), F.lit(0)) % 2 == 1, ~active).otherwise(active)
     emp_type = staff.schema["employee"].dataType
-    upserted = F.struct(
-        F.coalesce(F.col("employee.employee_id"), F.col("_new_employee_id")).alias("employee_id"),
-        F.col("_e.store_id").alias("store_id"),
-        F.coalesce(F.col("_e.hire_date"), F.col("employee.hire_date"), F.col("_e.ts")).alias("hire_date"),
-        F.col("_e.employment_type").alias("employment_type"), F.col("_e.shift").alias("shift"),
-        F.col("_e.position").alias("position"),
-        F.coalesce(F.col("_e.can_process_returns"), F.lit(False)).alias("can_process_returns"),
-        F.coalesce(F.col("employee.created_at"), F.col("_e.ts")).alias("created_at")).cast(emp_type)
-    employee = (F.when(~edited, F.col("employee"))
-                .when(F.col("_e.user_role") == "Admin", F.lit(None).cast(emp_type))
-                .when(F.col("_e.store_id").isNotNull(), upserted)
-                .otherwise(F.col("employee")))
     survivors = (staff.join(deleted_at.select(F.col("target_id").alias("user_id")), "user_id", "left_anti")
-                 .join(last_edit, "user_id", "left").join(flips, "user_id", "left"))
-    needs_id = survivors.filter(edited & F.col("employee").isNull() & (F.col("_e.user_role") != "Admin")
-                                & F.col("_e.store_id").isNotNull()).select("user_id")
+                 .join(last_edit, "user_id", "left").join(flips, "user_id", "left").join(records, "user_id", "left")
+                 .withColumn("_kept", F.when(F.col("_removed_at").isNull(), F.col("employee"))))
+    written = F.struct(
+        F.coalesce(F.col("_kept.employee_id"), F.col("_new_employee_id")).alias("employee_id"),
+        F.col("_r.store_id").alias("store_id"),
+        F.coalesce(F.col("_hired"), F.col("_kept.hire_date"), F.col("_first_ts")).alias("hire_date"),
+        F.col("_r.employment_type").alias("employment_type"), F.col("_r.shift").alias("shift"),
+        F.col("_r.position").alias("position"),
+        F.coalesce(F.col("_r.can_process_returns"), F.lit(False)).alias("can_process_returns"),
+        F.coalesce(F.col("_kept.created_at"), F.col("_first_ts")).alias("created_at")).cast(emp_type)
+    employee = F.when(F.col("_r").isNotNull(), written).otherwise(F.col("_kept"))
+    needs_id = survivors.filter(F.col("_r").isNotNull() & F.col("_kept").isNull()).select("user_id")
     emp_base = staff.select(F.col("employee.employee_id").alias("employee_id")).unionByName(
         new_users.select(F.col("employee.employee_id").alias("employee_id")))
     new_ids = assign_keys(needs_id.withColumn("seq", F.col("user_id")), "_new_employee_id", emp_base,

@@ -141,7 +141,7 @@ def post_purchase_orders(purchases: DataFrame, suppliers: DataFrame, stores: Dat
                     F.lit("bad items")))
     checked = materialize(checked.withColumn("reason", reason))
 
-    accepted = assign_keys(checked.filter(F.col("reason").isNull()), "invoice_id", invoices)
+    accepted = assign_keys(checked.filter(F.col("reason").isNull()), "invoice_id", invoices, writer="purchase")
     accepted = accepted.select(
         "seq", "ts", "invoice_id", "supplier_id", "store_id", "user_id",
         F.coalesce("payment_method", F.lit(DEFAULT_PAYMENT)).alias("payment_method"),
@@ -189,8 +189,8 @@ def post_purchase_orders(purchases: DataFrame, suppliers: DataFrame, stores: Dat
         F.col("user_id").alias("created_by_id"), F.col("ts").alias("created_at"),
         F.concat(F.lit("Purchase from supplier - Invoice #"), F.col("invoice_number")).alias("notes"),
         "seq", "line_no")
-    ledger_out = assign_keys(ledger_rows, "transaction_id", ledger,
-                             order=["seq", "line_no"]).select(*ledger.columns)
+    ledger_out = assign_keys(ledger_rows, "transaction_id", ledger, order=["seq", "line_no"],
+                             writer="purchase").select(*ledger.columns)
     rejects = checked.filter(F.col("reason").isNotNull()).select("seq", "reason")
     return PurchasePosting(results, merged.join(accepted.select("seq"), "seq", "left_semi"),
                            invoices_out, batches_out, inventory_out, ledger_out, rejects)
@@ -215,7 +215,7 @@ def receive_into_inventory(inventory: DataFrame, lines: DataFrame) -> DataFrame:
     new_pairs = received.join(inventory.select("product_id", "store_id"),
                               ["product_id", "store_id"], "left_anti")
     new_rows = assign_keys(new_pairs.withColumn("seq", F.col("_last.seq")), "inventory_id", inventory,
-                           order=["seq", "product_id", "store_id"])
+                           order=["seq", "product_id", "store_id"], writer="purchase")
     new_rows = new_rows.select("inventory_id", "product_id", "store_id",
                                F.col("_received").cast("int").alias("quantity_on_hand"),
                                F.lit(0).cast("int").alias("quantity_stored"),

@@ -94,7 +94,7 @@ def post_returns(returns_req: DataFrame, invoices: DataFrame, inventory: DataFra
         F.lit(None).cast("long").alias("batch_id"), F.col("quantity").cast("int").alias("quantity"),
         F.col("return_id").alias("reference_id"), F.col("user_id").alias("created_by_id"),
         F.col("ts").alias("created_at"), F.lit("Customer Return").alias("notes"), "seq")
-    ledger_out = assign_keys(ledger_rows, "transaction_id", ledger).select(*ledger.columns)
+    ledger_out = assign_keys(ledger_rows, "transaction_id", ledger, writer="return").select(*ledger.columns)
     rejects = checked.filter(F.col("reason").isNotNull()).select("seq", "reason")
     return ReturnPosting(results, headers, lines, inventory_out, ledger_out, rejects)
 

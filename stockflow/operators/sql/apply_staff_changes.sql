@@ -3,6 +3,12 @@
 WITH req AS (SELECT DISTINCT ON (seq) * FROM requests
              WHERE kind IN ('staff_create', 'staff_update', 'staff_toggle', 'staff_delete')),
 ext AS (SELECT '(?i)[ ]?(ext\.|ext|x)[ ]?[0-9]+$' AS p),
+hist AS (SELECT user_id FROM invoices UNION SELECT created_by_id FROM inventory_transactions),
+del AS (
+  SELECT target_id, min(seq) AS deleted_at FROM req
+  WHERE kind = 'staff_delete' AND actor_role = 'Admin' AND target_id IN (SELECT user_id FROM staff)
+    AND target_id NOT IN (SELECT user_id FROM hist WHERE user_id IS NOT NULL)
+  GROUP BY target_id),
 cr0 AS (
   SELECT seq, ts, actor_role, store_id AS actor_store,
          nullif(account.user_name, '') AS user_name, nullif(account.user_role, '') AS user_role,
@@ -22,7 +28,9 @@ cr1 AS (
                                           AND regexp_matches(regexp_replace(phone, (SELECT p FROM ext), ''), '[0-9]')))
            THEN 'bad contact'
          WHEN actor_role = 'Manager' AND store_id IS DISTINCT FROM actor_store THEN 'other store'
-         WHEN lower(user_name) IN (SELECT lower(user_name) FROM staff) THEN 'name taken' END AS pre
+         WHEN EXISTS (SELECT 1 FROM staff s LEFT JOIN del ON del.target_id = s.user_id
+                      WHERE lower(s.user_name) = lower(cr0.user_name) AND cr0.seq < coalesce(del.deleted_at, 9223372036854775807))
+           THEN 'name taken' END AS pre
   FROM cr0),
 crf AS (SELECT lower(user_name) AS k, min(seq) AS first_seq FROM cr1 WHERE pre IS NULL GROUP BY 1),
 created AS (
@@ -32,12 +40,6 @@ created_emp AS (
   SELECT seq, (SELECT coalesce(max(employee.employee_id), 0) FROM staff)
               + row_number() OVER (ORDER BY seq) AS employee_id
   FROM created WHERE user_role <> 'Admin'),
-hist AS (SELECT user_id FROM invoices UNION SELECT created_by_id FROM inventory_transactions),
-del AS (
-  SELECT target_id, min(seq) AS deleted_at FROM req
-  WHERE kind = 'staff_delete' AND actor_role = 'Admin' AND target_id IN (SELECT user_id FROM staff)
-    AND target_id NOT IN (SELECT user_id FROM hist WHERE user_id IS NOT NULL)
-  GROUP BY target_id),
 ed0 AS (
   SELECT r.seq, r.ts, r.target_id, r.actor_role, r.store_id AS actor_store,
          nullif(r.account.user_role, '') AS user_role, nullif(r.account.user_email, '') AS email,
@@ -58,6 +60,13 @@ ed AS (
                                             AND regexp_matches(regexp_replace(phone, (SELECT p FROM ext), ''), '[0-9]'))))
     AND NOT (actor_role = 'Manager' AND store_id IS DISTINCT FROM actor_store)),
 last_edit AS (SELECT target_id, arg_max(ed, seq) AS e FROM ed GROUP BY target_id),
+removed AS (SELECT target_id, max(seq) AS at FROM ed WHERE user_role = 'Admin' GROUP BY target_id),
+record AS (
+  SELECT ed.target_id, arg_max(ed, ed.seq) AS r, arg_max(ed.hire_date, ed.seq) FILTER (ed.hire_date IS NOT NULL) AS hired,
+         arg_min(ed.ts, ed.seq) AS first_ts
+  FROM ed LEFT JOIN removed rm ON rm.target_id = ed.target_id
+  WHERE ed.user_role <> 'Admin' AND ed.store_id IS NOT NULL AND (rm.at IS NULL OR ed.seq > rm.at)
+  GROUP BY ed.target_id),
 tg AS (
   SELECT r.target_id, count(*) AS flips FROM req r
   LEFT JOIN del d ON d.target_id = r.target_id LEFT JOIN last_edit le ON le.target_id = r.target_id
@@ -66,14 +75,16 @@ tg AS (
     AND (le.e IS NULL OR r.seq > le.e.seq)
   GROUP BY r.target_id),
 surv AS (
-  SELECT s.*, le.e, coalesce(tg.flips, 0) AS flips FROM staff s
+  SELECT s.*, CASE WHEN rm.at IS NULL THEN employee END AS kept, rc.r, rc.hired, rc.first_ts,
+         le.e, coalesce(tg.flips, 0) AS flips FROM staff s
+  LEFT JOIN removed rm ON rm.target_id = s.user_id LEFT JOIN record rc ON rc.target_id = s.user_id
   LEFT JOIN last_edit le ON le.target_id = s.user_id LEFT JOIN tg ON tg.target_id = s.user_id
   WHERE s.user_id NOT IN (SELECT target_id FROM del)),
 new_emp AS (
   SELECT user_id, (SELECT coalesce(max(x), 0) FROM (SELECT employee.employee_id AS x FROM staff
                                                    UNION ALL SELECT employee_id FROM created_emp))
                   + row_number() OVER (ORDER BY user_id) AS employee_id
-  FROM surv WHERE e IS NOT NULL AND employee IS NULL AND e.user_role <> 'Admin' AND e.store_id IS NOT NULL),
+  FROM surv WHERE r IS NOT NULL AND kept IS NULL),
 act AS (SELECT surv.*, CASE WHEN e IS NULL THEN is_active ELSE e.is_active END AS a FROM surv)
 SELECT act.user_id, act.user_name,
        CASE WHEN e IS NULL THEN user_role ELSE e.user_role END AS user_role,
@@ -83,15 +94,12 @@ SELECT act.user_id, act.user_name,
        CASE WHEN e IS NULL THEN ssn ELSE e.ssn END AS ssn,
        CASE WHEN flips % 2 = 1 THEN NOT a ELSE a END AS is_active,
        created_at,
-       CASE WHEN e IS NULL THEN employee
-            WHEN e.user_role = 'Admin' THEN NULL
-            WHEN e.store_id IS NOT NULL THEN struct_pack(
-                 employee_id := coalesce(employee.employee_id, ne.employee_id), store_id := e.store_id,
-                 hire_date := coalesce(e.hire_date, employee.hire_date, e.ts),
-                 employment_type := e.employment_type, shift := e.shift, "position" := e.pos,
-                 can_process_returns := coalesce(e.cpr, false),
-                 created_at := coalesce(employee.created_at, e.ts))
-            ELSE employee END AS employee
+       CASE WHEN r IS NULL THEN kept ELSE struct_pack(
+                 employee_id := coalesce(kept.employee_id, ne.employee_id), store_id := r.store_id,
+                 hire_date := coalesce(hired, kept.hire_date, first_ts),
+                 employment_type := r.employment_type, shift := r.shift, "position" := r.pos,
+                 can_process_returns := coalesce(r.cpr, false),
+                 created_at := coalesce(kept.created_at, first_ts)) END AS employee
 FROM act LEFT JOIN new_emp ne ON ne.user_id = act.user_id
 UNION ALL
 SELECT c.user_id, c.user_name, c.user_role, c.email, c.phone, c.store_id, c.ssn, true, c.ts,

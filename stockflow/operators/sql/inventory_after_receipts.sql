@@ -41,6 +41,6 @@ SELECT i.inventory_id, i.product_id, i.store_id,
 FROM inventory i LEFT JOIN recv ON recv.product_id = i.product_id AND recv.store_id = i.store_id
 UNION ALL
 SELECT (SELECT coalesce(max(inventory_id), 0) FROM inventory)
-         + row_number() OVER (ORDER BY last_seq, product_id, store_id),
+         + 2 * row_number() OVER (ORDER BY last_seq, product_id, store_id),
        product_id, store_id, CAST(q AS INTEGER), 0, last_ts
 FROM fresh

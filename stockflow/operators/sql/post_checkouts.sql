@@ -19,7 +19,7 @@ c AS (
               WHEN s.store_id NOT IN (SELECT store_id FROM stores) THEN 'unknown store' END AS reason
   FROM s LEFT JOIN t ON t.seq = s.seq),
 a AS (
-  SELECT seq, (SELECT coalesce(max(invoice_id), 0) FROM invoices) + row_number() OVER (ORDER BY seq) AS invoice_id,
+  SELECT seq, (SELECT coalesce(max(invoice_id), 0) FROM invoices) + 2 * row_number() OVER (ORDER BY seq) - 1 AS invoice_id,
          CAST(total AS DECIMAL(18,2)) AS total, CAST(round(total * 0.14, 2) AS DECIMAL(18,2)) AS tax,
          CAST(n AS INTEGER) AS n, customer_id
   FROM c WHERE reason IS NULL)

@@ -34,7 +34,7 @@ c AS (
   FROM v LEFT JOIN per ON per.seq = v.seq),
 tot AS (SELECT seq, CAST(count(*) AS INTEGER) AS n, CAST(sum(CAST(quantity * unit_cost AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total
         FROM m GROUP BY seq),
-a AS (SELECT c.seq, (SELECT coalesce(max(invoice_id), 0) FROM invoices) + row_number() OVER (ORDER BY c.seq) AS invoice_id
+a AS (SELECT c.seq, (SELECT coalesce(max(invoice_id), 0) FROM invoices) + 2 * row_number() OVER (ORDER BY c.seq) AS invoice_id
       FROM c WHERE reason IS NULL)
 SELECT c.seq, CASE WHEN c.reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, c.reason,
        a.invoice_id, c.supplier_id, c.store_id,

@@ -7,7 +7,9 @@ accepted, rejected and accepted. A running sum cannot express that, so each
 product's requests are folded in ``seq`` order.
 
 Plan shape: the stateless rejects (bad quantity, no inventory) are settled
-with joins. The rest, together with each product's starting stock and its
+with joins. So are most requests of a product that is asked for far more often than it has
+stock: of its requests for the same quantity, the first that does not fit ends all later
+ones, so at most stored / quantity of them can be accepted. The rest, together with each product's starting stock and its
 Active batches in first-expiry order, are hash-partitioned by product, sorted
 within partitions, and streamed through ``mapInPandas``. The fold keeps only
 the current product's state (stored, on hand, a max tree over its batches'
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.keys import assign_keys
+from stockflow.functions.scan import block, running
 from stockflow.functions.stages import Materialize, lazy
 from stockflow.operators.listings import primary_inventory
 
@@ -34,6 +37,7 @@ FOLD_SCHEMA = ("seq long, status string, reason string, batch_id long, "
 RESULT_COLUMNS = ["seq", "status", "reason", "product_id", "store_id", "quantity", "batch_id",
                   "stored_after", "on_hand_after"]
 _STATE, _BATCH, _REQUEST = 0, 1, 2
+TOO_LITTLE = "too little stored"
 
 
 class _MaxTree:
@@ -150,13 +154,24 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({
             "seq": seq[is_req],
             "status": np.where(acc, "accepted", "rejected").astype(object),
-            "reason": pd.array(np.where(acc, None, "too little stored"), dtype="object"),
+            "reason": pd.array(np.where(acc, None, TOO_LITTLE), dtype="object"),
             "batch_id": _nullable(picked[is_req], picked[is_req] >= 0, "Int64"),
             "stored_after": _nullable(stored_after[is_req], acc, "Int32"),
             "on_hand_after": _nullable(on_hand_after[is_req], acc & has_on_hand[is_req], "Int32"),
         })
 
 
+def could_fit(requests: DataFrame, stock: list[str], stored: F.Column) -> DataFrame:
+    """The requests that may still be accepted when stock only falls from ``stored``.
+
+    ``stock`` names the columns that requests for the same stock share. What is left grows
+    with the stock, not with the number of requests.
+    """
+    fitting = requests.withColumn("_start", stored).filter(F.col("quantity") <= F.col("_start"))
+    ranked = running(fitting, [*stock, "quantity"], [F.col("seq")], [block("seq")], "seq", "count", out="_rank")
+    return ranked.filter(F.col("_rank") <= F.floor(F.col("_start") / F.col("quantity"))).drop("_rank", "_start")
+
+
 @dataclass
 class TransferPosting:
     results: DataFrame     # one row per request
@@ -177,7 +192,7 @@ def post_shelf_transfers(transfers: DataFrame, inventory: DataFrame, batches: Da
     pre = (F.when(F.col("quantity").isNull() | (F.col("quantity") < 1), F.lit("bad quantity"))
            .when(F.col("store_id").isNull(), F.lit("no inventory")))
     req = req.withColumn("_pre", pre)
-    live = req.filter(F.col("_pre").isNull())
+    live = could_fit(req.filter(F.col("_pre").isNull()), ["product_id"], F.coalesce("_stored", F.lit(0)))
 
     live_products = live.select("product_id", "store_id").distinct()
     state = (primary.join(live_products.select("product_id"), "product_id", "left_semi")
@@ -212,8 +227,8 @@ def post_shelf_transfers(transfers: DataFrame, inventory: DataFrame, batches: Da
     results = materialize(req.join(folded, "seq", "left")
                .select("seq",
                        F.when(F.col("_pre").isNotNull(), F.lit("rejected"))
-                       .otherwise(F.col("status")).alias("status"),
-                       F.coalesce("_pre", "reason").alias("reason"),
+                       .otherwise(F.coalesce("status", F.lit("rejected"))).alias("status"),
+                       F.coalesce("_pre", F.when(F.col("status").isNull(), F.lit(TOO_LITTLE)), "reason").alias("reason"),
                        "product_id", "store_id", "quantity", "batch_id", "stored_after",
                        "on_hand_after", "ts", "notes", "user_id"))
     accepted = results.filter(F.col("status") == "accepted")
@@ -242,7 +257,7 @@ def post_shelf_transfers(transfers: DataFrame, inventory: DataFrame, batches: Da
         F.col("quantity").cast("int").alias("quantity"), F.lit(None).cast("long").alias("reference_id"),
         F.col("user_id").alias("created_by_id"), F.col("ts").alias("created_at"),
         note.alias("notes"), "seq")
-    ledger_out = assign_keys(ledger_rows, "transaction_id", ledger).select(*ledger.columns)
+    ledger_out = assign_keys(ledger_rows, "transaction_id", ledger, writer="transfer").select(*ledger.columns)
     rejects = results.filter(F.col("status") == "rejected").select("seq", "reason")
     return TransferPosting(results.select(*RESULT_COLUMNS), inventory_out, batches_out,
                            ledger_out, rejects)

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockflow.operators import batches as B
 from stockflow.operators import listings, transfers
@@ -70,6 +71,14 @@ def model(inventory, batches, requests):
     return out
 
 
+def test_requests_that_cannot_fit_are_left_out(spark):
+    rows = [(seq, 1, 1 + seq % 3, 60) for seq in range(5000)] + [(seq, 2, 7, 3) for seq in range(5000, 5010)]
+    asked = spark.createDataFrame(rows, "seq long, product_id long, quantity int, stored int")
+    left = transfers.could_fit(asked, ["product_id"], F.col("stored")).collect()
+    assert len(left) == 60 + 30 + 20
+    assert [r.seq for r in sorted(left) if r.quantity == 3] == list(range(2, 62, 3))
+
+
 def first_fit(inventory, batches, requests):
     primary = {}
     for r in sorted(inventory, key=lambda r: (r["store_id"], r["inventory_id"])):
