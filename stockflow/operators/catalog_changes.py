@@ -31,6 +31,7 @@ class ProductChanges:
     new_inventory: DataFrame   # zero-quantity rows for created products, one per store
     price_log: DataFrame       # seq, product_id, old_price, new_price, changed_at, changed_by_user_id
     rejects: DataFrame         # (seq, reason)
+    cost_changes: DataFrame    # seq, product_id, unit_cost set by accepted edits
 
 
 def apply_product_changes(requests: DataFrame, products: DataFrame, categories: DataFrame,
@@ -126,7 +127,8 @@ def apply_product_changes(requests: DataFrame, products: DataFrame, categories:
                  .select("seq", "product_id", "old_price", "new_price",
                          F.col("ts").alias("changed_at"), F.col("user_id").alias("changed_by_user_id")))
     rejects = checked.filter(F.col("reason").isNotNull()).select("seq", "reason")
-    return ProductChanges(table, new_inventory, price_log, rejects)
+    return ProductChanges(table, new_inventory, price_log, rejects,
+                          edits.select("seq", F.col("target_id").alias("product_id"), "unit_cost"))
 
 
 @dataclass

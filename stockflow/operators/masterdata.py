@@ -218,9 +218,10 @@ def delete_staff(requests: DataFrame, staff: DataFrame, invoices: DataFrame,
     admin = F.coalesce(F.col("actor_role") == "Admin", F.lit(False))
     has_history = F.coalesce((F.col("seq") < F.col("until_seq")) | (F.col("seq") > F.col("from_seq")), F.lit(False))
     deletable = admin & F.col("_known").isNotNull() & ~has_history
-    checked = _first_per_key(checked, "target_id", deletable)
+    first = checked.filter(deletable).groupBy("target_id").agg(F.min("seq").alias("_first_seq"))
+    checked = checked.join(first, "target_id", "left")
     reason = (F.when(~admin, F.lit("not allowed"))
-              .when(F.col("_known").isNull() | (deletable & ~F.col("_first")), F.lit("unknown user"))
+              .when(F.col("_known").isNull() | (F.col("seq") > F.col("_first_seq")), F.lit("unknown user"))
               .when(has_history, F.lit("has history")))
     results = checked.select("seq", "target_id", _status(reason).alias("status"), reason.alias("reason"))
     gone = results.filter(F.col("status") == ACCEPTED).select(F.col("target_id").alias("user_id"))

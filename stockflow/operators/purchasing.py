@@ -105,14 +105,18 @@ class PurchasePosting:
     inventory: DataFrame   # the whole inventory after receipts
     ledger: DataFrame      # new Receipt ledger rows
     rejects: DataFrame     # (seq, reason)
+    receipts: DataFrame    # seq, ts, product_id, store_id, quantity, batch_id of every received line
 
 
 def post_purchase_orders(purchases: DataFrame, suppliers: DataFrame, stores: DataFrame,
                          products: DataFrame, inventory: DataFrame, invoices: DataFrame,
                          batches: DataFrame, ledger: DataFrame,
-                         materialize: Materialize = lazy) -> PurchasePosting:
+                         materialize: Materialize = lazy, closed: DataFrame | None = None) -> PurchasePosting:
     """Post de-duplicated purchase requests (one row per seq).
 
+    ``closed`` (supplier_id, closed_at) names suppliers that are deleted while requests apply:
+    orders with a higher seq don't know them.
+
     ``materialize`` is applied to the intermediates every output shares.
     """
     orders = materialize(parse_items(purchases.select("seq", "ts", "user_id", "supplier_id",
@@ -125,8 +129,12 @@ def post_purchase_orders(purchases: DataFrame, suppliers: DataFrame, stores: Dat
     counts = merged.groupBy("seq").agg(F.count(F.lit(1)).cast("int").alias("_lines"),
                                        F.sum("subtotal").try_cast(MONEY).alias("_total"),
                                        F.bool_or(F.col("subtotal").isNull()).alias("_too_large"))
-    checked = (orders
-               .join(suppliers.select("supplier_id", F.lit(True).alias("_sup")), "supplier_id", "left")
+    if closed is None:
+        known_supplier = suppliers.select("supplier_id", F.lit(True).alias("_sup"))
+    else:
+        known_supplier = suppliers.select("supplier_id").join(closed, "supplier_id", "left").withColumn("_sup", F.lit(True))
+    open_still = F.lit(True) if closed is None else F.col("closed_at").isNull() | (F.col("seq") < F.col("closed_at"))
+    checked = (orders.join(known_supplier, "supplier_id", "left").withColumn("_sup", F.when(open_still, F.col("_sup")))
                .join(stores.select("store_id", F.lit(True).alias("_store")), "store_id", "left")
                .join(unknown_product, "seq", "left")
                .join(counts, "seq", "left"))
@@ -193,7 +201,8 @@ def post_purchase_orders(purchases: DataFrame, suppliers: DataFrame, stores: Dat
                              writer="purchase").select(*ledger.columns)
     rejects = checked.filter(F.col("reason").isNotNull()).select("seq", "reason")
     return PurchasePosting(results, merged.join(accepted.select("seq"), "seq", "left_semi"),
-                           invoices_out, batches_out, inventory_out, ledger_out, rejects)
+                           invoices_out, batches_out, inventory_out, ledger_out, rejects,
+                           batch_rows.select("seq", "ts", "product_id", "store_id", "quantity", "batch_id"))
 
 
 def receive_into_inventory(inventory: DataFrame, lines: DataFrame) -> DataFrame:

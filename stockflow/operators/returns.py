@@ -26,6 +26,7 @@ class ReturnPosting:
     inventory: DataFrame      # the whole inventory after the returns
     ledger: DataFrame         # new Return ledger rows
     rejects: DataFrame        # (seq, reason)
+    accepted: DataFrame       # seq, product_id, store_id, quantity put back on the shelf
 
 
 def original_line_prices(requests: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -96,7 +97,8 @@ def post_returns(returns_req: DataFrame, invoices: DataFrame, inventory: DataFra
         F.col("ts").alias("created_at"), F.lit("Customer Return").alias("notes"), "seq")
     ledger_out = assign_keys(ledger_rows, "transaction_id", ledger, writer="return").select(*ledger.columns)
     rejects = checked.filter(F.col("reason").isNotNull()).select("seq", "reason")
-    return ReturnPosting(results, headers, lines, inventory_out, ledger_out, rejects)
+    return ReturnPosting(results, headers, lines, inventory_out, ledger_out, rejects,
+                         accepted.select("seq", "product_id", "store_id", "quantity"))
 
 
 @dataclass

@@ -40,11 +40,11 @@ _STATE, _BATCH, _REQUEST = 0, 1, 2
 TOO_LITTLE = "too little stored"
 
 
-class _MaxTree:
+class MaxTree:
     """Max segment tree over batch balances in first-expiry order.
 
     ``first_at_least(q)`` finds the earliest batch whose balance covers ``q``
-    in O(log n); ``take`` lowers one balance.
+    in O(log n); ``take`` lowers one balance, ``put`` sets it.
     """
 
     def __init__(self, balances: list[int]):
@@ -66,8 +66,11 @@ class _MaxTree:
         return i - self.n
 
     def take(self, pos: int, q: int) -> None:
+        self.put(pos, self.t[pos + self.n] - q)
+
+    def put(self, pos: int, balance: int) -> None:
         i = pos + self.n
-        self.t[i] -= q
+        self.t[i] = balance
         i //= 2
         while i:
             self.t[i] = max(self.t[2 * i], self.t[2 * i + 1])
@@ -131,7 +134,7 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not len(cand):
                 continue
             if tree is None:
-                tree = _MaxTree(balances)
+                tree = MaxTree(balances)
             least_after = np.minimum.accumulate(q[cand][::-1])[::-1]
             for j, c in enumerate(cand.tolist()):
                 if stored < least_after[j]:
@@ -181,6 +184,19 @@ class TransferPosting:
     rejects: DataFrame     # (seq, reason)
 
 
+def transfer_ledger(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
+    """New ledger rows for accepted moves: seq, ts, product_id, quantity, batch_id, notes, user_id."""
+    note = F.when(F.col("notes").isNull() | (F.col("notes") == ""),
+                  F.concat(F.lit("Moved "), F.col("quantity").cast("string"),
+                           F.lit(" items from warehouse to shelf"))).otherwise(F.col("notes"))
+    rows = accepted.select(
+        F.lit("Transfer").alias("transaction_type"), "product_id", "batch_id",
+        F.col("quantity").cast("int").alias("quantity"), F.lit(None).cast("long").alias("reference_id"),
+        F.col("user_id").alias("created_by_id"), F.col("ts").alias("created_at"),
+        note.alias("notes"), "seq")
+    return assign_keys(rows, "transaction_id", ledger, writer="transfer").select(*ledger.columns)
+
+
 def post_shelf_transfers(transfers: DataFrame, inventory: DataFrame, batches: DataFrame,
                          ledger: DataFrame, materialize: Materialize = lazy) -> TransferPosting:
     """Post de-duplicated transfer requests (one row per seq)."""
@@ -249,15 +265,7 @@ def post_shelf_transfers(transfers: DataFrame, inventory: DataFrame, batches: Da
                    .withColumn("remaining_quantity",
                                (F.col("remaining_quantity") - F.coalesce("_drawn", F.lit(0))).cast("int"))
                    .select(*batches.columns))
-    note = F.when(F.col("notes").isNull() | (F.col("notes") == ""),
-                  F.concat(F.lit("Moved "), F.col("quantity").cast("string"),
-                           F.lit(" items from warehouse to shelf"))).otherwise(F.col("notes"))
-    ledger_rows = accepted.select(
-        F.lit("Transfer").alias("transaction_type"), "product_id", "batch_id",
-        F.col("quantity").cast("int").alias("quantity"), F.lit(None).cast("long").alias("reference_id"),
-        F.col("user_id").alias("created_by_id"), F.col("ts").alias("created_at"),
-        note.alias("notes"), "seq")
-    ledger_out = assign_keys(ledger_rows, "transaction_id", ledger, writer="transfer").select(*ledger.columns)
+    ledger_out = transfer_ledger(accepted, ledger)
     rejects = results.filter(F.col("status") == "rejected").select("seq", "reason")
     return TransferPosting(results.select(*RESULT_COLUMNS), inventory_out, batches_out,
                            ledger_out, rejects)

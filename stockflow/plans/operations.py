@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from stockflow.functions.stages import reliable
 from stockflow.operators import alerts as A
+from stockflow.operators.replay import Shop, replay, replay_report
 from stockflow.plans.reporting import REPORT_AS_OF
 from stockflow.schemas import TABLES
 from stockflow.sources.requests import ingest_requests as ingest, write_routed
@@ -99,25 +100,26 @@ def write_ledger_by_day(spark: SparkSession, base: str, out_dir: str) -> None:
     write_table(export_ledger_by_day(spark, base), out_dir, partition_by=["created_date"])
 
 
-def shop_of(t: Tables):
-    from stockflow.operators.replay import Shop
+def shop_of(t: Tables) -> Shop:
     return Shop(t.stores, t.categories, t.suppliers, t.products, t.customers, t.staff, t.inventory,
                 t.batches, t.invoices, t.ledger)
 
 
 def replay_request_log(spark: SparkSession, base: str) -> DataFrame:
-    """Every reject of a full replay of the request log (seq, kind, reason)."""
-    from stockflow.operators.replay import replay
+    """Final inventory, batches, customers and products after the whole log, and its rejects."""
     t = Tables(spark, base)
-    _, rejects = replay(t.requests, shop_of(t))
-    return rejects
+    shop = shop_of(t)
+    return replay_report(replay(t.requests, shop), shop)
 
 
 def write_replay(spark: SparkSession, base: str, out_dir: str) -> None:
-    """Replay the log and write the final inventory, batches, customers, products and rejects."""
-    from stockflow.operators.replay import replay
+    """Replay the log and write all final tables, the new records and the rejects.
+
+    The same input gives the same rows and ids, so a run that stopped can simply start again.
+    """
     t = Tables(spark, base)
-    shop, rejects = replay(t.requests, shop_of(t))
-    for name in ("inventory", "batches", "customers", "products", "staff", "suppliers"):
-        write_table(getattr(shop, name), f"{out_dir}/{name}")
-    write_table(rejects, f"{out_dir}/rejects")
+    done = replay(t.requests, shop_of(t))
+    for name in ("inventory", "batches", "customers", "products", "staff", "suppliers", "ledger"):
+        write_table(getattr(done.shop, name), f"{out_dir}/{name}")
+    for name in ("deliveries", "invoices", "returns", "return_lines", "price_history", "rejects"):
+        write_table(getattr(done, name), f"{out_dir}/{name}")

@@ -129,37 +129,33 @@ def test_change_writers(spark, sf0001, tmp_path):
     assert inv.count() == inv.select("inventory_id").distinct().count()
 
 
-def test_stock_positions_across_micro_batches(spark, sf0001, tmp_path):
-    from stockflow.operators.replay import STOCK_KINDS, Shop, replay_stock
+def test_stock_positions_do_not_depend_on_micro_batches(spark, sf0001, tmp_path):
+    from stockflow.operators.replay import post_stock_requests
+    from stockflow.plans.operations import shop_of
     from stockflow.schemas import TABLES
-    from stockflow.sources.requests import requests_of
 
     base = str(tmp_path / "shop")
     src = Tables(spark, sf0001)
     for name in TABLES:
         if name != "requests":
             getattr(src, name).write.parquet(f"{base}/{name}.parquet")
-    cuts = [(0, 200), (200, 600), (600, 10 ** 12)]
     parts = tmp_path / "shop" / "requests.parquet"
     parts.mkdir()
-    for i, (lo, hi) in enumerate(cuts):
+    for i, (lo, hi) in enumerate([(0, 200), (200, 330), (330, 10 ** 12)]):
         staged = str(tmp_path / f"chunk{i}")
-        (src.requests.filter((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1)
-         .write.parquet(staged))
+        src.requests.filter((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.parquet(staged)
         # One file per chunk, named so the stream takes them in order, one per micro-batch.
         for f in sorted(os.listdir(staged)):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(staged, f), parts / f"part-{i:03d}.parquet")
 
+    given = src.inventory.agg(F.max("inventory_id")).first()[0]
+    known = F.when(F.col("inventory_id") <= given, F.col("inventory_id")).alias("inventory_id")
     got = streams.stream_stock_positions(spark, base)
-    t = Tables(spark, base)
-    shop = Shop(t.stores, t.categories, t.suppliers, t.products, t.customers, t.staff,
-                t.inventory, t.batches, t.invoices, t.ledger)
-    for lo, hi in cuts:
-        chunk = requests_of(t.requests.filter((F.col("seq") >= lo) & (F.col("seq") < hi)), *STOCK_KINDS)
-        shop, _ = replay_stock(chunk, shop, cut=True)
-    assert got.count() == shop.inventory.count()
-    assert got.exceptAll(shop.inventory).count() == 0
+    at_once = post_stock_requests(src.requests, shop_of(src)).inventory.select(*got.columns)
+    rows = [sorted((tuple(r) for r in table.withColumn("inventory_id", known).collect()), key=str) for table in (got, at_once)]
+    assert rows[0] == rows[1]
+    assert got.select("inventory_id").distinct().count() == len(rows[0])
 
 
 def test_alert_runs_keep_each_other(spark, sf0001, tmp_path):
