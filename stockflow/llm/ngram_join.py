@@ -42,6 +42,9 @@ INDEXED_GRAMS = 1_500_000
 #: Sets of fewer n-grams are not told apart by sketch, nor are keys with more documents.
 SKETCHED_GRAMS, SKETCHED_RUN = 32, 4096
 SKETCH_BITS = 128
+#: What is known of a set beside its size: its sketch and its two smallest keys.
+MARKS = ["left", "right", "low", "next"]
+_NO_KEY = np.iinfo(np.int64).max
 #: Candidate links that a task gathers before it reduces them to one link a document.
 GATHERED_LINKS = 500_000
 _LEVEL, _SEGMENT = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
@@ -111,16 +114,22 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _profiles(docs: DataFrame, width: int) -> DataFrame:
+def lowest_keys(grams: np.ndarray, percent: int) -> tuple[int, int]:
+    """The two smallest segment keys of a set, as signed numbers; the largest number stands for none."""
+    keys = np.append(segment_keys(grams, percent).view(np.int64), [_NO_KEY, _NO_KEY]) if len(grams) else np.array([_NO_KEY, _NO_KEY])
+    return tuple(int(x) for x in np.partition(keys, 1)[:2])
+
+
+def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 sets = gram_sets(data, offsets, width)
-                sums = np.array([digest(s) + sketch(s) for s in sets], np.int64).reshape(-1, 4)
+                sums = np.array([digest(s) + sketch(s) + lowest_keys(s, percent) for s in sets], np.int64).reshape(-1, 6)
                 yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums.T.copy())],
-                                                 names=["doc", "size", "one", "two", "left", "right"])
+                                                 names=["doc", "size", "one", "two", *MARKS])
 
-    return docs.mapInArrow(run, "doc long, size long, one long, two long, left long, right long")
+    return docs.mapInArrow(run, "doc long, size long, one long, two long, left long, right long, low long, next long")
 
 
 def _segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -162,35 +171,51 @@ def _shared_keys(rows: DataFrame) -> DataFrame:
     return rows.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(run, "key long, doc long")
 
 
+def _near(bits: np.ndarray, size: np.ndarray, other_bits: np.ndarray, other_size: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sketches and sizes of sets allow the given similarity."""
+    far = np.bitwise_count(bits ^ other_bits).sum(1)
+    small = np.minimum(size, other_size)
+    return (100 * small >= percent * np.maximum(size, other_size)) & ((far <= most_differing_bits(percent)) | (small < SKETCHED_GRAMS))
+
+
+def _met_before(key: np.ndarray, low: np.ndarray, other_low: np.ndarray) -> np.ndarray:
+    """Whether sets also share a smaller key, under which they are linked anyway."""
+    return sum((low[:, k] == other_low[:, j]) & (low[:, k] < key) for k in (0, 1) for j in (0, 1)) > 0
+
+
+def link_run(key: int, docs: np.ndarray, size: np.ndarray, bits: np.ndarray, low: np.ndarray, percent: int) -> np.ndarray:
+    """Links that join near documents of one key, but for those that a smaller key joins."""
+    group, out = np.arange(len(docs)), []
+    for at in range(1, len(docs)):
+        near = np.flatnonzero(_near(bits[:at], size[:at], bits[at], size[at], percent))
+        if not len(near):
+            continue
+        joined = group[near]
+        met = set(joined[_met_before(key, low[near], low[at:at + 1])].tolist())
+        pieces = set(joined.tolist())
+        out += [(piece, at) for piece in pieces - met]
+        group[at] = least = min(pieces)
+        for piece in pieces - {least}:
+            group[:at][group[:at] == piece] = least
+    return docs[np.array(out, np.int64).reshape(-1, 2)]
+
+
 def _candidate_links(rows: DataFrame, percent: int) -> DataFrame:
     """Link documents of a key whose sketches are near; the documents of a very frequent key are all linked.
 
-    Only what the links connect matters. A task therefore reduces the links of many keys to
-    stars around the smallest document, which come out the same wherever a group's keys meet.
+    Similar sets share most of their keys, yet one link is enough. So a pair is linked under its
+    smallest common key, as far as two keys a set tell, and a task reduces what it found to stars
+    around the smallest documents. That keeps the links in proportion to the documents.
     """
-    most = most_differing_bits(percent)
-
-    def link(docs: np.ndarray, bits: np.ndarray, size: np.ndarray) -> np.ndarray:
-        group, small, out = np.arange(len(docs)), size < SKETCHED_GRAMS, []
-        for at in range(1, len(docs)):
-            far = np.bitwise_count(bits[:at] ^ bits[at]).sum(1)
-            fits = 100 * np.minimum(size[:at], size[at]) >= percent * np.maximum(size[:at], size[at])
-            near = np.unique(group[:at][fits & ((far <= most) | small[:at] | small[at])])
-            if len(near):
-                group[at] = near[0]
-                group[:at][np.isin(group[:at], near)] = near[0]
-                out += [(near[0], other) for other in (*near[1:].tolist(), at)]
-        return docs[np.array(out, np.int64).reshape(-1, 2)]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held, lead = None, [], None
         links = [np.zeros((0, 2), np.int64)]
 
         def close() -> np.ndarray:
-            docs, left, right, size = (np.concatenate([h[k] for h in held]) for k in range(4))
+            docs, size, *marks = (np.concatenate([h[k] for h in held]) for k in range(6))
             if lead is not None or len(docs) > SKETCHED_RUN:
                 return np.stack([np.full(len(docs), docs[0] if lead is None else lead), docs], 1)
-            return link(docs, np.stack([left, right], 1).view(np.uint64), size)
+            return link_run(key, docs, size, np.stack(marks[:2], 1).view(np.uint64), np.stack(marks[2:], 1), percent)
 
         def reduced() -> pa.RecordBatch:
             both = as_stars(np.concatenate(links))
@@ -198,8 +223,16 @@ def _candidate_links(rows: DataFrame, percent: int) -> DataFrame:
 
         for batch in batches:
             keys, *columns = (c.to_numpy() for c in batch.columns)
-            cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else []
-            for start, end in zip(cuts, [*cuts[1:], len(keys)]):
+            cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
+            ends = np.append(cuts[1:], len(keys))
+            # Most keys have two documents: these are compared all at once.
+            twos = np.flatnonzero(ends - cuts == 2)
+            twos = cuts[twos[(twos > 0) & (twos < len(cuts) - 1)]]
+            docs, size, bits, low = columns[0], columns[1], np.stack(columns[2:4], 1).view(np.uint64), np.stack(columns[4:], 1)
+            linked = twos[_near(bits[twos], size[twos], bits[twos + 1], size[twos + 1], percent) & ~_met_before(keys[twos], low[twos], low[twos + 1])]
+            links.append(np.stack([docs[linked], docs[linked + 1]], 1))
+            rest = ~np.isin(cuts, twos)
+            for start, end in zip(cuts[rest].tolist(), ends[rest].tolist()):
                 if held and keys[start] != key:
                     links.append(close())
                     held, lead = [], None
@@ -331,14 +364,14 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
     if not 70 <= percent <= 100:
         raise ValueError("percent must be from 70 to 100")
     texts = docs.where(F.col(doc).isNotNull()).select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
-    profiles = reliable(_profiles(texts, width))
+    profiles = reliable(_profiles(texts, width, percent))
     same = ["size", "one", "two"]
     leads = profiles.where("size > 0").groupBy(*same).agg(F.min("doc").alias("lead"), F.count("*").alias("copies"))
     members = reliable(profiles.join(leads, same, "left"))
 
-    sketches = members.where("lead is not null").select("doc", "lead", "left", "right", "size").dropDuplicates(["doc"])
+    sketches = members.where("lead is not null").select("doc", "lead", "size", *MARKS).dropDuplicates(["doc"])
     shared = _shared_keys(_segments(texts, width, percent)).join(sketches, "doc")
-    near = _candidate_links(shared.select("key", F.col("lead").alias("doc"), "left", "right", "size").distinct(), percent)
+    near = _candidate_links(shared.select("key", F.col("lead").alias("doc"), "size", *MARKS).distinct(), percent)
     blocks = components(near).withColumnsRenamed({"node": "lead", "component": "block"})
 
     rows = members.where("doc = lead").dropDuplicates(["lead", *same]).join(blocks, "lead")

@@ -60,3 +60,17 @@ def test_empty_table_and_missing_ids(spark):
 def test_repeated_rows_are_copies(spark):
     docs = spark.createDataFrame([(7, "a b c d e f"), (7, "a b c d e f"), (9, "a b c d e f")], "doc_id long, text string")
     assert sorted(map(tuple, ngram_join.similar_documents(docs).collect())) == [(7, 2, 7, 2), (7, 2, 7, 2), (9, 2, 7, 2)]
+
+
+def test_links_grow_with_a_group_of_near_copies(spark, monkeypatch):
+    # Tasks that each see a few keys must not each link the whole group again.
+    made, link = [], ngram_join._candidate_links
+    monkeypatch.setattr(ngram_join, "as_stars", lambda links: links)
+    monkeypatch.setattr(ngram_join, "_candidate_links", lambda rows, percent: made.append(ngram_join.reliable(link(rows, percent))) or made[-1])
+    pick = random.Random(9)
+    base = [f"w{k}" for k in range(200)]
+    for size in (100, 400):
+        texts = [" ".join(f"x{pick.random()}" if k == changed else w for k, w in enumerate(base)) for changed in (pick.randrange(200) for _ in range(size))]
+        found = ngram_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        assert {r.component_id for r in found.collect()} == {0}
+    assert made[0].count() < 3 * 100 and made[1].count() < 3 * 400
