@@ -201,7 +201,8 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
     """
     new = ["n_tokens", "n_known", "base_score", "score"]
     kept = [c for c in docs.columns if c != text and c not in new]
-    row = docs.select(F.struct(F.lit(0).alias("row"), *kept).alias("row"), F.col(text).alias("text"))
+    # The names stand in the struct by number, so that any may be used in ``docs``.
+    row = docs.select(F.struct(F.lit(0).alias("none"), *(F.col(f"`{c}`").alias(f"kept_{k}") for k, c in enumerate(kept))).alias("row"), F.col(text).alias("text"))
     sums = "n_tokens long, known long, frequency double, context double, rare array<long>"
     schema = T.StructType([row.schema["row"], *docs.sparkSession.createDataFrame([], sums).schema])
 
@@ -233,5 +234,5 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
     frequency = F.col("frequency") + F.coalesce("rest", F.lit(0.0))
     each = math.log10(model.tokens + 0.5 * (model.vocabulary + 1))
     return scored.join(rare, "at", "left").select(
-        *(F.col("row").getField(c).alias(c) for c in kept), "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        *(F.col("row").getField(f"kept_{k}").alias(c) for k, c in enumerate(kept)), "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         (frequency - F.col("n_tokens") * each).alias("base_score"), (frequency + F.col("context")).alias("score"))

@@ -16,6 +16,7 @@ repeated task left behind is never read.
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 from urllib.parse import quote, unquote
@@ -96,6 +97,11 @@ def read_seek_table(file: pa.NativeFile) -> list[tuple[int, int]]:
     return out
 
 
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, named as Spark names it, and the folder's path there."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
                   date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages`` as bundles under ``folder``, which all executors share, and return the index.
@@ -112,7 +118,7 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
     rows = rows.join(again, ["key", "digest"], "left").select(F.col("key").cast("string"), "url", "payload", "digest", "refers_to")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         name = f"part-{TaskContext.get().partitionId():05d}-{uuid4().hex}.warc.zst"
         packer, frames, held, at, fill, out = zstandard.ZstdCompressor(), [], [], 0, 0, None
@@ -161,7 +167,7 @@ def _frame(store: fs.FileSystem, path: str, at: int, size: int) -> bytes:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """All records of an archive. Frames are listed from the seek tables and read in parallel."""
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 with store.open_input_file(f"{root}/{name}") as file:
@@ -170,7 +176,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                                                   pa.array([s for _, s in table], pa.int64())], names=["file", "at", "size"])
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         for batch in batches:
             for name, at, size in zip(*(c.to_pylist() for c in batch.columns)):
                 data, place, found = _frame(store, f"{root}/{name}", at, size), 0, []
@@ -186,7 +192,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 def read_records(index: DataFrame, folder: str, keys: DataFrame) -> DataFrame:
     """The records whose ids are in the only column of ``keys``; reads just the frames that hold them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         last, data = None, b""
         for batch in batches:
             for row in batch.to_pylist():

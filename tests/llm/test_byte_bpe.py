@@ -41,6 +41,19 @@ def test_tokens_go_to_the_section_with_most_of_their_bytes():
     assert token_counts.attribute(ends, spans[:0]).tolist() == [-1] * 5
 
 
+def test_attribution_matches_counting_bytes():
+    pick = random.Random(8)
+    for _ in range(2000):
+        ends = np.cumsum([pick.randint(1, 5) for _ in range(pick.randint(0, 9))])
+        cuts = sorted(pick.sample(range(30), 2 * pick.randint(0, 4)))
+        spans = np.array(cuts, int).reshape(-1, 2)
+        wanted = []
+        for start, end in zip([0, *ends], ends):
+            shares = [len(set(range(start, end)) & set(range(*span))) for span in spans.tolist()]
+            wanted.append(shares.index(max(shares)) if any(shares) else -1)
+        assert token_counts.attribute(ends.astype(int), spans).tolist() == wanted
+
+
 def test_section_counts_add_up(spark):
     docs = spark.createDataFrame([(1, "title", "one two\n\n\nthree"), (2, None, "é"), (3, None, None)], "id long, title string, body string")
     joined = token_counts.join_fields(docs, ["title", "body"])

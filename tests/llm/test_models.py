@@ -37,6 +37,29 @@ def test_toxicity_finds_the_offending_sentence(spark):
     assert toxicity.score(docs.limit(0), toxicity.fit(docs.limit(0))).collect() == []
 
 
+def test_toxicity_is_the_noisy_or_of_sentences(spark):
+    # A made-up model: each word weighs what its hash says.
+    weights = np.random.default_rng(5).normal(0, 2, toxicity.BUCKETS).astype(np.float32)
+    model, pick = toxicity.Model(-3.0, weights), random.Random(5)
+    texts = ["".join(pick.choices(["Bad", "word", "wordy", "x", " ", " ", ", ", ". ", "!", "\n", "é"], k=pick.randint(0, 25))) for _ in range(300)]
+
+    def buckets(word):
+        forms = {word.encode(), word.encode()[:4], word.encode()[:5]}
+        spans = [(np.frombuffer(f, np.uint8), np.array([0]), np.array([len(f)])) for f in forms]
+        return {int(toxicity.word_hashes(*s, fold=True)[0] % np.uint64(toxicity.BUCKETS)) for s in spans}
+
+    def plain(text):
+        clean = 1.0
+        for sentence in re.split("[.!?\n]", text):
+            if words := re.findall(r"[^\W_]+", sentence):
+                clean *= 1 - 1 / (1 + math.exp(3.0 - float(sum(weights[b] for b in set().union(*map(buckets, words))))))
+        return 1 - clean
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "7 AS toxicity")
+    found = {r.doc_id: r.toxicity for r in toxicity.score(docs, model).collect()}
+    assert [found[k] for k in range(300)] == pytest.approx([plain(t) for t in texts], abs=1e-5)
+
+
 def test_strict_spans_equal_the_plain_patterns():
     pick = random.Random(2)
     parts = ["@", ".", "a", "b-c", "1", "22", "+1", " ", "-", "(", "555", "4111111111111111", "8.8", "x@y.z", "é", "256", ".com"]
@@ -98,7 +121,9 @@ def test_language_model_counts_and_probabilities(spark, monkeypatch, corpus):
     tokens = lambda t: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + ["END"]
     seen = Counter(w for t in train for w in tokens(t))
     total, kinds = sum(seen.values()), len(seen)
-    rows = language_model.score(docs, model, counts).collect()
+    named = docs.selectExpr("*", "1 AS row", "2 AS none", "3 AS at")
+    rows = language_model.score(named, model, counts).collect()
+    assert {(r.row, r.none, r["at"]) for r in rows} == {(1, 2, 3)}
     assert (model.tokens, model.vocabulary, len(rows)) == (total, kinds, len(texts))
     wanted = sorted((len(tokens(t)), sum(w in seen for w in tokens(t)), round(sum(
         math.log10((seen[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in tokens(t)), 6)) for t in texts)

@@ -49,3 +49,11 @@ def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archive(pages, f"file://{tmp_path}/none")
     assert warc.read_archive(spark, f"file://{tmp_path}/none").collect() == []
+
+
+def test_folders_are_named_as_spark_names_them(monkeypatch):
+    asked = []
+    monkeypatch.setattr(warc, "fs", type("Stores", (), {"FileSystem": type("Store", (), {"from_uri": staticmethod(asked.append)})}))
+    for folder in ("s3a://bucket/one", "s3n://bucket/one", "s3://bucket/one", "file:///tmp/one"):
+        warc.open_store(folder)
+    assert asked == ["s3://bucket/one"] * 3 + ["file:///tmp/one"]
