@@ -16,6 +16,7 @@ from __future__ import annotations
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.functions.stages import Materialize, lazy, reliable
 from stockflow.operators import checkout, purchasing, returns, transfers
@@ -93,6 +94,47 @@ def write_returns(spark: SparkSession, base: str, out_dir: str) -> None:
     write_outputs(return_posting(Tables(spark, base), reliable), out_dir)
 
 
+# --- sales, purchases and returns together ----------------------------------------------
+
+def document_postings(t: Tables, materialize: Materialize = reliable) -> tuple[checkout.CheckoutPosting, purchasing.PurchasePosting, returns.ReturnPosting]:
+    return checkout_posting(t, materialize), purchase_posting(t, materialize), return_posting(t, materialize)
+
+
+def document_summary(sales: checkout.CheckoutPosting, purchases: purchasing.PurchasePosting, refunds: returns.ReturnPosting) -> DataFrame:
+    """One row per accepted request: its new document, amount, and what it adds to the ledger."""
+    def units(lines: DataFrame, sign: int) -> DataFrame:
+        return lines.groupBy("seq").agg(F.count("*").alias("ledger_rows"), (sign * F.sum(F.col("quantity").cast("long"))).alias("units"))
+
+    parts = []
+    for kind, results, key, amount, lines, sign in (
+            ("sale", sales.results, "invoice_id", "total_amount", sales.sold, -1),
+            ("purchase", purchases.results, "invoice_id", "total_amount", purchases.lines, 1),
+            ("return", refunds.results, "return_id", "refund_amount", refunds.accepted, 1)):
+        parts.append(results.filter("status = 'accepted'").join(units(lines, sign), "seq").select(
+            "seq", F.lit(kind).alias("kind"), F.col(key).alias("document_id"), F.col(amount).alias("total_amount"), "ledger_rows", "units"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def post_all_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Post every sale, purchase and return of the log; no two documents share an id."""
+    return document_summary(*document_postings(Tables(spark, base)))
+
+
+def write_all_documents(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Write the invoice history and the ledger with all new rows, returns with their lines, and rejects.
+
+    Ids follow from the input, so a run that stopped can start again and posts nothing twice.
+    """
+    t = Tables(spark, base)
+    sales, purchases, refunds = document_postings(t)
+    write_table(t.invoices.unionByName(sales.invoices).unionByName(purchases.invoices), f"{out_dir}/invoices")
+    write_table(t.ledger.unionByName(sales.ledger).unionByName(purchases.ledger).unionByName(refunds.ledger), f"{out_dir}/ledger")
+    write_table(refunds.returns, f"{out_dir}/returns")
+    write_table(refunds.return_lines, f"{out_dir}/return_lines")
+    rejects = [p.rejects.withColumn("kind", F.lit(kind)) for kind, p in (("sale", sales), ("purchase", purchases), ("return", refunds))]
+    write_table(rejects[0].unionByName(rejects[1]).unionByName(rejects[2]), f"{out_dir}/rejects")
+
+
 # --- shelf transfers --------------------------------------------------------------------
 
 def transfer_posting(t: Tables, materialize: Materialize = lazy) -> transfers.TransferPosting:
