@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,22 @@ def day_bounds(as_of: dt.datetime | str) -> tuple[dt.datetime, dt.datetime]:
     return start, start + dt.timedelta(days=1)
 
 
+#: The partition column of a table stored by day, by the time column that it follows.
+DAY_COLUMNS = {"created_at": "created_date", "invoice_date": "invoice_day"}
+
+
+def between_times(rows: DataFrame, column: str, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    """Rows from ``start`` on and before ``end``; of a table stored by day, only those days are read."""
+    day = DAY_COLUMNS[column]
+    if start is not None:
+        rows = rows.filter(F.col(column) >= lit_ts(start))
+        rows = rows.filter(F.col(day) >= F.lit(start.date())) if day in rows.columns else rows
+    if end is not None:
+        rows = rows.filter(F.col(column) < lit_ts(end))
+        rows = rows.filter(F.col(day) <= F.lit(end.date())) if day in rows.columns else rows
+    return rows
+
+
 def report_status(q0: Column, r: Column) -> Column:
     """Four-level status of the inventory report; first match wins.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockflow.functions.expressions import as_datetime, lit_ts
+from stockflow.functions.expressions import as_datetime, between_times, lit_ts
 
 SALES_WINDOW = dt.timedelta(days=30)
 TOTAL, PROFIT = T.DecimalType(28, 2), T.DecimalType(29, 2)
@@ -161,3 +161,24 @@ def products_bought_together(invoices: DataFrame) -> DataFrame:
             .crossJoin(sales.agg(F.count("*").alias("n")))
             .select("product_a", "product_b", "invoices_together", "invoices_a", "invoices_b",
                     (F.col("invoices_together").cast("double") * F.col("n") / expected).alias("lift")))
+
+
+def forecast_demand(invoices: DataFrame, as_of: dt.datetime, days: int = 28) -> DataFrame:
+    """Units that each store will sell of each product in the ``days`` from ``as_of`` on.
+
+    A product sells in few of a store's weeks, so its own past is a noisy guide and its last weeks
+    a worse one. The forecast is the mean of two daily rates over the whole history: what the
+    store sold of the product, and what it would have sold had its total sales been split as
+    the whole chain's are. Only sales before ``as_of`` count.
+    """
+    past = between_times(invoices.filter(F.col("invoice_type") == "Sale"), "invoice_date", end=as_of)
+    lines = past.select("store_id", "invoice_date", F.explode("lines").alias("l")).select("store_id", "invoice_date", "l.product_id", "l.quantity")
+    sold = (lines.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= 1)).groupBy("store_id", "product_id")
+            .agg(F.sum(F.col("quantity").cast("long")).alias("units"), F.min("invoice_date").alias("first")))
+    by_store = sold.groupBy("store_id").agg(F.sum("units").alias("store_units"))
+    by_product = sold.groupBy("product_id").agg(F.sum("units").alias("product_units"))
+    whole = sold.agg(F.sum("units").alias("all_units"), F.greatest(
+        F.datediff(lit_ts(as_of), F.min("first")), F.lit(1)).alias("past_days"))
+    expected = F.col("store_units") * F.col("product_units") / F.col("all_units")
+    return (sold.join(by_store, "store_id").join(by_product, "product_id").crossJoin(whole).select(
+        "store_id", "product_id", ((F.col("units") + expected) / 2 * days / F.col("past_days")).cast("double").alias("forecast_units")))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.expressions import lit_ts
+from stockflow.functions.expressions import between_times
 
 
 def keys_of(requests: DataFrame, kind: str, *cols: str) -> DataFrame:
@@ -105,10 +105,11 @@ def ledger_history(ledger: DataFrame, products: DataFrame, batches: DataFrame, s
         rows = rows.filter(F.col("transaction_type") == F.lit(type_))
     if date_from is not None:
         start = dt.datetime.combine(dt.date.fromisoformat(str(date_from)), dt.time())
-        rows = rows.filter(F.col("created_at") >= lit_ts(start))
+        rows = between_times(rows, "created_at", start)
     if date_to is not None:
-        end = dt.datetime.combine(dt.date.fromisoformat(str(date_to)), dt.time(23, 59, 59))
-        rows = rows.filter(F.col("created_at") <= lit_ts(end))
+        # The last second of the day counts only up to its beginning.
+        end = dt.datetime.combine(dt.date.fromisoformat(str(date_to)), dt.time(23, 59, 59, 1))
+        rows = between_times(rows, "created_at", end=end)
     stocked = (inventory.select("product_id", "store_id")
                .join(stores.select("store_id", "store_name"), "store_id", "left")
                .select("product_id", "store_name"))

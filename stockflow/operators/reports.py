@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.functions.expressions import (
+    between_times,
     count_where,
     day_bounds,
-    lit_ts,
+    reorder_status,
     report_status,
     report_status_filter,
-    reorder_status,
 )
 
 VALUE = T.DecimalType(29, 2)
@@ -175,9 +175,7 @@ def product_count(products: DataFrame) -> DataFrame:
 
 def _sales_on_day(invoices: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     start, end = day_bounds(as_of)
-    return invoices.filter((F.col("invoice_type") == "Sale")
-                           & (F.col("invoice_date") >= lit_ts(start))
-                           & (F.col("invoice_date") < lit_ts(end)))
+    return between_times(invoices.filter(F.col("invoice_type") == "Sale"), "invoice_date", start, end)
 
 
 def daily_sales(invoices: DataFrame, as_of: dt.datetime | str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockflow.functions.expressions import DAY_COLUMNS
 from stockflow.functions.stages import reliable
 from stockflow.operators import alerts as A
 from stockflow.operators.replay import Shop, replay, replay_report
@@ -88,7 +89,7 @@ def write_ingested_requests(spark: SparkSession, base: str, out_dir: str) -> Non
 
 def export_ledger_by_day(spark: SparkSession, base: str) -> DataFrame:
     ledger = Tables(spark, base).ledger
-    return ledger.withColumn("created_date", F.to_date("created_at"))
+    return ledger.withColumn(DAY_COLUMNS["created_at"], F.to_date("created_at"))
 
 
 def write_ledger_by_day(spark: SparkSession, base: str, out_dir: str) -> None:
@@ -97,7 +98,13 @@ def write_ledger_by_day(spark: SparkSession, base: str, out_dir: str) -> None:
     Dynamic partition overwrite rewrites whole day partitions, so restarting
     after a stop leaves each transaction exactly once.
     """
-    write_table(export_ledger_by_day(spark, base), out_dir, partition_by=["created_date"])
+    write_table(export_ledger_by_day(spark, base), out_dir, partition_by=[DAY_COLUMNS["created_at"]])
+
+
+def write_invoices_by_day(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Write the invoices partitioned by day, so that reports on a day or a span read only that."""
+    invoices = Tables(spark, base).invoices
+    write_table(invoices.withColumn(DAY_COLUMNS["invoice_date"], F.to_date("invoice_date")), out_dir, partition_by=[DAY_COLUMNS["invoice_date"]])
 
 
 def shop_of(t: Tables) -> Shop:

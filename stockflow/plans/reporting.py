@@ -17,6 +17,8 @@ from stockflow.sources.tables import Tables, write_table
 # Moment for the sales dashboards and the report time for batch and alert work.
 SALES_AS_OF = dt.datetime(2024, 12, 31, 12, 0, 0)
 REPORT_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
+# Four weeks before the history ends, so that a forecast can be held against what was sold.
+FORECAST_AS_OF = dt.datetime(2024, 12, 4)
 
 
 # --- inventory report -----------------------------------------------------------------
@@ -267,6 +269,11 @@ def profit_analysis(spark: SparkSession, base: str) -> DataFrame:
     return analysis.profit_analysis(t.invoices, t.products)
 
 
+def forecast_demand(spark: SparkSession, base: str, as_of: dt.datetime = FORECAST_AS_OF) -> DataFrame:
+    """Expected units per store and product over four weeks, as a basis for reordering."""
+    return analysis.forecast_demand(Tables(spark, base).invoices, as_of)
+
+
 def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
     return analysis.products_bought_together(Tables(spark, base).invoices)
 
