@@ -1,7 +1,7 @@
 """Similarity self-join of documents on their sets of word n-grams.
 
-Two documents are linked when the Jaccard similarity of their sets reaches a threshold. The
-join is exact and works in four steps:
+Two documents are linked when the Jaccard similarity of their sets reaches a threshold. Every
+link is verified, and none is missed but for the tiny chance that sketches leave (step 2):
 
 1. Each document's set is reduced to its size and a digest; documents with equal sets are
    represented by the one with the smallest id.
