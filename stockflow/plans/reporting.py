@@ -10,7 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import analysis, audits, batches as B, listings as L, reports as R
+from stockflow.functions.stages import reliable
+from stockflow.operators import analysis, audits, batches as B, listings as L, reports as R, tracing
 from stockflow.sources.requests import requests_of
 from stockflow.sources.tables import Tables, write_table
 
@@ -278,6 +279,12 @@ def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
     return analysis.products_bought_together(Tables(spark, base).invoices)
 
 
+def trace_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Which sales, and so which customers, to call when a received batch is recalled."""
+    t = Tables(spark, base)
+    return tracing.trace_batches(t.batches, t.invoices, reliable)
+
+
 def _referring_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     t = Tables(spark, base)
     return {name: getattr(t, name) for table, _, target in analysis.REFERENCES for name in (table, target)}
