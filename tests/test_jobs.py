@@ -129,7 +129,29 @@ def test_change_writers(spark, sf0001, tmp_path):
     assert inv.count() == inv.select("inventory_id").distinct().count()
 
 
-def test_stock_positions_do_not_depend_on_micro_batches(spark, sf0001, tmp_path):
+def test_each_era_holds_the_latest_change_of_every_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "ERA", 3)
+    base = spark.createDataFrame([(k, 0) for k in range(5)], "id long, amount long")
+    path, wanted = str(tmp_path / "changes"), dict.fromkeys(range(5), 0)
+    for step in range(10):
+        for _ in range(2 if step % 3 == 0 else 1):  # a micro-batch that is repeated
+            streams.merge_changes(spark, base.schema, path, "id", step)
+            assert dict(streams.current_state(spark, base, path, "id", step).collect()) == wanted
+        if step != 4:  # a micro-batch without requests writes nothing
+            rows = [(step % 4, 10 - step), (5 + step, None)]
+            spark.createDataFrame(rows, base.schema).write.parquet(streams.step_path(path, step))
+            wanted |= dict(rows)
+    assert dict(streams.current_state(spark, base, path, "id").collect()) == wanted
+    shutil.copytree(f"{path}/era=3", tmp_path / "last" / "era=3")
+    assert dict(streams.current_state(spark, base, str(tmp_path / "last"), "id").collect()) == wanted
+
+
+def test_no_changes_yet(spark, tmp_path):
+    base = spark.createDataFrame([(1, 2)], "id long, amount long")
+    assert streams.current_state(spark, base, str(tmp_path / "none"), "id").collect() == base.collect()
+
+
+def test_stock_positions_do_not_depend_on_micro_batches(spark, sf0001, tmp_path, monkeypatch):
     from stockflow.operators.replay import post_stock_requests
     from stockflow.plans.operations import shop_of
     from stockflow.schemas import TABLES
@@ -149,6 +171,7 @@ def test_stock_positions_do_not_depend_on_micro_batches(spark, sf0001, tmp_path)
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(staged, f), parts / f"part-{i:03d}.parquet")
 
+    monkeypatch.setattr(streams, "ERA", 2)
     given = src.inventory.agg(F.max("inventory_id")).first()[0]
     known = F.when(F.col("inventory_id") <= given, F.col("inventory_id")).alias("inventory_id")
     got = streams.stream_stock_positions(spark, base)
