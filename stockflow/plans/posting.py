@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.stages import Materialize, lazy, reliable
 from stockflow.operators import checkout, purchasing, returns, transfers
 from stockflow.sources.requests import requests_of
-from stockflow.sources.tables import Tables, write_table
+from stockflow.sources.tables import Tables, update_by_key, write_table
 
 
 def write_outputs(posting, out_dir: str) -> None:
@@ -55,6 +55,17 @@ def write_checkouts(spark: SparkSession, base: str, out_dir: str) -> None:
     write_outputs(checkout_posting(Tables(spark, base), reliable), out_dir)
 
 
+def update_stock_after_sales(spark: SparkSession, base: str, stock: str) -> None:
+    """Post the sales of ``base`` and bring the stock table ``stock`` up to date.
+
+    ``stock`` was written by ``sources.tables.write_by_key``; only parts with sold products are rewritten.
+    Quantities start from the inventory of ``base``, so a second run changes nothing.
+    """
+    posted = checkout_posting(Tables(spark, base), reliable)
+    sold = posted.inventory.join(posted.stock_deltas, ["product_id", "store_id"], "left_semi")
+    update_by_key(stock, sold.select(*posted.inventory.columns), "inventory_id")
+
+
 # --- purchase orders --------------------------------------------------------------------
 
 def purchase_posting(t: Tables, materialize: Materialize = reliable) -> purchasing.PurchasePosting:
