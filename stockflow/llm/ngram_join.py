@@ -133,26 +133,25 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(key, doc) of all documents but those whose set came up just before in the same batch."""
+    """(key, doc) of all documents but those whose set a smaller id in the same slice has too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = set()
             for rows, data, offsets in text_slices(batch, "text"):
-                keys, owners = [np.zeros(0, np.uint64)], [0]
-                for grams in gram_sets(data, offsets, width):
-                    known = not len(grams) or (mark := digest(grams)) in seen
-                    keys.append(keys[0] if known else segment_keys(grams, percent))
-                    owners.append(len(keys[-1]))
-                    if not known:
-                        seen.add(mark)
-                docs = rows.column("doc").to_numpy()
-                yield pa.RecordBatch.from_arrays([as_long(np.concatenate(keys)), pa.array(np.repeat(docs, owners[1:]))], names=["key", "doc"])
+                docs, sets = rows.column("doc").to_numpy(), gram_sets(data, offsets, width)
+                first: dict[tuple[int, int], int] = {}
+                for at in np.argsort(docs, kind="stable").tolist():
+                    if len(sets[at]):
+                        first.setdefault(digest(sets[at]), at)
+                chosen = np.array(sorted(first.values()), np.int64)
+                keys = [segment_keys(sets[at], percent) for at in chosen.tolist()]
+                owners = np.repeat(docs[chosen], np.array([len(k) for k in keys], np.int64))
+                yield pa.RecordBatch.from_arrays([as_long(np.concatenate([np.zeros(0, np.uint64), *keys])), pa.array(owners)], names=["key", "doc"])
 
     return docs.mapInArrow(run, "key long, doc long")
 
 
 def _shared_keys(rows: DataFrame) -> DataFrame:
-    """The rows whose key has several documents; rows come sorted, so no key is ever held whole."""
+    """The distinct rows whose key has several documents; rows come sorted, so no key is ever held whole."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, given = None, False
         for batch in batches:
@@ -161,6 +160,8 @@ def _shared_keys(rows: DataFrame) -> DataFrame:
                 keys, docs = np.append(last[0], keys), np.append(last[1], docs)
             if not len(keys):
                 continue
+            fresh = np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1]))
+            keys, docs = keys[fresh], docs[fresh]
             same = np.append(keys[1:] == keys[:-1], False)
             kept = same | np.append(given, same[:-1])
             given, last = bool(len(same) > 1 and same[-2] or len(same) == 1 and given), (keys[-1], docs[-1])
@@ -369,9 +370,10 @@ def similar_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text",
     leads = profiles.where("size > 0").groupBy(*same).agg(F.min("doc").alias("lead"), F.count("*").alias("copies"))
     members = reliable(profiles.join(leads, same, "left"))
 
-    sketches = members.where("lead is not null").select("doc", "lead", "size", *MARKS).dropDuplicates(["doc"])
+    # Equal sets have equal keys, so those of the document that stands for them are enough.
+    sketches = members.where("doc = lead").select("doc", "size", *MARKS).dropDuplicates(["doc"])
     shared = _shared_keys(_segments(texts, width, percent)).join(sketches, "doc")
-    near = _candidate_links(shared.select("key", F.col("lead").alias("doc"), "size", *MARKS).distinct(), percent)
+    near = _candidate_links(shared.select("key", "doc", "size", *MARKS), percent)
     blocks = components(near).withColumnsRenamed({"node": "lead", "component": "block"})
 
     rows = members.where("doc = lead").dropDuplicates(["lead", *same]).join(blocks, "lead")

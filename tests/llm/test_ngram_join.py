@@ -74,3 +74,8 @@ def test_links_grow_with_a_group_of_near_copies(spark, monkeypatch):
         found = ngram_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
         assert {r.component_id for r in found.collect()} == {0}
     assert made[0].count() < 3 * 100 and made[1].count() < 3 * 400
+
+
+def test_shared_keys_are_kept_once_a_document(spark):
+    rows = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (2, 6), (2, 6), (3, 6)], "key long, doc long")
+    assert sorted(map(tuple, ngram_join._shared_keys(rows).collect())) == [(2, 5), (2, 6)]
