@@ -27,6 +27,8 @@ SIGNS = bytes(b for b in range(128) if not chr(b).isalnum())
 SENTENCE_ENDS = np.frombuffer(b".!?\n", np.uint8)
 BUCKETS = 1 << 20
 PREFIXES = (4, 5)
+#: Text taken at a time; what is held of its words takes many times as much.
+SLICE_BYTES = 1 << 20
 SPANS = "array<struct<start:int,end:int,score:double>>"
 
 
@@ -69,7 +71,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", most_docs
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, text):
+            for rows, data, offsets in text_slices(batch, text, SLICE_BYTES):
                 words, begin, of_text, _, _ = sentences(data, offsets)
                 cuts = np.append(begin, len(words))[of_text]
                 sizes = np.diff(np.append(begin, len(words)))
@@ -128,7 +130,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", score: str = "toxic
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, text):
+            for rows, data, offsets in text_slices(batch, text, SLICE_BYTES):
                 words, begin, of_text, start, end = sentences(data, offsets)
                 logits = model.bias + _sum(model.weights[words], begin)
                 toxic = -np.expm1(-_sum(np.logaddexp(0, logits), of_text[:-1]))
