@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockflow.plans import changes, operations, posting
@@ -172,9 +173,11 @@ def test_stock_positions_do_not_depend_on_micro_batches(spark, sf0001, tmp_path,
                 shutil.copy(os.path.join(staged, f), parts / f"part-{i:03d}.parquet")
 
     monkeypatch.setattr(streams, "ERA", 2)
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
     given = src.inventory.agg(F.max("inventory_id")).first()[0]
     known = F.when(F.col("inventory_id") <= given, F.col("inventory_id")).alias("inventory_id")
     got = streams.stream_stock_positions(spark, base)
+    assert micro_batches(spark, base, "stock_positions", "stock") == 3
     at_once = post_stock_requests(src.requests, shop_of(src)).inventory.select(*got.columns)
     rows = [sorted((tuple(r) for r in table.withColumn("inventory_id", known).collect()), key=str) for table in (got, at_once)]
     assert rows[0] == rows[1]
@@ -192,3 +195,29 @@ def test_alert_runs_keep_each_other(spark, sf0001, tmp_path):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     assert runs == {"20250101T000000", "20250102T000000"}
+
+
+def micro_batches(spark, base, job, stream):
+    """How many micro-batches a job has finished."""
+    commits = f"{streams.job_dir(spark, job, base)}/_ck/{stream}/commits".removeprefix("file:")
+    return len([f for f in os.listdir(commits) if f.isdigit()])
+
+
+@pytest.fixture(scope="module")
+def backlog(spark, sf0001, tmp_path_factory):
+    """A shop whose streamed tables have arrived in three files each."""
+    from stockflow.schemas import TABLES
+
+    base = tmp_path_factory.mktemp("backlog")
+    for name in TABLES:
+        parts = 3 if name in ("requests", "invoices", "inventory_transactions") else 1
+        getattr(Tables(spark, sf0001), name).repartition(parts).write.parquet(str(base / f"{name}.parquet"))
+    return str(base)
+
+
+@pytest.mark.parametrize("job, stream", [
+    ("request_intake", "copies"),
+])
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, backlog, job, stream):
+    getattr(streams, f"stream_{job}")(spark, backlog)
+    assert micro_batches(spark, backlog, job, stream) == 1
