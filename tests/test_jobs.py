@@ -217,7 +217,17 @@ def backlog(spark, sf0001, tmp_path_factory):
 
 @pytest.mark.parametrize("job, stream", [
     ("request_intake", "copies"),
+    ("checkout_postings", "sales"),
 ])
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, backlog, job, stream):
     getattr(streams, f"stream_{job}")(spark, backlog)
     assert micro_batches(spark, backlog, job, stream) == 1
+
+
+def test_micro_batches_are_posted_with_adaptive_execution(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    batch = plain.createDataFrame([(1, "sale"), (2, None)], "seq long, kind string")
+    taken = streams.taken(spark, batch, str(tmp_path / "taken"))
+    assert sorted(taken.collect()) == sorted(batch.collect())
+    assert "AdaptiveSparkPlan" in taken.groupBy("kind").count()._jdf.queryExecution().executedPlan().toString()
