@@ -218,6 +218,7 @@ def backlog(spark, sf0001, tmp_path_factory):
 @pytest.mark.parametrize("job, stream", [
     ("request_intake", "copies"),
     ("checkout_postings", "sales"),
+    ("stock_positions", "stock"),
 ])
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, backlog, job, stream):
     getattr(streams, f"stream_{job}")(spark, backlog)
