@@ -219,6 +219,7 @@ def backlog(spark, sf0001, tmp_path_factory):
     ("request_intake", "copies"),
     ("checkout_postings", "sales"),
     ("stock_positions", "stock"),
+    ("daily_sales", "totals"),
 ])
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, backlog, job, stream):
     getattr(streams, f"stream_{job}")(spark, backlog)
