@@ -220,6 +220,7 @@ def backlog(spark, sf0001, tmp_path_factory):
     ("checkout_postings", "sales"),
     ("stock_positions", "stock"),
     ("daily_sales", "totals"),
+    ("ledger_export", "ledger"),
 ])
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, backlog, job, stream):
     getattr(streams, f"stream_{job}")(spark, backlog)
