@@ -112,17 +112,21 @@ def ledger_history(ledger: DataFrame, products: DataFrame, batches: DataFrame, s
         rows = between_times(rows, "created_at", end=end)
     stocked = (inventory.select("product_id", "store_id")
                .join(stores.select("store_id", "store_name"), "store_id", "left")
-               .select("product_id", "store_name"))
+               .groupBy("product_id").agg(F.collect_list(F.struct("store_name")).alias("stocked")))
+    newest = [F.col("created_at").desc(), F.col("transaction_id").desc()]
+    # Movements are dealt out in order before they are repeated, so that the repeats are never shuffled.
     out = (rows
            .join(products.select("product_id", "product_name"), "product_id", "left")
            .join(batches.select("batch_id", "batch_number"), "batch_id", "left")
            .join(staff.select(F.col("user_id").alias("created_by_id"), "user_name"),
                  "created_by_id", "left")
-           .join(stocked, "product_id", "left"))
+           .join(stocked, "product_id", "left")
+           .repartitionByRange(*newest)
+           .withColumn("stocked", F.explode_outer("stocked")))
     return (out.select("transaction_id", "created_at", "transaction_type", "product_id",
                        "product_name", "batch_number", "quantity", "reference_id", "user_name",
-                       "store_name", "notes")
-            .orderBy(F.col("created_at").desc(), F.col("transaction_id").desc(), "store_name"))
+                       "stocked.store_name", "notes")
+            .sortWithinPartitions(*newest, "store_name"))
 
 
 def delivery_tracking(invoices: DataFrame, customers: DataFrame, staff: DataFrame) -> DataFrame:
