@@ -1,4 +1,8 @@
-"""A small gradient-boosted tree classifier over numpy arrays."""
+"""A small gradient-boosted tree classifier over numpy arrays.
+
+Rows are learned from by the bins that their values fall into, so equal ones need to be given
+only once, with their number.
+"""
 
 from __future__ import annotations
 
@@ -11,30 +15,29 @@ BINS = 32
 
 @dataclass
 class BoostedTrees:
-    """Trees of fixed depth over binned features; scores are log odds."""
+    """Trees of fixed depth over features binned at ``edges``; scores are log odds."""
 
+    edges: list[np.ndarray]
     depth: int = 3
     trees: int = 40
     rate: float = 0.3
     ridge: float = 1.0
     start: float = 0.0
-    edges: list[np.ndarray] = field(default_factory=list)
     grown: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
 
     def bins(self, rows: np.ndarray) -> np.ndarray:
         return np.stack([np.searchsorted(e, rows[:, k], "right") for k, e in enumerate(self.edges)], 1)
 
-    def fit(self, rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
-        count, width = rows.shape
-        self.edges = [np.unique(np.quantile(rows[:, k], np.linspace(0, 1, BINS)[1:])) for k in range(width)]
-        binned = self.bins(rows)
+    def fit(self, binned: np.ndarray, labels: np.ndarray, times: np.ndarray) -> BoostedTrees:
+        """Learn from binned rows, each of which counts ``times`` as often."""
+        count, width = binned.shape
         slots = binned + np.arange(width) * (BINS + 1)
-        mean = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
+        mean = np.clip(np.average(labels, weights=times), 1e-3, 1 - 1e-3)
         self.start = float(np.log(mean / (1 - mean)))
         score = np.full(count, self.start)
         for _ in range(self.trees):
             odds = 1 / (1 + np.exp(-score))
-            slope, curve = labels - odds, odds * (1 - odds)
+            slope, curve = times * (labels - odds), times * odds * (1 - odds)
             node = np.zeros(count, np.int64)
             feature, cut = np.zeros(2 ** self.depth - 1, np.int64), np.full(2 ** self.depth - 1, BINS + 1)
             for level in range(self.depth):
@@ -57,10 +60,12 @@ class BoostedTrees:
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row."""
-        binned, at = self.bins(rows), np.arange(len(rows))
-        score = np.full(len(rows), self.start)
+        return self.predict_binned(self.bins(rows))
+
+    def predict_binned(self, binned: np.ndarray) -> np.ndarray:
+        at, score = np.arange(len(binned)), np.full(len(binned), self.start)
         for feature, cut, values in self.grown:
-            node = np.zeros(len(rows), np.int64)
+            node = np.zeros(len(binned), np.int64)
             for _ in range(self.depth):
                 node = 2 * node + 1 + (binned[at, feature[node]] > cut[node])
             score += values[node - (2 ** self.depth - 1)]

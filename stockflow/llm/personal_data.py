@@ -3,8 +3,8 @@
 Strict patterns find e-mail addresses, IPv4 addresses, payment cards and international phone
 numbers; their spans are always kept. Loose generators propose further spans of the same
 kinds, overlapping ones included: addresses written with "(at)", numbers with unusual or
-missing signs. Boosted trees judge them by format and context. They learn from a bounded
-sample of documents, in which strict spans are written anew in loose forms ("(at)", no "+",
+missing signs. Boosted trees judge them by format and context. They learn from all
+documents, in which strict spans are written anew in loose forms ("(at)", no "+",
 other separators) where they stand. Counterexamples are numbers and mentions of a similar look,
 and loose candidates that follow no word like "call" or "mail". The threshold is the lowest at
 which held-back candidates are nearly all right.
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import random
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockflow.llm.boosting import BoostedTrees
+from stockflow.functions.stages import reliable
+from stockflow.llm.boosting import BINS, BoostedTrees
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -46,6 +46,8 @@ DIGIT, AT_SIGN = re.compile(r"[0-9]"), re.compile(r"@|\(at\)|\[at\]")
 NUMBERS = ("20##-0#-1#", "1#.0#.19##", "19##-20##", "0#/1#/20##", "20##-0#-1# 1#", "# ### ###", "## ### ###", "#.#######", "978-#-##-######-#")
 SPAN = "array<struct<kind:string,start:int,end:int,strict:boolean,score:double>>"
 Span = tuple[int, int, str]
+FEATURES = 17
+MOST_CELLS = 1 << 18
 
 
 def luhn(digits: str) -> bool:
@@ -155,43 +157,61 @@ class Model:
     threshold: float
 
 
-def fit(docs: DataFrame, text: str = "text", most_docs: int = 20_000, most_candidates: int = 50_000,
-        precision: float = 0.99) -> Model:
-    """Learn from the candidates in about ``most_docs`` different texts, ``most_candidates`` at most.
+def fit(docs: DataFrame, text: str = "text", most_docs: int | None = None, precision: float = 0.99) -> Model:
+    """Learn from every candidate in all different texts, or in about ``most_docs`` of them if given.
 
-    Both are chosen by hash over the whole table, so its order does not matter. A third of them is held back to set the threshold. Without both kinds of examples the
-    model adds nothing.
+    A third of the candidates is held back to set the threshold. Without both kinds of examples
+    the model adds nothing. Spark counts how often each combination of binned features occurs, and
+    the trees learn from these counts; where there are too many combinations, bins become wider.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, labels, keys = [], [], []
-            for value in batch.column(0).to_pylist():
-                seed = zlib.crc32(value.encode())
-                for number, (row, personal) in enumerate(examples(value)):
-                    rows.append(row)
-                    labels.append(personal)
-                    keys.append(hash((seed, number)))
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.bool_()), pa.array(keys, pa.int64())],
-                                             names=["x", "y", "key"])
-
-    texts, key = docs.select(text).where(F.col(text) != ""), F.xxhash64(text)
-    different = texts.agg(F.approx_count_distinct(key)).first()[0]
-    if different > most_docs:
-        texts = texts.where(F.pmod(key, F.lit(1 << 30)) < int((1 << 30) * most_docs / different))
-    seen = (texts.dropDuplicates().mapInArrow(run, "x array<double>, y boolean, key long")
-            .orderBy("key").limit(most_candidates).toPandas())
-    labels = seen["y"].to_numpy(bool)
-    if len(set(labels.tolist())) < 2:
+            for at in range(0, batch.num_rows, 500):
+                rows = batch.slice(at, 500)
+                found = [(key, number, [int(v) for v in row], personal) for key, value in zip(*(c.to_pylist() for c in rows.columns))
+                         for number, (row, personal) in enumerate(examples(value))]
+                keys, numbers, values, labels = zip(*found) if found else ((), (), (), ())
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(numbers, pa.int32()), pa.array(values, pa.list_(pa.int32())),
+                                                  pa.array(labels, pa.bool_())], names=["key", "number", "x", "y"])
+
+    key = F.xxhash64(text)
+    texts = docs.where(F.col(text) != "").select(key.alias("key"), F.col(text).alias("text"))
+    if most_docs is not None:
+        different = texts.agg(F.approx_count_distinct("key")).first()[0]
+        texts = texts.where(F.pmod("key", F.lit(1 << 30)) < int((1 << 30) * min(1, most_docs / max(1, different))))
+    seen = reliable(texts.mapInArrow(run, "key long, number int, x array<int>, y boolean").dropDuplicates(["key", "number"])
+                    .select("x", "y", (F.pmod(F.xxhash64("key", "number"), F.lit(3)) == 2).alias("held")))
+    shares = [k / (BINS - 1) for k in range(1, BINS)]
+    edges = [np.unique(e or [0]) for e in seen.agg(*(F.percentile_approx(F.col("x")[k], shares).alias(f"x{k}") for k in range(FEATURES))).first()]
+    counted = reliable(_cells(seen, edges))
+    while counted.count() > MOST_CELLS and max(map(len, edges)) > 3:
+        edges = [e[1::2] if len(e) > 3 else e for e in edges]
+        counted = reliable(_cells(seen, edges))
+
+    cells = counted.orderBy("cell", "y", "held").toArrow()
+    labels, held, times = (cells.column(c).to_numpy() for c in ("y", "held", "n"))
+    if len(set(labels[~held].tolist())) < 2:
         return Model(None, 1.0)
-    rows = np.stack(seen["x"].to_numpy())
-    held = np.arange(len(rows)) % 3 == 2
-    trees = BoostedTrees().fit(rows[~held], labels[~held].astype(float))
-    score, right = trees.predict(rows[held]), labels[held]
+    binned = np.frombuffer(b"".join(cells.column("cell").to_pylist()), np.uint8).reshape(-1, FEATURES).astype(np.int64)
+    trees = BoostedTrees(edges).fit(binned[~held], labels[~held].astype(float), times[~held])
+    score, right, times = trees.predict_binned(binned[held]), labels[held] * times[held], times[held]
     order = np.argsort(-score, kind="stable")
-    good = np.flatnonzero(np.cumsum(right[order]) >= precision * np.arange(1, len(order) + 1))
+    good = np.flatnonzero(np.cumsum(right[order]) >= precision * np.cumsum(times[order]))
     return Model(trees, max(0.5, float(score[order[good[-1]]])) if len(good) else 1.0)
 
 
+def _cells(seen: DataFrame, edges: list[np.ndarray]) -> DataFrame:
+    """How often each combination of bins, label and ``held`` occurs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("x").flatten().to_numpy().reshape(-1, FEATURES)
+            binned = BoostedTrees(edges).bins(rows).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in binned], pa.binary()), batch.column("y"), batch.column("held")],
+                                             names=["cell", "y", "held"])
+
+    return seen.mapInArrow(run, "cell binary, y boolean, held boolean").groupBy("cell", "y", "held").agg(F.count("*").alias("n"))
+
+
 def find_spans(text: str, model: Model) -> list[dict]:
     """Strict spans, and accepted candidates that overlap neither them nor a better candidate."""
     strict = strict_spans(text)

@@ -105,6 +105,22 @@ def test_personal_data_is_learned_from_the_whole_table(spark):
     assert [s["kind"] for s in personal_data.find_spans("call 724 555-3457.", model)] == ["phone"]
 
 
+def test_personal_data_is_learned_from_every_text(spark, monkeypatch):
+    # Numbers are made up for the test; few texts of many have any to learn from.
+    rows = [(f"nothing to see in text {k}",) for k in range(25_000)]
+    rows += [(f"call +1 (724) 555-{k}, due 2024-03-{k % 20 + 10}",) for k in range(1000, 1300)]
+    docs, learned = spark.createDataFrame(rows + rows[-300:], "text string"), []
+    fit = personal_data.BoostedTrees.fit
+    monkeypatch.setattr(personal_data.BoostedTrees, "fit", lambda self, x, y, times: learned.append(times.sum()) or fit(self, x, y, times))
+    model = personal_data.fit(docs)
+    wanted = sum(len(personal_data.examples(t)) for t, in rows)
+    assert 0.62 * wanted < learned[0] < 0.71 * wanted
+    assert [s["kind"] for s in personal_data.find_spans("call 724 555-3457.", model)] == ["phone"]
+    monkeypatch.setattr(personal_data, "MOST_CELLS", 10)
+    personal_data.fit(docs)
+    assert learned[1] == learned[0]
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     pick = random.Random(6)
