@@ -118,8 +118,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model that never saw the held-out fifth."""
     docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", fold("doc_id", 5) == 1)
-    model, counts = language_model.fit(docs.where(~F.col("held_out")))
-    return language_model.score(docs, model, counts).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    model, pairs = language_model.fit(docs.where(~F.col("held_out")))
+    return language_model.score(docs, model, pairs).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,3 +155,18 @@ def test_language_model_learns_from_every_context(spark):
     model, _ = language_model.fit(spark.createDataFrame([(text,)], "text string"))
     words, _, first = language_model.tokens_of(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
     assert model.weights[language_model.features(words, first)].any(2).all()
+
+
+def test_language_model_knows_which_word_follows(spark, monkeypatch):
+    # All words end alike, so only pairs of neighbours tell what comes next.
+    def text(k):
+        return " ".join(f"w{(k := (7 * k + 3) % 300)}xx" for _ in range(20))
+
+    train = spark.createDataFrame([(text(k),) for k in range(300)], "text string")
+    docs = spark.createDataFrame([(k, text(k)[6:]) for k in range(0, 300, 9)] + [(-1, None)], "doc_id long, text string")
+    model, pairs = language_model.fit(train)
+    rows = {r.doc_id: r for r in language_model.score(docs, model, pairs).collect()}
+    assert all(r.score > r.base_score + 0.8 * r.n_tokens for k, r in rows.items() if k >= 0)
+    monkeypatch.setattr(language_model, "PAIRS_HELD", 500)
+    dealt = {r.doc_id: r for r in language_model.score(docs, model, language_model.count_pairs(train, model)).collect()}
+    assert [dealt[k].score for k in rows] == pytest.approx([r.score for r in rows.values()], abs=1e-4)
