@@ -226,6 +226,8 @@ def _round(texts: DataFrame, model: Model, stride: int, rate: float, number: int
     def steps(slices: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         local = replace(model, weights=model.weights.copy())
         squares, seen = np.full(FEATURE_BUCKETS, 1e-2, np.float32), 0
+        # Used again for every batch, since new memory of this size costs more than the sums.
+        sums, space = np.zeros_like(local.weights), np.empty((BATCH, CLASSES), np.int64)
         for data, offsets in slices:
             words, endings, first = tokens_of(data, offsets)
             chosen = np.arange((seen + number) % stride, len(words), stride)
@@ -236,12 +238,13 @@ def _round(texts: DataFrame, model: Model, stride: int, rate: float, number: int
                 used, kind = found[at:at + BATCH], kinds[at:at + BATCH]
                 slope = -np.exp(local.log_classes(used, contexts[at:at + BATCH]))
                 slope[np.arange(len(kind)), kind] += 1
-                sums = np.zeros(FEATURE_BUCKETS * CLASSES, np.float32)
+                sums[:] = 0
                 for k in range(FEATURES):
-                    np.add.at(sums, (used[:, k, None] * CLASSES + np.arange(CLASSES)).ravel(), slope.ravel())
-                sums = sums.reshape(FEATURE_BUCKETS, CLASSES)
+                    cells = np.add(used[:, k, None] * CLASSES, np.arange(CLASSES), out=space[:len(used)])
+                    np.add.at(sums.reshape(-1), cells.reshape(-1), slope.reshape(-1))
                 squares += np.einsum("ij,ij->i", sums, sums) / CLASSES
-                local.weights += (rate / np.sqrt(squares))[:, None] * sums
+                sums *= (rate / np.sqrt(squares))[:, None]
+                local.weights += sums
             seen += len(words)
         return local.weights * (seen / max(model.tokens, 1))
 
