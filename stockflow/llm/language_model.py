@@ -36,7 +36,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockflow.functions.stages import reliable
 from stockflow.llm.words import SLICE_BYTES, as_long, mix, text_slices, word_hashes, word_spans
 
 CLASSES, OWN_CLASSES, ENDING_CLASSES = 32, 15, 13
@@ -156,7 +155,7 @@ def _frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
 def fit(texts: DataFrame, rounds: int = 1, stride: int = 1, rate: float = 0.15) -> tuple[Model, DataFrame]:
     """Learn from the column ``text``; returns the model and the counts of all pairs, for ``score``."""
     texts = texts.select("text")
-    counts = reliable(count_words(texts))
+    counts = count_words(texts).persist()
     total = counts.agg(F.sum("n"), F.count("*")).first()
     words, times = _frequent(counts, SENT_WORDS)
 
@@ -177,6 +176,7 @@ def fit(texts: DataFrame, rounds: int = 1, stride: int = 1, rate: float = 0.15)
     model.totals[OWN_CLASSES:] = 0.5
     for row in counts.mapInArrow(by_class, "kind int, total double").groupBy("kind").agg(F.sum("total").alias("total")).collect():
         model.totals[row["kind"]] += row["total"]
+    counts.unpersist()
     model.totals[model.totals == 0] = 0.5
     model.followers = _followers(texts, model)
     for number in range(rounds):
@@ -288,6 +288,15 @@ def _unpack(blob: pa.Scalar, count: int) -> np.ndarray:
     return np.frombuffer(blob.as_buffer(), f"u{len(blob.as_buffer()) // count}").astype(np.int64)
 
 
+def _pack_owners(owners: np.ndarray) -> bytes:
+    """Numbers of texts in order, as the steps between them."""
+    return _pack(np.diff(owners, prepend=0))
+
+
+def _unpack_owners(blob: pa.Scalar, count: int) -> np.ndarray:
+    return np.cumsum(_unpack(blob, count))
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     """Where runs of equal values begin."""
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
@@ -353,10 +362,14 @@ def score(docs: DataFrame, model: Model, pairs: DataFrame, text: str = "text") -
     new = ["n_tokens", "n_known", "base_score", "score"]
     kept = [c for c in docs.columns if c != text and c not in new]
     # The names stand in the struct by number, so that any may be used in ``docs``.
-    row = docs.select(F.struct(F.lit(0).alias("none"), *(F.col(f"`{c}`").alias(f"kept_{k}") for k, c in enumerate(kept))).alias("row"), F.col(text).alias("text"))
-    sums = "n_tokens long, known long, frequency double, context double, asked array<struct<part int, rare boolean, keys binary, owners binary>>"
-    schema = T.StructType([row.schema["row"], *docs.sparkSession.createDataFrame([], sums).schema])
-    packed = pa.list_(pa.struct([("part", pa.int32()), ("rare", pa.bool_()), ("keys", pa.binary()), ("owners", pa.binary())]))
+    row = docs.select(F.struct(F.lit(0).alias("none"), *(F.col(f"`{c}`").alias(f"kept_{k}") for k, c in enumerate(kept))).alias("row"), F.col(text).alias("text"),
+                      F.monotonically_increasing_id().alias("at"))
+    # Texts and pairs share their way through both shuffles, so that no pair is stored more than once.
+    # Slices of texts are told apart by ``at``, texts of a slice by ``number``, which is -1 for pairs.
+    ddl = T.StructType.fromDDL
+    scored = T.StructType([T.StructField("row", row.schema["row"].dataType), *ddl("n_tokens long, known long, frequency double, context double")])
+    asked = ddl("part int, at long, number int, rare boolean, keys binary, numbers binary").add("scored", scored)
+    answers = ddl("at long, number int, owners binary, known binary, frequency binary, weight binary").add("scored", scored)
     parts = _parts(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -376,56 +389,77 @@ def score(docs: DataFrame, model: Model, pairs: DataFrame, text: str = "text") -
                 times = np.where(frequent, model.counts[at], 0)
                 texts = np.repeat(np.arange(len(rows)), np.diff(first))
                 total = lambda values: np.bincount(texts, values, len(rows))
-                asked = [{"part": part, "rare": rare, "keys": keys.tobytes(), "owners": _pack(texts[places])}
-                         for part, rare, keys, places in _pairs(model, words, last, parts)]
-                # The first row of a slice carries the pairs of all its rows.
-                yield pa.RecordBatch.from_arrays([
+                sums = pa.StructArray.from_arrays([
                     rows.column("row"), pa.array(np.diff(first)), pa.array(total(times > 0).astype(np.int64)),
-                    pa.array(total(np.where(frequent, np.log10(times + 0.5), 0))), pa.array(total(context)),
-                    pa.array([asked, *[None] * (len(rows) - 1)], packed)],
-                    names=["row", "n_tokens", "known", "frequency", "context", "asked"])
+                    pa.array(total(np.where(frequent, np.log10(times + 0.5), 0))), pa.array(total(context))], names=scored.names)
+                ids = rows.column("at").to_numpy()
+                dealt = (mix(ids) & np.uint64(parts - 1)).astype(np.int32)
+                none = pa.nulls(len(rows), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(dealt), pa.array(np.full(len(rows), ids[0])), pa.array(np.arange(len(rows), dtype=np.int32)),
+                                                  pa.nulls(len(rows), pa.bool_()), none, none, sums], names=asked.names)
+                pairs = [(part, ids[0], -1, rare, keys.tobytes(), _pack_owners(texts[places])) for part, rare, keys, places in _pairs(model, words, last, parts)]
+                kinds = pa.int32(), pa.int64(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(zip(*pairs), kinds)), pa.nulls(len(pairs), sums.type)], names=asked.names)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
         weights: dict[bool, PairWeights] = {}
         for batch in batches:
+            is_text = batch.column("number").to_numpy() >= 0
+            texts, batch = batch.filter(pa.array(is_text)), batch.filter(pa.array(~is_text))
+            none = pa.nulls(len(texts), pa.binary())
+            yield pa.RecordBatch.from_arrays([texts.column("at"), texts.column("number"), none, none, none, none, texts.column("scored")], names=answers.names)
+            found = []
             for at, rare, blob, numbers in zip(batch.column("at").to_pylist(), batch.column("rare").to_pylist(), batch.column("keys"), batch.column("numbers")):
                 keys = np.frombuffer(blob.as_buffer(), np.uint64 if rare else np.uint32)
-                values = _unpack(numbers, len(keys))
                 if at < 0:  # counted pairs come before those asked for
-                    counted[rare].append((keys.copy(), values))
+                    counted[rare].append((keys.copy(), _unpack(numbers, len(keys))))
                     continue
                 if not weights:
                     weights = {k: PairWeights(model, k, counted.pop(k)) for k in (False, True)}
-                begin, keys = _changes(values), keys.astype(np.uint64)
-                n = weights[rare].of_words(keys) if rare else np.zeros(len(keys))
-                logs = np.log10(n + 0.5) if rare else n
-                yield pa.RecordBatch.from_arrays([pa.array([at]), *(pa.array([v.tobytes()], pa.binary()) for v in (
-                    values[begin].astype(np.int32), np.add.reduceat(n > 0, begin, dtype=np.int32), np.add.reduceat(logs, begin),
-                    np.add.reduceat(weights[rare].of_pairs(keys), begin).astype(np.float32)))], names=["at", "owners", "known", "frequency", "weight"])
+                owners, keys = _unpack_owners(numbers, len(keys)), keys.astype(np.uint64)
+                begin, known, frequency = _changes(owners), None, None
+                if rare:
+                    n = weights[rare].of_words(keys)
+                    known = _pack(np.add.reduceat(n > 0, begin, dtype=np.int64))
+                    frequency = np.add.reduceat(np.log10(n + 0.5), begin).tobytes()
+                weight = np.add.reduceat(weights[rare].of_pairs(keys), begin).astype(np.float32)
+                found.append((at, -1, _pack_owners(owners[begin]), known, frequency, weight.tobytes()))
+            if found:
+                kinds = pa.int64(), pa.int32(), *[pa.binary()] * 4
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(zip(*found), kinds)), pa.nulls(len(found), texts.column("scored").type)],
+                                                 names=answers.names)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for at, *blobs in zip(batch.column("at").to_pylist(), *batch.columns[1:]):
-                owner, *values = (np.frombuffer(b.as_buffer(), kind) for b, kind in zip(blobs, (np.int32, np.int32, np.float64, np.float32)))
-                have = sums.get(at, np.zeros((3, 0)))
-                if have.shape[1] <= owner[-1]:
-                    have = np.pad(have, ((0, 0), (0, owner[-1] + 1 - have.shape[1])))
-                have[:, owner] += values
-                sums[at] = have
-        for at, (known, frequency, weight) in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array(at + np.arange(len(known))), pa.array(known.astype(np.int64)), pa.array(frequency), pa.array(weight)],
-                                             names=["at", "more", "rest", "weight"])
-
-    scored = reliable(row.mapInArrow(run, schema).withColumn("at", F.monotonically_increasing_id()))
-    asked = scored.select("at", F.inline("asked")).select("part", "at", "rare", "keys", F.col("owners").alias("numbers"))
-    both = pairs.select("part", F.lit(-1).cast("long").alias("at"), "rare", "keys", F.col("times").alias("numbers")).union(asked)
-    found = (both.repartitionById(parts, F.col("part")).sortWithinPartitions("at")
-             .mapInArrow(weigh, "at long, owners binary, known binary, frequency binary, weight binary")
-             .repartition("at").mapInArrow(add, "at long, more long, rest double, weight double"))
+            slices, numbers = batch.column("at").to_pylist(), batch.column("number").to_numpy()
+            for k in np.flatnonzero(numbers < 0).tolist():  # a slice's pairs come before its texts
+                owners, known, frequency, weight = (batch.column(c)[k] for c in ("owners", "known", "frequency", "weight"))
+                weight = np.frombuffer(weight.as_buffer(), np.float32)
+                owners = _unpack_owners(owners, len(weight))
+                have = sums.get(slices[k], np.zeros((3, 0)))
+                if have.shape[1] <= owners[-1]:
+                    have = np.pad(have, ((0, 0), (0, owners[-1] + 1 - have.shape[1])))
+                if known.is_valid:
+                    have[0, owners] += _unpack(known, len(weight))
+                    have[1, owners] += np.frombuffer(frequency.as_buffer(), np.float64)
+                have[2, owners] += weight
+                sums[slices[k]] = have
+            is_text = numbers >= 0
+            more = np.array([sums[slices[k]][:, numbers[k]] for k in np.flatnonzero(is_text)]).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([batch.column("scored").filter(pa.array(is_text)), pa.array(more[:, 0].astype(np.int64)),
+                                              pa.array(more[:, 1]), pa.array(more[:, 2])], names=["scored", "more", "rest", "weight"])
+            sums = {at: have for at, have in sums.items() if at in slices[-1:]}
+
+    counted = pairs.select("part", F.lit(-1).cast("long").alias("at"), F.lit(-1).alias("number"), "rare", "keys", F.col("times").alias("numbers"),
+                           F.lit(None).cast(scored).alias("scored"))
+    found = (counted.union(row.mapInArrow(run, asked)).repartitionById(parts, F.col("part")).sortWithinPartitions("at").mapInArrow(weigh, answers)
+             .repartition("at").sortWithinPartitions("at", "number")
+             .mapInArrow(add, T.StructType([T.StructField("scored", scored), *ddl("more long, rest double, weight double")]))
+             .select("scored.*", "more", "rest", "weight"))
     frequency = F.col("frequency") + F.col("rest")
     each = math.log10(model.tokens + 0.5 * (model.vocabulary + 1))
-    return scored.drop("asked").join(found, "at").select(
+    return found.select(
         *(F.col("row").getField(f"kept_{k}").alias(c) for k, c in enumerate(kept)), "n_tokens", (F.col("known") + F.col("more")).alias("n_known"),
         (frequency - F.col("n_tokens") * each).alias("base_score"), (frequency + F.col("context") + F.col("weight")).alias("score"))

@@ -6,11 +6,13 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from stockflow.llm import language_model, personal_data, toxicity
+from stockflow.session import checkpoint_dir
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -170,3 +172,14 @@ def test_language_model_knows_which_word_follows(spark, monkeypatch):
     monkeypatch.setattr(language_model, "PAIRS_HELD", 500)
     dealt = {r.doc_id: r for r in language_model.score(docs, model, language_model.count_pairs(train, model)).collect()}
     assert [dealt[k].score for k in rows] == pytest.approx([r.score for r in rows.values()], abs=1e-4)
+
+
+def test_language_model_stores_no_words_of_the_texts_to_score(spark):
+    pick = random.Random(7)
+    docs = spark.createDataFrame([(k, " ".join(f"w{pick.randrange(5000)}" for _ in range(300))) for k in range(300)], "doc_id long, text string")
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    stored = lambda: {p: p.stat().st_size for p in folder.rglob("*") if p.is_file()}
+    before = stored()
+    model, pairs = language_model.fit(docs)
+    assert len(language_model.score(docs, model, pairs).collect()) == 300
+    assert sum(size for path, size in stored().items() if path not in before) < 300 * 300
