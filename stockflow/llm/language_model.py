@@ -49,15 +49,16 @@ BATCH = 4096
 END, START = np.uint64(1), np.uint64(2)
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
+# The small letter of each capital A-Z; other bytes stay as they are.
+_SMALL = np.arange(256)
+_SMALL[65:91] += 32
+
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes with an end after each text, codes of the last two letters, and where texts begin."""
     begins, ends, first = word_spans(data, offsets)
     words = word_hashes(data, begins, ends, fold=True)
-    letters = data.copy()
-    capital = (letters >= 65) & (letters <= 90)
-    letters[capital] += 32
-    endings = letters[ends - 1].astype(np.int64) << 8 | letters[np.maximum(ends - 2, begins)]
+    endings = _SMALL[data[ends - 1]] << 8 | _SMALL[data[np.maximum(ends - 2, begins)]]
     return np.insert(words, first[1:], END), np.insert(endings, first[1:], 0), first + np.arange(len(first))
 
 
@@ -112,9 +113,9 @@ class Model:
 
     def log_classes(self, found: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """Natural log probabilities of all classes for rows of feature buckets and their contexts."""
-        scores = self.log_followers[contexts]
+        scores = self.log_followers.take(contexts, 0)
         for k in range(FEATURES):
-            scores += self.weights[found[:, k]]
+            scores += self.weights.take(found[:, k], 0)
         np.clip(scores, -80, 80, out=scores)  # keeps the sum below within single precision
         scores -= np.log(np.einsum("ij->i", np.exp(scores)))[:, None]
         return scores
@@ -232,7 +233,7 @@ def _round(texts: DataFrame, model: Model, stride: int, rate: float, number: int
             words, endings, first = tokens_of(data, offsets)
             chosen = np.arange((seen + number) % stride, len(words), stride)
             chosen = chosen[np.argsort(mix(words[chosen] + chosen.astype(np.uint64)))]
-            found, kinds = features(words, first)[chosen], local.classes(words, endings)[chosen]
+            found, kinds = features(words, first).take(chosen, 0), local.classes(words, endings)[chosen]
             contexts = local.contexts(*local.places(words), endings, first)[chosen]
             for at in range(0, len(chosen), BATCH):
                 used, kind = found[at:at + BATCH], kinds[at:at + BATCH]
