@@ -228,7 +228,7 @@ def _round(texts: DataFrame, model: Model, stride: int, rate: float, number: int
         local = replace(model, weights=model.weights.copy())
         squares, seen = np.full(FEATURE_BUCKETS, 1e-2, np.float32), 0
         # Used again for every batch, since new memory of this size costs more than the sums.
-        sums, space = np.zeros_like(local.weights), np.empty((BATCH, CLASSES), np.int64)
+        sums, space = np.zeros_like(local.weights), np.empty((BATCH, CLASSES // 2), np.int64)
         for data, offsets in slices:
             words, endings, first = tokens_of(data, offsets)
             chosen = np.arange((seen + number) % stride, len(words), stride)
@@ -240,9 +240,9 @@ def _round(texts: DataFrame, model: Model, stride: int, rate: float, number: int
                 slope = -np.exp(local.log_classes(used, contexts[at:at + BATCH]))
                 slope[np.arange(len(kind)), kind] += 1
                 sums[:] = 0
-                for k in range(FEATURES):
-                    cells = np.add(used[:, k, None] * CLASSES, np.arange(CLASSES), out=space[:len(used)])
-                    np.add.at(sums.reshape(-1), cells.reshape(-1), slope.reshape(-1))
+                for k in range(FEATURES):  # two classes are added at a time, as the parts of a complex number
+                    cells = np.add(used[:, k, None] * (CLASSES // 2), np.arange(CLASSES // 2), out=space[:len(used)])
+                    np.add.at(sums.reshape(-1).view(np.complex64), cells.reshape(-1), slope.reshape(-1).view(np.complex64))
                 squares += np.einsum("ij,ij->i", sums, sums) / CLASSES
                 sums *= (rate / np.sqrt(squares))[:, None]
                 local.weights += sums
