@@ -359,6 +359,9 @@ def score(docs: DataFrame, model: Model, pairs: DataFrame, text: str = "text") -
 
     ``score`` is the log10 probability of the text under the model, ``base_score`` that of its
     words by smoothed frequency alone. Columns of ``docs`` with these names are replaced.
+
+    If an executor is lost, its part of ``docs`` is computed again and must give its rows in the
+    same order, as stored tables do. Checkpoint ``docs`` first if it comes from a shuffle.
     """
     new = ["n_tokens", "n_known", "base_score", "score"]
     kept = [c for c in docs.columns if c != text and c not in new]
